@@ -91,3 +91,4 @@ def rule_haystack(samples: str | Column = "samples") -> Column:
 def shortest_decimal(col: str | Column) -> Column:
     """A double written in shortest round-trip form with at least one decimal (8.33, 11.0)."""
     return _c(col).cast("double").cast("string")
+

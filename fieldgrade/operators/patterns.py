@@ -10,12 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldgrade.functions.sql import sql_str
 from fieldgrade.functions.text import metadata_text
 from fieldgrade.sources.catalogs import Detector
 
 EMPTY_STRINGS = "array<string>"
 
 
+def pattern_hits_sql(text: str, detectors: list[Detector]) -> str:
+    """SQL for the names of the detectors whose pattern is found in column ``text``."""
+    if not detectors:
+        return f"cast(array() as {EMPTY_STRINGS})"
+    cases = [f"CASE WHEN {text} RLIKE {sql_str(d.pattern)} THEN {sql_str(d.name)} END" for d in detectors]
+    return f"array_compact(array({', '.join(cases)}))"
+
+
 def pattern_hits(text: Column, detectors: list[Detector]) -> Column:
     """Names of the detectors whose pattern is found in ``text``, in detector order."""
     if not detectors:
@@ -34,4 +43,5 @@ def detect_patterns(fields: DataFrame, detectors: list[Detector], out: str = "pa
     One matching sample is enough. An anchored pattern (``^…$``) cannot match
     the joined text once it holds a space.
     """
-    return fields.withColumn(out, pattern_hits(searched_text(), detectors))
+    staged = fields.select("*", searched_text().alias("_search"))
+    return staged.withColumn(out, F.expr(pattern_hits_sql("_search", detectors))).drop("_search")

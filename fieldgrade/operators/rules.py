@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrade.functions.levels import highest_level_in
+from fieldgrade.functions.sql import sql_str, sql_str_array
 from fieldgrade.functions.text import rule_haystack
 from fieldgrade.sources.catalogs import Rule
 
@@ -28,56 +29,58 @@ MATCH_TYPE = ("array<struct<rule_ordinal:int,rule_id:string,priority:int,minimum
               "category_level2:string,explanation:string>>")
 
 
-def _strs(values) -> Column:
-    return F.array(*[F.lit(v) for v in values]).cast("array<string>") if values else F.array().cast("array<string>")
-
-
-def _keyword_fires(hay: Column, keyword: str, whole_token: bool) -> Column:
+def _keyword_sql(hay: str, keyword: str, whole_token: bool) -> str:
     k = keyword.lower()
     if whole_token and k.isascii():
-        return hay.rlike("(^|[^A-Za-z0-9])" + re.escape(k) + "([^A-Za-z0-9]|$)")
-    return hay.contains(k)
+        return f"{hay} RLIKE {sql_str('(^|[^A-Za-z0-9])' + re.escape(k) + '([^A-Za-z0-9]|$)')}"
+    return f"contains({hay}, {sql_str(k)})"
 
 
-def rule_matches(rules: list[Rule], hay: Column, patterns: Column, whole_token: bool = False) -> Column:
-    """Array of the rules a row triggers, in priority order (ties by ordinal).
+def rule_matches_sql(rules: list[Rule], hay: str, hits: str, whole_token: bool = False) -> str:
+    """SQL for the array of rules a row triggers, in priority order (ties by ordinal).
 
-    A rule fires when a keyword, lower-cased, is a substring of the lower-cased
-    haystack (or a whole token of it, for ASCII keywords when ``whole_token``),
-    or when a detector name it lists is among the row's detector hits or is a
-    substring of the haystack.
+    ``hay`` names the lower-cased haystack column and ``hits`` the lower-cased
+    detector hits. A rule fires when a keyword, lower-cased, is a substring of
+    the haystack (or a whole token of it, for ASCII keywords when
+    ``whole_token``), or when a detector name it lists is among the hits or is
+    a substring of the haystack.
     """
     if not rules:
-        return F.array().cast(MATCH_TYPE)
-    lowered_hits = F.transform(patterns, lambda x: F.lower(x))
+        return f"cast(array() as {MATCH_TYPE})"
     structs = []
     for r in rules:
-        triggers = [F.when(_keyword_fires(hay, k, whole_token), F.lit("keyword:" + k)) for k in r.keywords]
-        triggers += [F.when(F.array_contains(lowered_hits, x.lower()) | hay.contains(x.lower()),
-                            F.lit("regex:" + x)) for x in r.regex_features]
-        matched_by = F.array_compact(F.array(*triggers)) if triggers else F.array().cast("array<string>")
-        structs.append(F.struct(
-            F.lit(r.ordinal).cast("int").alias("rule_ordinal"), F.lit(r.rule_id).alias("rule_id"),
-            F.lit(r.priority).cast("int").alias("priority"), F.lit(r.minimum_level).alias("minimum_level"),
-            matched_by.alias("matched_by"), _strs(r.risk_tags).alias("risk_tags"),
-            _strs(r.legal_basis).alias("legal_basis"), _strs(r.controls).alias("controls"),
-            F.lit(r.review_required).alias("review_required"),
-            F.lit(r.category_level1).alias("category_level1"),
-            F.lit(r.category_level2).alias("category_level2"),
-            F.lit(r.explanation).alias("explanation")))
-    return F.filter(F.array(*structs), lambda m: F.size(m["matched_by"]) > 0)
+        triggers = [f"CASE WHEN {_keyword_sql(hay, k, whole_token)} THEN {sql_str('keyword:' + k)} END"
+                    for k in r.keywords]
+        triggers += [f"CASE WHEN array_contains({hits}, {sql_str(x.lower())}) OR contains({hay}, {sql_str(x.lower())}) "
+                     f"THEN {sql_str('regex:' + x)} END" for x in r.regex_features]
+        matched_by = f"array_compact(array({', '.join(triggers)}))" if triggers else "cast(array() as array<string>)"
+        structs.append(
+            "named_struct('rule_ordinal', cast(%d as int), 'rule_id', %s, 'priority', cast(%d as int), "
+            "'minimum_level', %s, 'matched_by', %s, 'risk_tags', %s, 'legal_basis', %s, 'controls', %s, "
+            "'review_required', %s, 'category_level1', %s, 'category_level2', %s, 'explanation', %s)" % (
+                r.ordinal, sql_str(r.rule_id), r.priority, sql_str(r.minimum_level), matched_by,
+                sql_str_array(r.risk_tags), sql_str_array(r.legal_basis), sql_str_array(r.controls),
+                "true" if r.review_required else "false", sql_str(r.category_level1),
+                sql_str(r.category_level2), sql_str(r.explanation)))
+    return f"filter(array({', '.join(structs)}), m -> size(m.matched_by) > 0)"
+
+
+def rule_matches(rules: list[Rule], hay: Column, patterns: Column, whole_token: bool = False) -> Column:
+    """Column form of :func:`rule_matches_sql` over arbitrary haystack and hit columns."""
+    return F.expr(rule_matches_sql(rules, "_hay", "_hits", whole_token)) if rules else F.array().cast(MATCH_TYPE)
 
 
 def add_rule_matches(fields: DataFrame, rules: list[Rule], whole_token: bool = False,
                      out: str = "matches") -> DataFrame:
     """Add the ``matches`` array; ``fields`` needs the record columns and ``patterns``."""
-    with_hay = fields.withColumn("_hay", rule_haystack())
-    return with_hay.withColumn(out, rule_matches(rules, F.col("_hay"), F.col("patterns"), whole_token)).drop("_hay")
+    staged = fields.select("*", rule_haystack().alias("_hay"),
+                           F.transform("patterns", lambda x: F.lower(x)).alias("_hits"))
+    return staged.withColumn(out, F.expr(rule_matches_sql(rules, "_hay", "_hits", whole_token))).drop("_hay", "_hits")
 
 
 def explode_matches(fields: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per (record, firing rule) with its rank, as the long match table."""
-    return fields.select(key, F.posexplode("matches").alias("pos", "m")).select(
+    return fields.select(key, F.posexplode_outer("matches").alias("pos", "m")).where(F.col("m").isNotNull()).select(
         key, (F.col("pos") + 1).cast("int").alias("match_rank"), F.col("m.rule_ordinal").alias("rule_ordinal"),
         F.col("m.rule_id").alias("rule_id"), F.col("m.priority").alias("priority"),
         F.col("m.minimum_level").alias("minimum_level"), F.col("m.matched_by").alias("matched_by"))

@@ -1,25 +1,223 @@
 """Jobs over a data folder holding the estate's tables as ``<name>.parquet``.
 
-Each job takes a session and the folder and returns a DataFrame; jobs that
-also write outputs (models, reports, evaluation sheets) write them below the
-session's checkpoint folder and say where in their docstring.
+Each job takes a session and the folder and returns a DataFrame. Jobs that
+also write outputs (models, reports, evaluation sheets, quarantine tables)
+write them below the session's checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fieldgrade.operators import features as feat
+from fieldgrade.operators import model as nb
+from fieldgrade.operators import profiling, rules as rule_ops
+from fieldgrade.operators.classify import catalog_boosts as boosts_op
+from fieldgrade.operators.classify import classify_fields as classify_op
+from fieldgrade.operators.grading import apply_label_policy as policy_op
+from fieldgrade.operators.grading import grade_columns
+from fieldgrade.plans import analysis
 from fieldgrade.plans import warehouse as wh
+from fieldgrade.session import work_path
 from fieldgrade.sources import catalogs, harvest, inventory
 from fieldgrade.sources.tables import read_table
 
 
+# ------------------------------------------------------------------ inputs
+
+
 def _detectors(spark: SparkSession, data_dir: str):
     return catalogs.load_detectors(read_table(spark, data_dir, "detectors"))
 
 
 def _rules(spark: SparkSession, data_dir: str):
-    return catalogs.collect_rules(catalogs.load_risk_rules(read_table(spark, data_dir, "risk_rules")))
+    return catalogs.collect_rules(load_risk_rules(spark, data_dir))
+
+
+def _policy_df(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_label_catalog(spark, data_dir)
+
+
+def _policies(spark: SparkSession, data_dir: str):
+    return catalogs.collect_policies(_policy_df(spark, data_dir))
+
+
+def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed field records, one per distinct valid inventory observation."""
+    return inventory.normalize_fields(read_table(spark, data_dir, "field_records"))
+
+
+def quarantine_invalid_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations without a table or column name, with the reason; also written as a table."""
+    q = inventory.quarantine_invalid_fields(read_table(spark, data_dir, "field_records"))
+    path = work_path(spark, "quarantine")
+    q.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogs.load_label_catalog(read_table(spark, data_dir, "label_policies"))
+
+
+def load_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogs.load_risk_rules(read_table(spark, data_dir, "risk_rules"))
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.enrich(normalize_fields(spark, data_dir), _detectors(spark, data_dir))
+
+
+# ------------------------------------------------------------------ features
+
+
+def profile_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_samples(normalize_fields(spark, data_dir), _detectors(spark, data_dir))
+
+
+def detect_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fieldgrade.operators.patterns import detect_patterns as detect
+    return detect(normalize_fields(spark, data_dir), _detectors(spark, data_dir)).select("record_id", "patterns")
+
+
+def tokenize_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feat.tokenize_metadata(normalize_fields(spark, data_dir))
+
+
+def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _enriched(spark, data_dir).select("record_id", "feature_text")
+
+
+def explain_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _enriched(spark, data_dir).select("record_id", "evidence")
+
+
+# ------------------------------------------------------------------ rules and grading
+
+
+def _matched(spark: SparkSession, data_dir: str, whole_token: bool = False) -> DataFrame:
+    from fieldgrade.operators.patterns import detect_patterns as detect
+    fields = detect(normalize_fields(spark, data_dir), _detectors(spark, data_dir))
+    return rule_ops.add_rule_matches(fields, _rules(spark, data_dir), whole_token)
+
+
+def match_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enabled rule each record triggers, with the triggers, ranked by priority."""
+    return rule_ops.explode_matches(_matched(spark, data_dir))
+
+
+def match_risk_rules_whole_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`match_risk_rules`, but ASCII keywords must stand as whole tokens."""
+    return rule_ops.explode_matches(_matched(spark, data_dir, whole_token=True))
+
+
+def aggregate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rule_ops.aggregate_findings(_matched(spark, data_dir))
+
+
+def apply_label_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    fields = inventory.labelled_fields(normalize_fields(spark, data_dir))
+    out = policy_op(fields, _policy_df(spark, data_dir))
+    return out.select("record_id", "label", "policy_label", F.col("policy_category").alias("category"),
+                      "base_level", F.col("policy_controls").alias("controls"))
+
+
+def _graded_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _matched(spark, data_dir).where(F.col("label").isNotNull())
+    found = m.select("*", *rule_ops.findings_columns(F.col("matches")))
+    pol = policy_op(found, _policy_df(spark, data_dir))
+    return pol.select("*", *grade_columns(F.col("label"), F.lit(1.0), None))
+
+
+def grade_labelled_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade steward-labelled fields, taking the label as a classification with confidence 1.0."""
+    g = _graded_labelled(spark, data_dir)
+    return g.select("record_id", "label", "level", "requires_review",
+                    F.col("grading_confidence").alias("confidence"), F.col("grade_controls").alias("controls"),
+                    "risk_tags", "matched_rules", "legal_basis", "rule_category_level1", "rule_category_level2",
+                    F.lit("rule").alias("source"))
+
+
+def catalog_boosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fieldgrade.operators.patterns import detect_patterns as detect
+    fields = detect(normalize_fields(spark, data_dir), _detectors(spark, data_dir))
+    return boosts_op(fields, _policies(spark, data_dir), _detectors(spark, data_dir))
+
+
+# ------------------------------------------------------------------ model
+
+
+def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, nb.Model]:
+    enriched = analysis.checkpointed(_enriched(spark, data_dir))
+    model = analysis.train_on_labelled(spark, enriched, work_path(spark, "model"))
+    return enriched, model
+
+
+def train_field_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the steward-labelled inventory and store the model tables; returns the classes."""
+    _, model = _trained(spark, data_dir)
+    return model.classes.select("label", "train_rows", "log_prior")
+
+
+def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = _trained(spark, data_dir)
+    return model.vocab
+
+
+def class_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, model = _trained(spark, data_dir)
+    return model.weights.join(F.broadcast(model.classes.select("label", "unseen_log_prob")), "label").select(
+        "label", "term", "term_sum", "log_prob", "unseen_log_prob")
+
+
+def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, model = _trained(spark, data_dir)
+    tf = nb.term_counts(enriched.select("record_id", "feature_text"), "record_id")
+    return nb.tfidf(tf, model.vocab, "record_id", int(model.param("vocab_size")))
+
+
+def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, model = _trained(spark, data_dir)
+    return nb.predict_proba(enriched, model)
+
+
+def predict_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unboosted predictions with top candidates, evidence and review flag; written as JSON lines."""
+    enriched, model = _trained(spark, data_dir)
+    out = nb.predict_top_k(enriched, model, carry=("patterns", "evidence")).select(
+        "record_id", "label", "confidence", "candidates", "need_review", "patterns", "evidence")
+    path = work_path(spark, "predictions")
+    out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return out
+
+
+def classify_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, model = _trained(spark, data_dir)
+    return classify_op(enriched, model, _policies(spark, data_dir), _detectors(spark, data_dir))
+
+
+def _analyzed(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, model = _trained(spark, data_dir)
+    return analysis.classify_and_grade(enriched, model, _policies(spark, data_dir), _policy_df(spark, data_dir),
+                                       _rules(spark, data_dir), _detectors(spark, data_dir))
+
+
+def analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify and grade every valid record; writes the flat report (CSV) and nested results (JSON)."""
+    graded = analysis.checkpointed(_analyzed(spark, data_dir))
+    flat = analysis.flat_report(graded)
+    out = work_path(spark, "analysis")
+    flat.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out}/report_csv")
+    analysis.nested_report(graded).write.mode("overwrite").option("ignoreNullFields", "false").json(
+        f"{out}/results_json")
+    return flat
+
+
+def summarize_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.summarize_report(_analyzed(spark, data_dir))
+
+
+# ------------------------------------------------------------------ warehouse
 
 
 def harvested_fields(spark: SparkSession, data_dir: str, k: int = harvest.DEFAULT_SAMPLES) -> DataFrame:
@@ -27,7 +225,92 @@ def harvested_fields(spark: SparkSession, data_dir: str, k: int = harvest.DEFAUL
                                   read_table(spark, data_dir, "cell_values"), k)
 
 
+def harvest_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return harvested_fields(spark, data_dir)
+
+
 def warehouse_sensitivity_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which warehouse columns are sensitive and why, from metadata and three samples, by rules alone."""
     return wh.warehouse_sensitivity(harvested_fields(spark, data_dir), _detectors(spark, data_dir),
                                     _rules(spark, data_dir))
+
+
+def sensitivity_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.sensitivity_by_table(warehouse_sensitivity_scan(spark, data_dir))
+
+
+def _values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_values(read_table(spark, data_dir, "cell_values"))
+
+
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.profile_columns(read_table(spark, data_dir, "column_catalog"),
+                                     read_table(spark, data_dir, "cell_values"))
+
+
+def approx_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_profile_columns(read_table(spark, data_dir, "column_catalog"),
+                                            read_table(spark, data_dir, "cell_values"))
+
+
+def pattern_match_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.pattern_match_ratios(_values(spark, data_dir), _detectors(spark, data_dir))
+
+
+def strong_format_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratios = profiling.pattern_match_ratios(_values(spark, data_dir), _detectors(spark, data_dir))
+    return profiling.strong_format_columns(ratios, read_table(spark, data_dir, "column_catalog"))
+
+
+def classify_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify and grade warehouse columns with the model trained on the labelled inventory."""
+    _, model = _trained(spark, data_dir)
+    detectors = _detectors(spark, data_dir)
+    fields = harvested_fields(spark, data_dir).withColumn("label", F.lit(None).cast("string"))
+    enriched = analysis.enrich(fields, detectors)
+    graded = analysis.classify_and_grade(enriched, model, _policies(spark, data_dir), _policy_df(spark, data_dir),
+                                         _rules(spark, data_dir), detectors, key="field_id",
+                                         carry=("database_name",))
+    return graded.select("field_id", "database_name", "table_name", "column_name", "label_id", "category",
+                         "confidence", "need_review", "level", "requires_review", "matched_rules").withColumnRenamed(
+        "label_id", "label")
+
+
+def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each enabled rule fires on inventory records and on warehouse columns."""
+    rec = rule_ops.explode_matches(_matched(spark, data_dir))
+    rec_counts = rec.groupBy("rule_ordinal").agg(
+        F.count("*").alias("records_matched"),
+        F.count_if(~F.exists("matched_by", lambda x: x.startswith("regex:"))).alias("keyword_only"))
+    scanned = wh.rule_scan(harvested_fields(spark, data_dir), _detectors(spark, data_dir), _rules(spark, data_dir))
+    col_counts = scanned.select(F.explode_outer("matches.rule_ordinal").alias("rule_ordinal")).where(
+        F.col("rule_ordinal").isNotNull()).groupBy(
+        "rule_ordinal").agg(F.count("*").alias("columns_matched"))
+    rules = load_risk_rules(spark, data_dir).select(F.col("ordinal"), "rule_id")
+    out = (rules.join(F.broadcast(rec_counts), rules.ordinal == rec_counts.rule_ordinal, "left").drop("rule_ordinal")
+           .join(F.broadcast(col_counts), rules.ordinal == col_counts.rule_ordinal, "left").drop("rule_ordinal"))
+    return out.select("ordinal", "rule_id",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("records_matched", "keyword_only", "columns_matched")])
+
+
+# The shared benchmark tables whose columns the schema scan grades.
+SHARED_TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events",
+                 "documents", "embeddings", "pages", "benchmark", "labels", "conversations"]
+
+
+def shared_tables_sensitivity_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every column of the shared tables by rules, from schema and three smallest cell texts."""
+    tables = {t: read_table(spark, data_dir, t) for t in SHARED_TABLES}
+    fields = harvest.harvest_table_fields(tables)
+    scanned = wh.rule_scan(fields, _detectors(spark, data_dir), _rules(spark, data_dir))
+    return scanned.select("table_name", "column_name", "data_type", F.col("rule_level").alias("level"),
+                          "matched_rules", "review_required")
+
+
+def current_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest observation of every field key, merged scan batch by scan batch."""
+    from fieldgrade.plans.inventory import merge_scans
+    fields = inventory.normalize_fields(read_table(spark, data_dir, "field_records"),
+                                        keep=("database_name", "scan_id", "scanned_at"))
+    return merge_scans(spark, fields, work_path(spark, "inventory"))

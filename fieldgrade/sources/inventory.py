@@ -37,32 +37,36 @@ def _regex_literal(s: str) -> str:
     return "".join("\\" + ch if ch in r"\^$.|?*+()[]{}" else ch for ch in s)
 
 
-def parse_samples(sample_values: Column, sample_value: Column) -> Column:
-    """Resolve a raw sample list into an array of sample strings.
+def with_samples(df: DataFrame, sample_values: str = "sample_values", sample_value: str = "sample_value",
+                 out: str = "samples") -> DataFrame:
+    """Resolve a raw sample list into an array of sample strings (column ``out``).
 
     A trimmed text starting with ``[`` that parses as a JSON array gives its
     items as text (empty ones dropped, untrimmed). Otherwise it is split on the
     first separator present (items trimmed, blanks dropped), or is one item.
     A blank list falls back to the trimmed single sample; a list that is still
     empty falls back to the untrimmed single sample when that is non-empty.
+
+    The steps are separate projections so each intermediate is computed once.
     """
-    sv = strip(text_or_empty(sample_values))
-    single = text_or_empty(sample_value)
-    json_items = F.when(sv.startswith("["), F.from_json(sv, T.ArrayType(T.StringType())))
-    json_items = F.filter(json_items, lambda x: x.isNotNull() & (x != ""))
+    staged = df.withColumn("_sv", strip(text_or_empty(sample_values))).withColumn(
+        "_single", text_or_empty(sample_value))
+    sv = F.col("_sv")
+    staged = staged.withColumn("_json", F.when(sv.startswith("["), F.from_json(sv, T.ArrayType(T.StringType()))))
     split_items = None
     for sep in SAMPLE_SEPARATORS:
         part = F.split(sv, _regex_literal(sep))
         split_items = (F.when(sv.contains(sep), part) if split_items is None
                        else split_items.when(sv.contains(sep), part))
-    split_items = F.filter(F.transform(split_items.otherwise(F.array(sv)), lambda x: strip(x)),
-                           lambda x: x != "")
-    trimmed_single = strip(single)
-    from_text = (F.when(sv == "", F.when(trimmed_single != "", F.array(trimmed_single))
-                        .otherwise(F.array().cast("array<string>")))
-                 .when(json_items.isNotNull(), json_items)
-                 .otherwise(split_items))
-    return F.when((F.size(from_text) == 0) & (single != ""), F.array(single)).otherwise(from_text)
+    trimmed_single = strip(F.col("_single"))
+    items = (F.when(sv == "", F.when(trimmed_single != "", F.array(trimmed_single))
+                    .otherwise(F.array().cast("array<string>")))
+             .when(F.col("_json").isNotNull(), F.filter("_json", lambda x: x.isNotNull() & (x != "")))
+             .otherwise(F.filter(F.transform(split_items.otherwise(F.array(sv)), lambda x: strip(x)),
+                                 lambda x: x != "")))
+    staged = staged.withColumn("_items", items)
+    resolved = F.when((F.size("_items") == 0) & (F.col("_single") != ""), F.array("_single")).otherwise(F.col("_items"))
+    return staged.withColumn(out, resolved).drop("_sv", "_single", "_json", "_items")
 
 
 def _is_blank(col: Column) -> Column:
@@ -84,12 +88,12 @@ def typed_fields(raw: DataFrame, key: str = "record_id", keep: list[str] | None
     """Type raw inventory rows without de-duplicating or validating them."""
     raw = _ensure_columns(raw, TEXT_COLUMNS + FLAG_COLUMNS + ["sample_values", "label_id"])
     keep = [c for c in (keep or []) if c in raw.columns and c != key]
+    raw = with_samples(raw.withColumn("_label", strip(F.col("label_id").cast("string"))))
     cols = [F.col(key)] + [F.col(c) for c in keep]
     cols += [text_or_empty(c).alias(c) for c in TEXT_COLUMNS]
-    cols.append(parse_samples(F.col("sample_values"), F.col("sample_value")).alias("samples"))
+    cols.append(F.col("samples"))
     cols += [field_flag(c).alias(c) for c in FLAG_COLUMNS]
-    label = strip(F.col("label_id").cast("string"))
-    cols.append(F.when(label != "", label).alias("label"))
+    cols.append(F.when(F.col("_label") != "", F.col("_label")).alias("label"))
     return raw.select(*cols)
 
 

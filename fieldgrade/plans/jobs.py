@@ -314,3 +314,196 @@ def current_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = inventory.normalize_fields(read_table(spark, data_dir, "field_records"),
                                         keep=("database_name", "scan_id", "scanned_at"))
     return merge_scans(spark, fields, work_path(spark, "inventory"))
+
+
+# ------------------------------------------------------------------ advice
+
+
+def normalize_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed advisor grades from raw replies; unusable replies carry ``parse_ok`` false and an error."""
+    from fieldgrade.operators.advice import normalize_advice as normalize
+    return normalize(read_table(spark, data_dir, "advisor_replies")).drop("replied_at")
+
+
+def _advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fieldgrade.operators.advice import normalize_advice as normalize
+    return normalize(read_table(spark, data_dir, "advisor_replies"))
+
+
+def merge_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule grades of labelled fields merged with each record's latest usable advice.
+
+    Unusable replies are written beside the merged grades.
+    """
+    from fieldgrade.operators.advice import merge_grades as merge
+    rule = grade_labelled_fields(spark, data_dir)
+    advice = _advice(spark, data_dir)
+    out = work_path(spark, "advice")
+    advice.where(~F.col("parse_ok")).select("reply_id", "record_id", "error").write.mode("overwrite").parquet(
+        f"{out}/unusable_replies")
+    merged = merge(rule, advice)
+    return merged.select("record_id", "level", "confidence", "requires_review", "controls", "risk_tags",
+                         "matched_rules", "legal_basis", "rule_category_level1", "rule_category_level2", "source")
+
+
+def analyze_fields_with_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse every field, then merge recorded advice into each rule grade (the rule level is a floor).
+
+    Sample-free advisor requests and unusable replies are written beside the reports.
+    """
+    from fieldgrade.operators.advice import build_advisor_requests, latest_advice, merge_columns
+    graded = analysis.checkpointed(_analyzed(spark, data_dir))
+    out = work_path(spark, "analysis-advice")
+    build_advisor_requests(graded).write.mode("overwrite").parquet(f"{out}/advisor_requests")
+    advice = _advice(spark, data_dir)
+    advice.where(~F.col("parse_ok")).select("reply_id", "record_id", "error").write.mode("overwrite").parquet(
+        f"{out}/unusable_replies")
+    rule = (graded.withColumnRenamed("confidence", "classification_confidence").drop("controls")
+            .withColumnRenamed("grading_confidence", "confidence").withColumnRenamed("grade_controls", "controls")
+            .withColumnRenamed("grading_source", "source"))
+    j = rule.join(latest_advice(advice), "record_id", "left")
+    merged = j.select([c for c in j.columns if c not in ("level", "confidence", "requires_review", "controls",
+                                                         "source")] + merge_columns())
+    lowered_note = "LLM建议低于规则库保底等级，最终按规则库保底。"
+    unusable_note = "LLM回复不可用，保留规则分级并需人工复核。"
+    reason = (F.when(F.col("advice").isNotNull(), F.concat_ws(
+        "", F.lit("规则结论："), F.col("reason"), F.lit("LLM建议："), F.col("advice.reason"),
+        F.when(F.col("advice_lowered"), F.lit(lowered_note))))
+        .when(F.col("replies") > 0, F.concat(F.col("reason"), F.lit(unusable_note)))
+        .otherwise(F.col("reason")))
+    final = (merged.withColumn("reason", reason).withColumnRenamed("confidence", "grading_confidence")
+             .withColumnRenamed("controls", "grade_controls").withColumnRenamed("source", "grading_source")
+             .withColumnRenamed("classification_confidence", "confidence"))
+    flat = analysis.flat_report(final)
+    flat.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out}/report_csv")
+    analysis.nested_report(final).write.mode("overwrite").option("ignoreNullFields", "false").json(
+        f"{out}/results_json")
+    return flat
+
+
+# ------------------------------------------------------------------ evaluation
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.labelled_fields(normalize_fields(spark, data_dir))
+
+
+def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fieldgrade.operators.evaluation import label_counts as counts
+    return counts(_labelled(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded train/test split of the labelled records, stratified by label when every label has 2+ rows."""
+    from fieldgrade.operators.evaluation import split
+    parts, _ = split(_labelled(spark, data_dir).select("record_id", "label"))
+    return parts
+
+
+def _holdout_tables(spark: SparkSession, data_dir: str, boosted: bool) -> tuple[dict, str]:
+    from fieldgrade.plans.evaluate import evaluation_tables, holdout
+    enriched = analysis.checkpointed(_enriched(spark, data_dir))
+    out = work_path(spark, "evaluation")
+    policies = _policies(spark, data_dir) if boosted else None
+    pred, facts = holdout(spark, enriched, out, policies, _detectors(spark, data_dir),
+                          stratify=True if boosted else None)
+    tables = evaluation_tables(analysis.checkpointed(pred), facts, policies)
+    return tables, out
+
+
+def _write_evaluation(spark: SparkSession, tables: dict, out: str, labelled: DataFrame) -> None:
+    """Write the evaluation sheets: summary, predictions, confusion, report, label counts, confusing pairs."""
+    from fieldgrade.operators.evaluation import label_counts as counts
+    t = dict(tables)
+    t["predictions"] = t["predictions"].drop("candidates", "evidence", "patterns").withColumn(
+        "top_candidates", F.lit(None).cast("string"))
+    t["label_counts"] = counts(labelled)
+    t["confusing_pairs_top10"] = t["confusing_pairs"].where(F.col("pair_rank") <= 10)
+    for name, df in t.items():
+        df.write.mode("overwrite").parquet(f"{out}/sheets/{name}")
+
+
+def evaluate_holdout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout evaluation with catalog boosts; writes the evaluation sheets and returns the summary."""
+    tables, out = _holdout_tables(spark, data_dir, boosted=True)
+    _write_evaluation(spark, tables, out, _labelled(spark, data_dir))
+    return tables["summary"]
+
+
+def evaluate_holdout_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout evaluation without boosts (fallback split for rare labels); writes the sheets."""
+    tables, out = _holdout_tables(spark, data_dir, boosted=False)
+    _write_evaluation(spark, tables, out, _labelled(spark, data_dir))
+    return tables["summary"]
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables, _ = _holdout_tables(spark, data_dir, boosted=True)
+    return tables["confusion"]
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables, _ = _holdout_tables(spark, data_dir, boosted=True)
+    return tables["report"]
+
+
+def confusing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables, _ = _holdout_tables(spark, data_dir, boosted=True)
+    return tables["confusing_pairs"]
+
+
+# ------------------------------------------------------------------ generated training data
+
+
+GENERATED_COLUMNS = ["template_label", "row_index", "table_name", "table_comment", "column_name", "column_comment",
+                     "data_type", "business_context", "samples", "nullable", "is_primary_key", "is_unique", "label"]
+
+
+def generate_training_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fieldgrade.operators.generate import generate_training_fields as generate
+    return generate(read_table(spark, data_dir, "field_templates")).select(*GENERATED_COLUMNS)
+
+
+def train_generated_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generate 60 rows per template, store them as JSON lines, train and store the model."""
+    from fieldgrade.operators.generate import generate_training_fields as generate
+    from fieldgrade.plans.training import train_generated
+    templates = read_table(spark, data_dir, "field_templates")
+    out = work_path(spark, "generated")
+    generate(templates, 60, 3, 42).select(*GENERATED_COLUMNS).write.mode("overwrite").json(f"{out}/training_rows")
+    model = train_generated(spark, templates, _detectors(spark, data_dir), f"{out}/model")
+    return model.classes.select("label", "train_rows", "log_prior")
+
+
+def _generated_model(spark: SparkSession, data_dir: str):
+    from fieldgrade.plans.training import train_generated
+    templates = read_table(spark, data_dir, "field_templates")
+    detectors = _detectors(spark, data_dir)
+    return templates, detectors, train_generated(spark, templates, detectors, work_path(spark, "generated-model"))
+
+
+def validate_on_generated(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fieldgrade.plans.training import VALIDATION_SEEDS, validation_predictions, validation_summary
+    templates, detectors, model = _generated_model(spark, data_dir)
+    return validation_summary(validation_predictions(model, templates, detectors), VALIDATION_SEEDS)
+
+
+def per_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    from fieldgrade.plans.training import per_label_validation
+    templates, detectors, model = _generated_model(spark, data_dir)
+    return per_label_validation(model, templates, detectors)
+
+
+def train_until_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounds of generated training until validation accuracy reaches 0.92; history and best model stored."""
+    import json
+    from dataclasses import asdict
+    from fieldgrade.plans.training import train_until_target as loop
+    out = work_path(spark, "train-until-target")
+    history, summary = loop(spark, read_table(spark, data_dir, "field_templates"), _detectors(spark, data_dir), out)
+    rows = [asdict(r) for r in history]
+    df = spark.createDataFrame(rows, "round_index int, records_per_category int, train_records bigint, "
+                                     "validation_rows bigint, validation_accuracy double, is_best boolean")
+    spark.createDataFrame([(json.dumps({**summary, "rounds": rows}, ensure_ascii=False),)], "history string") \
+        .write.mode("overwrite").text(f"{out}/history")
+    return df

@@ -98,7 +98,7 @@ def typed_fields(raw: DataFrame, key: str = "record_id", keep: list[str] | None
 
 
 def normalize_fields(raw: DataFrame, key: str = "record_id",
-                     keep: tuple[str, ...] = ("database_name", "scanned_at")) -> DataFrame:
+                     keep: tuple[str, ...] = ("database_name", "scanned_at"), dedupe: bool = True) -> DataFrame:
     """Typed field records, one per distinct valid observation.
 
     Text keeps its exact value with null as empty; names are neither trimmed nor
@@ -106,7 +106,7 @@ def normalize_fields(raw: DataFrame, key: str = "record_id",
     Rows without a table or column name are left to :func:`quarantine_invalid_fields`.
     """
     raw = _ensure_columns(raw, REQUIRED_COLUMNS)
-    valid = distinct_observations(raw, key).where(
+    valid = (distinct_observations(raw, key) if dedupe else raw).where(
         invalid_reason(F.col("table_name"), F.col("column_name")).isNull())
     out = typed_fields(valid, key, list(keep))
     order = [key] + [c for c in keep if c in raw.columns] + ["table_name", "table_comment",
@@ -118,12 +118,12 @@ def normalize_fields(raw: DataFrame, key: str = "record_id",
 
 
 def quarantine_invalid_fields(raw: DataFrame, key: str = "record_id",
-                              keep: tuple[str, ...] = ("scan_id", "database_name")) -> DataFrame:
+                              keep: tuple[str, ...] = ("scan_id", "database_name"), dedupe: bool = True) -> DataFrame:
     """Distinct observations lacking a table name or a column name, with the reason."""
     raw = _ensure_columns(raw, REQUIRED_COLUMNS)
     reason = invalid_reason(F.col("table_name"), F.col("column_name"))
     kept = [c for c in keep if c in raw.columns]
-    return (distinct_observations(raw, key)
+    return ((distinct_observations(raw, key) if dedupe else raw)
             .select(key, *kept, "table_name", "column_name", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

@@ -1,0 +1,321 @@
+"""Reference SQL (DuckDB dialect) for the jobs in :mod:`fieldgrade.plans.jobs`.
+
+Each constant states, over the raw tables registered as views under their
+own names, what the job of the same name returns. The tests run them in
+DuckDB and compare with the Spark jobs. They are written for clarity, not
+speed: catalogs are joined with plain theta joins.
+"""
+
+from __future__ import annotations
+
+
+def _strip(x: str) -> str:
+    return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+
+def _flag(x: str) -> str:
+    t = f"lower({_strip(x)})"
+    return (f"CASE WHEN {t} IN ('true', '1', 'yes', 'y', '是') THEN true "
+            f"WHEN {t} IN ('false', '0', 'no', 'n', '否') THEN false END")
+
+
+def _catalog_flag(x: str) -> str:
+    return f"coalesce(lower({_strip(x)}) IN ('true', '1', 'yes', 'y'), false)"
+
+
+def _pipe_list(x: str) -> str:
+    return (f"list_filter(list_transform(string_split(coalesce({x}, ''), '|'), lambda i: {_strip('i')}), "
+            f"lambda i: i <> '')")
+
+
+def _split_on(sep: str) -> str:
+    return (f"list_filter(list_transform(string_split(sv, '{sep}'), lambda i: {_strip('i')}), "
+            f"lambda i: i <> '')")
+
+
+def _union_first_seen(lists: str) -> str:
+    return (f"list_filter(list_filter(flatten({lists}), lambda i: i <> ''), "
+            f"lambda i, p: list_position(list_filter(flatten({lists}), lambda j: j <> ''), i) = p)")
+
+
+def _level_rank(x: str) -> str:
+    return f"CASE {x} WHEN 'L1' THEN 1 WHEN 'L2' THEN 2 WHEN 'L3' THEN 3 WHEN 'L4' THEN 4 ELSE 0 END"
+
+
+_TEXT = ["table_name", "table_comment", "column_name", "column_comment", "data_type", "sample_value",
+         "business_context"]
+
+# Distinct valid inventory observations as typed field records.
+NORM_CTE = f"""
+norm_raw AS (
+    SELECT * FROM field_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY scan_id) = 1
+),
+norm_valid AS (
+    SELECT *, {_strip("coalesce(sample_values, '')")} AS sv, coalesce(sample_value, '') AS single
+    FROM norm_raw
+    WHERE table_name IS NOT NULL AND {_strip('table_name')} <> ''
+      AND column_name IS NOT NULL AND {_strip('column_name')} <> ''
+),
+norm_items AS (
+    SELECT *, CASE
+        WHEN sv = '' THEN CASE WHEN {_strip('single')} <> '' THEN [{_strip('single')}] ELSE []::VARCHAR[] END
+        WHEN starts_with(sv, '[') AND json_valid(sv) AND json_type(sv::JSON) = 'ARRAY'
+            THEN list_filter(from_json(sv, '["VARCHAR"]'), lambda i: i IS NOT NULL AND i <> '')
+        WHEN contains(sv, '||') THEN {_split_on('||')}
+        WHEN contains(sv, '|') THEN {_split_on('|')}
+        WHEN contains(sv, ';') THEN {_split_on(';')}
+        WHEN contains(sv, '；') THEN {_split_on('；')}
+        ELSE [sv] END AS items
+    FROM norm_valid
+),
+norm AS (
+    SELECT record_id, database_name, {', '.join(f"coalesce({c}, '') AS {c}" for c in _TEXT)},
+        CASE WHEN len(items) = 0 AND single <> '' THEN [single] ELSE items END AS samples,
+        {_flag('nullable')} AS nullable, {_flag('is_primary_key')} AS is_primary_key,
+        {_flag('is_unique')} AS is_unique,
+        CASE WHEN {_strip('label_id')} <> '' THEN {_strip('label_id')} END AS label, scanned_at
+    FROM norm_items
+)"""
+
+NORMALIZE_FIELDS = f"""WITH {NORM_CTE}
+SELECT record_id, database_name, table_name, table_comment, column_name, column_comment, data_type,
+       sample_value, samples, business_context, nullable, is_primary_key, is_unique, label, scanned_at
+FROM norm"""
+
+QUARANTINE_INVALID_FIELDS = f"""
+WITH r AS (SELECT * FROM field_records QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY scan_id) = 1)
+SELECT record_id, scan_id, database_name, table_name, column_name,
+       CASE WHEN table_name IS NULL OR {_strip('table_name')} = '' THEN 'missing_table_name'
+            ELSE 'missing_column_name' END AS reason
+FROM r
+WHERE table_name IS NULL OR {_strip('table_name')} = '' OR column_name IS NULL OR {_strip('column_name')} = ''"""
+
+LABEL_COUNTS = f"""WITH {NORM_CTE}
+SELECT label, count(*) AS record_count FROM norm WHERE label IS NOT NULL GROUP BY label"""
+
+POLICIES_CTE = f"""
+policies AS (
+    SELECT {_strip('label_id')} AS label_id,
+        {_strip("coalesce(category, '')")} AS category, {_strip("coalesce(description, '')")} AS description,
+        {_strip("coalesce(default_level, '')")} AS default_level,
+        {_catalog_flag('is_personal_info')} AS is_personal_info,
+        {_catalog_flag('is_sensitive_personal_info')} AS is_sensitive_personal_info,
+        {_catalog_flag('important_data_hint')} AS important_data_hint,
+        {_pipe_list('controls')} AS controls, {_pipe_list('keywords')} AS keywords, line_no AS ordinal
+    FROM label_policies
+    QUALIFY row_number() OVER (PARTITION BY {_strip('label_id')} ORDER BY line_no DESC) = 1
+)"""
+
+LOAD_LABEL_CATALOG = f"WITH {POLICIES_CTE} SELECT * FROM policies"
+
+RULES_CTE = f"""
+rules AS (
+    SELECT line_no AS ordinal, {_strip("coalesce(rule_id, '')")} AS rule_id,
+        {_strip("coalesce(rule_name, '')")} AS rule_name,
+        coalesce(TRY_CAST(nullif({_strip("coalesce(priority, '')")}, '') AS INTEGER), 0) AS priority,
+        {_pipe_list('keywords')} AS keywords, {_pipe_list('regex_features')} AS regex_features,
+        {_strip("coalesce(output_category_level1, '')")} AS output_category_level1,
+        {_strip("coalesce(output_category_level2, '')")} AS output_category_level2,
+        {_strip("coalesce(minimum_level, '')")} AS minimum_level,
+        {_pipe_list('risk_tags')} AS risk_tags, {_pipe_list('legal_basis')} AS legal_basis,
+        {_strip("coalesce(explanation, '')")} AS explanation, {_pipe_list('controls')} AS controls,
+        {_catalog_flag('review_required')} AS review_required
+    FROM risk_rules WHERE lower({_strip("coalesce(enabled, '')")}) IN ('true', '1', 'yes', 'y')
+)"""
+
+LOAD_RISK_RULES = f"WITH {RULES_CTE} SELECT * FROM rules"
+
+
+def _detect_cte(src: str, key: str) -> str:
+    return f"""
+searched AS (
+    SELECT {key} AS k, array_to_string(list_concat([concat_ws(' ', table_name, table_comment, column_name,
+        column_comment, data_type, business_context)], samples), ' ') AS search
+    FROM {src}
+),
+det AS (
+    SELECT s.k, coalesce(list(d.detector_name ORDER BY d.line_no)
+        FILTER (WHERE regexp_matches(s.search, d.pattern)), []::VARCHAR[]) AS patterns
+    FROM searched s CROSS JOIN detectors d GROUP BY s.k
+)"""
+
+
+def _match_cte(src: str, key: str) -> str:
+    return f"""{_detect_cte(src, key)},
+hay AS (
+    SELECT f.{key} AS k, d.patterns, list_transform(d.patterns, lambda p: lower(p)) AS hits,
+        lower(concat_ws(' ', f.table_name, f.table_comment, f.column_name, f.column_comment, f.data_type,
+            f.business_context, f.sample_value, array_to_string(f.samples, ' '))) AS hay
+    FROM {src} f JOIN det d ON d.k = f.{key}
+),
+matched AS (
+    SELECT h.k, r.*, list_concat(
+        list_transform(list_filter(r.keywords, lambda w: contains(h.hay, lower(w))), lambda w: 'keyword:' || w),
+        list_transform(list_filter(r.regex_features, lambda x: list_contains(h.hits, lower(x))
+            OR contains(h.hay, lower(x))), lambda x: 'regex:' || x)) AS matched_by
+    FROM hay h CROSS JOIN rules r
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY priority DESC, ordinal) AS match_rank
+    FROM matched WHERE len(matched_by) > 0
+),
+findings AS (
+    SELECT k, count(*) AS match_count,
+        arg_max(minimum_level, {_level_rank('minimum_level')} * 1000000 - match_rank) AS rule_level,
+        list(rule_id ORDER BY match_rank) AS matched_rules,
+        {_union_first_seen('list(risk_tags ORDER BY match_rank)')} AS risk_tags,
+        {_union_first_seen('list(legal_basis ORDER BY match_rank)')} AS legal_basis,
+        {_union_first_seen('list(controls ORDER BY match_rank)')} AS controls,
+        bool_or(review_required) AS review_required,
+        coalesce(arg_min(output_category_level1, match_rank) FILTER (WHERE output_category_level1 <> ''), '')
+            AS rule_category_level1,
+        coalesce(arg_min(output_category_level2, match_rank) FILTER (WHERE output_category_level1 <> ''), '')
+            AS rule_category_level2
+    FROM ranked GROUP BY k
+)"""
+
+
+DETECT_PATTERNS = f"""WITH {NORM_CTE}, {_detect_cte('norm', 'record_id')}
+SELECT k AS record_id, patterns FROM det"""
+
+MATCH_RISK_RULES = f"""WITH {NORM_CTE}, {RULES_CTE}, {_match_cte('norm', 'record_id')}
+SELECT k AS record_id, CAST(match_rank AS INTEGER) AS match_rank, ordinal AS rule_ordinal, rule_id, priority,
+       minimum_level, matched_by
+FROM ranked"""
+
+AGGREGATE_FINDINGS = f"""WITH {NORM_CTE}, {RULES_CTE}, {_match_cte('norm', 'record_id')}
+SELECT n.record_id, CAST(coalesce(f.match_count, 0) AS INTEGER) AS match_count, f.rule_level,
+       coalesce(f.matched_rules, []::VARCHAR[]) AS matched_rules, coalesce(f.risk_tags, []::VARCHAR[]) AS risk_tags,
+       coalesce(f.legal_basis, []::VARCHAR[]) AS legal_basis, coalesce(f.controls, []::VARCHAR[]) AS controls,
+       coalesce(f.review_required, false) AS review_required,
+       coalesce(f.rule_category_level1, '') AS rule_category_level1,
+       coalesce(f.rule_category_level2, '') AS rule_category_level2
+FROM norm n LEFT JOIN findings f ON f.k = n.record_id"""
+
+HARVEST_CTE = """
+cells_distinct AS (
+    SELECT DISTINCT column_uid, row_no, cell_value FROM cell_values
+),
+first_cells AS (
+    SELECT column_uid, list(cell_value ORDER BY row_no) AS samples FROM (
+        SELECT *, dense_rank() OVER (PARTITION BY column_uid ORDER BY row_no) AS rk
+        FROM cells_distinct WHERE cell_value IS NOT NULL AND cell_value <> '') WHERE rk <= 3
+    GROUP BY column_uid
+),
+harvested AS (
+    SELECT c.column_uid AS field_id, c.database_name, c.table_name, coalesce(c.table_comment, '') AS table_comment,
+        c.column_name, coalesce(c.column_comment, '') AS column_comment,
+        CASE WHEN c.data_type = 'string' THEN 'varchar' ELSE c.data_type END AS data_type,
+        coalesce(s.samples[1], '') AS sample_value, coalesce(s.samples, []::VARCHAR[]) AS samples,
+        '' AS business_context, c.is_nullable AS nullable, c.is_primary_key AS is_primary_key,
+        CAST(NULL AS BOOLEAN) AS is_unique
+    FROM column_catalog c LEFT JOIN first_cells s ON s.column_uid = c.column_uid
+)"""
+
+HARVEST_FIELDS = f"WITH {HARVEST_CTE} SELECT * FROM harvested"
+
+WAREHOUSE_SENSITIVITY_SCAN = f"""WITH {HARVEST_CTE}, {RULES_CTE}, {_match_cte('harvested', 'field_id')}
+SELECT h.field_id AS column_uid, h.database_name, h.table_name, h.column_name, f.rule_level AS level,
+       coalesce(f.matched_rules, []::VARCHAR[]) AS matched_rules, coalesce(f.review_required, false) AS review_required,
+       d.patterns
+FROM harvested h LEFT JOIN findings f ON f.k = h.field_id JOIN det d ON d.k = h.field_id"""
+
+SENSITIVITY_BY_TABLE = f"""WITH scan AS ({WAREHOUSE_SENSITIVITY_SCAN})
+SELECT database_name, table_name, count(*) AS column_count,
+       count(*) FILTER (WHERE level = 'L1') AS l1_columns, count(*) FILTER (WHERE level = 'L2') AS l2_columns,
+       count(*) FILTER (WHERE level = 'L3') AS l3_columns, count(*) FILTER (WHERE level = 'L4') AS l4_columns,
+       count(*) FILTER (WHERE level IS NULL) AS unmatched_columns,
+       count(*) FILTER (WHERE review_required) AS review_columns,
+       arg_max(level, {_level_rank('level')}) FILTER (WHERE level IS NOT NULL) AS max_level
+FROM scan GROUP BY database_name, table_name"""
+
+VALUES_CTE = """
+vals AS (
+    SELECT column_uid, cell_value AS value, count(*) AS cells
+    FROM (SELECT DISTINCT column_uid, row_no, cell_value FROM cell_values)
+    WHERE cell_value IS NOT NULL AND cell_value <> '' GROUP BY column_uid, cell_value
+)"""
+
+PROFILE_COLUMNS = rf"""WITH {VALUES_CTE},
+stats AS (
+    SELECT column_uid, sum(cells) AS n, min(length(value)) AS min_len, max(length(value)) AS max_len,
+        sum(length(value) * cells) AS total_len,
+        sum(cells) FILTER (WHERE regexp_full_match(value, '[0-9]+')) AS numeric_cells,
+        sum(cells) FILTER (WHERE regexp_matches(value, '[\x{{4e00}}-\x{{9fff}}]')) AS chinese_cells,
+        count(*) AS distinct_values
+    FROM vals GROUP BY column_uid
+),
+p AS (
+    SELECT c.column_uid, coalesce(s.n, 0) AS value_count, coalesce(s.min_len, 0) AS min_length,
+        coalesce(s.max_len, 0) AS max_length,
+        CASE WHEN coalesce(s.n, 0) > 0 THEN round_even(s.total_len / s.n, 2) ELSE 0.0 END AS avg_length,
+        coalesce(s.n, 0) > 0 AND s.min_len = s.max_len AS fixed_length,
+        CASE WHEN coalesce(s.n, 0) > 0 THEN round_even(coalesce(s.numeric_cells, 0) / s.n, 4) ELSE 0.0 END AS numeric_ratio,
+        CASE WHEN coalesce(s.n, 0) > 0 THEN round_even(coalesce(s.chinese_cells, 0) / s.n, 4) ELSE 0.0 END AS chinese_ratio,
+        CASE WHEN coalesce(s.n, 0) > 0 THEN round_even(s.distinct_values / s.n, 4) ELSE 0.0 END AS unique_ratio
+    FROM column_catalog c LEFT JOIN stats s ON s.column_uid = c.column_uid
+)
+SELECT column_uid, value_count, CAST(min_length AS INTEGER) AS min_length, CAST(max_length AS INTEGER) AS max_length,
+       avg_length, fixed_length,
+       CASE WHEN avg_length = 0 THEN 'len_empty' WHEN avg_length <= 4 THEN 'len_short'
+            WHEN avg_length <= 12 THEN 'len_medium' WHEN avg_length <= 32 THEN 'len_long'
+            ELSE 'len_very_long' END AS length_bucket,
+       numeric_ratio, chinese_ratio, unique_ratio, unique_ratio >= 0.8 AND value_count >= 3 AS high_unique_ratio
+FROM p"""
+
+PATTERN_MATCH_RATIOS = f"""WITH {VALUES_CTE},
+totals AS (SELECT column_uid, sum(cells) AS value_count FROM vals GROUP BY column_uid),
+hits AS (
+    SELECT v.column_uid, d.detector_name, sum(v.cells) AS match_count
+    FROM vals v CROSS JOIN detectors d WHERE regexp_matches(v.value, d.pattern)
+    GROUP BY v.column_uid, d.detector_name
+)
+SELECT h.column_uid, h.detector_name, h.match_count, t.value_count,
+       round_even(h.match_count / t.value_count, 4) AS match_ratio
+FROM hits h JOIN totals t USING (column_uid)"""
+
+STRONG_FORMAT_COLUMNS = f"""WITH r AS ({PATTERN_MATCH_RATIOS})
+SELECT r.column_uid, c.database_name, c.table_name, c.column_name, r.detector_name, r.match_ratio, r.value_count
+FROM r JOIN column_catalog c USING (column_uid) WHERE r.match_ratio >= 0.6"""
+
+CURRENT_FIELD_INVENTORY = f"""WITH {NORM_CTE}
+SELECT database_name, table_name, column_name,
+       arg_max(record_id, (scanned_at, record_id)) AS record_id, max(scanned_at) AS scanned_at,
+       count(DISTINCT record_id) AS observations, min(scanned_at) AS first_scanned_at
+FROM norm GROUP BY database_name, table_name, column_name"""
+
+STREAM_PROFILE_COLUMNS = f"""WITH p AS ({PROFILE_COLUMNS})
+SELECT * FROM p WHERE column_uid IN (SELECT column_uid FROM cell_values)"""
+
+READ_FIELDS_CSV = """
+SELECT CAST(record_id AS VARCHAR) AS record_id, coalesce(table_name, '') AS table_name,
+       coalesce(table_comment, '') AS table_comment, coalesce(column_name, '') AS column_name,
+       coalesce(column_comment, '') AS column_comment, coalesce(data_type, '') AS data_type,
+       coalesce(sample_value, '') AS sample_value, coalesce(sample_values, '') AS sample_values,
+       coalesce(business_context, '') AS business_context, coalesce(nullable, '') AS nullable,
+       coalesce(is_primary_key, '') AS is_primary_key, coalesce(is_unique, '') AS is_unique,
+       coalesce(label_id, '') AS label_id
+FROM field_records"""
+
+# Queries whose result the reference SQL states exactly, by job name.
+BY_QUERY = {
+    "normalize_fields": NORMALIZE_FIELDS,
+    "stream_normalize_fields": NORMALIZE_FIELDS,
+    "quarantine_invalid_fields": QUARANTINE_INVALID_FIELDS,
+    "label_counts": LABEL_COUNTS,
+    "load_label_catalog": LOAD_LABEL_CATALOG,
+    "load_risk_rules": LOAD_RISK_RULES,
+    "detect_patterns": DETECT_PATTERNS,
+    "match_risk_rules": MATCH_RISK_RULES,
+    "aggregate_findings": AGGREGATE_FINDINGS,
+    "harvest_fields": HARVEST_FIELDS,
+    "warehouse_sensitivity_scan": WAREHOUSE_SENSITIVITY_SCAN,
+    "stream_warehouse_sensitivity": WAREHOUSE_SENSITIVITY_SCAN,
+    "sensitivity_by_table": SENSITIVITY_BY_TABLE,
+    "profile_columns": PROFILE_COLUMNS,
+    "pattern_match_ratios": PATTERN_MATCH_RATIOS,
+    "strong_format_columns": STRONG_FORMAT_COLUMNS,
+    "stream_profile_columns": STREAM_PROFILE_COLUMNS,
+    "current_field_inventory": CURRENT_FIELD_INVENTORY,
+    "read_fields_csv": READ_FIELDS_CSV,
+}

@@ -1,0 +1,20 @@
+"""Every job with reference SQL returns exactly what the SQL states, at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from fieldgrade.plans import jobs
+from fieldgrade.plans.reference_sql import BY_QUERY
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+
+LIBRARY_QUERIES = sorted(n for n in BY_QUERY if hasattr(jobs, n))
+
+
+@pytest.mark.parametrize("name", LIBRARY_QUERIES)
+def test_matches_reference_sql(spark, mid_dir, name):
+    df = getattr(jobs, name)(spark, mid_dir)
+    cols = df.columns
+    got = rows_of_spark(df, cols)
+    want = rows_of_duck(duck(mid_dir), BY_QUERY[name], cols)
+    assert got == want, diff(got, want)

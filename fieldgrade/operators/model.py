@@ -115,9 +115,11 @@ def train(spark: SparkSession, training: DataFrame, path: str, key: str = "recor
 
     Blank labels must have been removed; a null or empty label raises.
     """
-    if training.where(F.col("label").isNull() | (F.col("label") == "")).limit(1).count():
+    check = training.agg(F.count("*").alias("n"),
+                         F.count_if(F.col("label").isNull() | (F.col("label") == "")).alias("blank")).first()
+    if check["blank"]:
         raise ValueError("training rows need a non-blank label")
-    n_rows = training.count()
+    n_rows = int(check["n"])
     if n_rows == 0:
         raise ValueError("no training rows")
     tf = term_counts(training, key, ("label",))

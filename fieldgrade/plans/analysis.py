@@ -30,10 +30,18 @@ def enrich(fields: DataFrame, detectors: list[Detector]) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder, keeping its partitioning."""
+    """Materialise ``df`` in the session's checkpoint folder, keeping its partitioning.
+
+    The rows are cached while the checkpoint is written so the plan runs once;
+    later stages read the checkpoint files, which survive a lost executor.
+    """
+    from pyspark import StorageLevel
     from fieldgrade.session import checkpoint_root
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def train_on_labelled(spark: SparkSession, enriched: DataFrame, path: str, key: str = "record_id") -> Model:

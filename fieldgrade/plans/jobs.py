@@ -27,12 +27,24 @@ from fieldgrade.sources.tables import read_table
 # ------------------------------------------------------------------ inputs
 
 
+_CATALOGS: dict = {}
+
+
+def _memo(spark: SparkSession, data_dir: str, name: str, build):
+    """Catalogs are small and fixed during a run; collect each once per session and folder."""
+    key = (spark.sparkContext.applicationId, data_dir, name)
+    if key not in _CATALOGS:
+        _CATALOGS[key] = build()
+    return _CATALOGS[key]
+
+
 def _detectors(spark: SparkSession, data_dir: str):
-    return catalogs.load_detectors(read_table(spark, data_dir, "detectors"))
+    return _memo(spark, data_dir, "detectors",
+                 lambda: catalogs.load_detectors(read_table(spark, data_dir, "detectors")))
 
 
 def _rules(spark: SparkSession, data_dir: str):
-    return catalogs.collect_rules(load_risk_rules(spark, data_dir))
+    return _memo(spark, data_dir, "rules", lambda: catalogs.collect_rules(load_risk_rules(spark, data_dir)))
 
 
 def _policy_df(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +52,7 @@ def _policy_df(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _policies(spark: SparkSession, data_dir: str):
-    return catalogs.collect_policies(_policy_df(spark, data_dir))
+    return _memo(spark, data_dir, "policies", lambda: catalogs.collect_policies(_policy_df(spark, data_dir)))
 
 
 def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from fieldgrade.plans import analysis
 from fieldgrade.plans import warehouse as wh
 from fieldgrade.session import work_path
 from fieldgrade.sources import catalogs, harvest, inventory
+from fieldgrade.sources.files import write_report_csv, write_report_json
 from fieldgrade.sources.tables import read_table
 
 
@@ -219,9 +220,8 @@ def analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     graded = analysis.checkpointed(_analyzed(spark, data_dir))
     flat = analysis.flat_report(graded)
     out = work_path(spark, "analysis")
-    flat.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out}/report_csv")
-    analysis.nested_report(graded).write.mode("overwrite").option("ignoreNullFields", "false").json(
-        f"{out}/results_json")
+    write_report_csv(flat, f"{out}/report_csv")
+    write_report_json(analysis.nested_report(graded), f"{out}/results_json")
     return flat
 
 
@@ -387,9 +387,8 @@ def analyze_fields_with_advice(spark: SparkSession, data_dir: str) -> DataFrame:
              .withColumnRenamed("controls", "grade_controls").withColumnRenamed("source", "grading_source")
              .withColumnRenamed("classification_confidence", "confidence"))
     flat = analysis.flat_report(final)
-    flat.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{out}/report_csv")
-    analysis.nested_report(final).write.mode("overwrite").option("ignoreNullFields", "false").json(
-        f"{out}/results_json")
+    write_report_csv(flat, f"{out}/report_csv")
+    write_report_json(analysis.nested_report(final), f"{out}/results_json")
     return flat
 
 

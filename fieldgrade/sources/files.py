@@ -22,7 +22,8 @@ def read_fields_csv(spark: SparkSession, path: str, columns: list[str] | None =
     naming it; other missing columns read as empty.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
-           .option("escape", '"').option("inferSchema", False).option("encoding", "UTF-8").csv(path))
+           .option("escape", '"').option("inferSchema", False).option("encoding", "UTF-8")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     renamed = raw.toDF(*[c.lstrip(BOM).strip() for c in raw.columns])
     for col in REQUIRED:
         if col not in renamed.columns:
@@ -76,7 +77,8 @@ def read_fields_json(spark: SparkSession, path: str, record: T.StructType = JSON
 
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Flat report as CSV with a header; quotes doubled, values with commas or line breaks quoted."""
-    report.write.mode("overwrite").option("header", True).option("escape", '"').option("quoteAll", False).csv(path)
+    (report.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_report_json(results: DataFrame, path: str) -> None:

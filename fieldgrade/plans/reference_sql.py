@@ -297,6 +297,125 @@ SELECT CAST(record_id AS VARCHAR) AS record_id, coalesce(table_name, '') AS tabl
        coalesce(label_id, '') AS label_id
 FROM field_records"""
 
+def _highest(a: str, b: str) -> str:
+    """The higher of two level expressions; the first of equals kept, nulls skipped."""
+    return (f"CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} "
+            f"WHEN {_level_rank(b)} > {_level_rank(a)} THEN {b} ELSE {a} END")
+
+
+_BASE = _highest(_highest("CASE WHEN p.default_level = '' THEN 'L2' ELSE p.default_level END",
+                          "CASE WHEN p.is_sensitive_personal_info THEN 'L4' WHEN p.is_personal_info THEN 'L3' END"),
+                 "CASE WHEN p.important_data_hint THEN 'L3' END")
+
+POLICY_LOOKUP_CTE = f"""
+labelled AS (
+    SELECT n.*, CASE WHEN k.label_id IS NOT NULL THEN n.label ELSE 'unknown' END AS policy_label
+    FROM norm n LEFT JOIN policies k ON k.label_id = n.label WHERE n.label IS NOT NULL
+),
+applied AS (
+    SELECT l.*, p.category AS policy_category, {_BASE} AS base_level, p.controls AS policy_controls
+    FROM labelled l LEFT JOIN policies p ON p.label_id = l.policy_label
+)"""
+
+APPLY_LABEL_POLICY = f"""WITH {NORM_CTE}, {POLICIES_CTE}, {POLICY_LOOKUP_CTE}
+SELECT record_id, label, policy_label, policy_category AS category, base_level, policy_controls AS controls
+FROM applied"""
+
+GRADE_LABELLED_FIELDS = f"""WITH {NORM_CTE}, {POLICIES_CTE}, {RULES_CTE}, {_match_cte('norm', 'record_id')},
+{POLICY_LOOKUP_CTE.strip()},
+graded AS (
+    SELECT a.record_id, a.label, {_highest('a.base_level', 'f.rule_level')} AS level,
+        (a.label = 'unknown' OR list_has_any(coalesce(f.risk_tags, []::VARCHAR[]),
+            ['important_data_candidate', 'core_data_candidate']) OR coalesce(f.review_required, false))
+            AS requires_review,
+        {_union_first_seen("[coalesce(a.policy_controls, []::VARCHAR[]), coalesce(f.controls, []::VARCHAR[])]")}
+            AS controls,
+        coalesce(f.risk_tags, []::VARCHAR[]) AS risk_tags, coalesce(f.matched_rules, []::VARCHAR[]) AS matched_rules,
+        coalesce(f.legal_basis, []::VARCHAR[]) AS legal_basis,
+        coalesce(f.rule_category_level1, '') AS rule_category_level1,
+        coalesce(f.rule_category_level2, '') AS rule_category_level2
+    FROM applied a LEFT JOIN findings f ON f.k = a.record_id
+)
+SELECT record_id, label, level, requires_review, CASE WHEN requires_review THEN 0.5 ELSE 1.0 END AS confidence,
+       controls, risk_tags, matched_rules, legal_basis, rule_category_level1, rule_category_level2, 'rule' AS source
+FROM graded"""
+
+_PARTS = (r"list_filter(list_transform(regexp_split_to_array(regexp_replace(coalesce({x}, ''), '([a-z0-9])([A-Z])', "
+          r"'\1 \2', 'g'), '[^0-9A-Za-z\x{{4e00}}-\x{{9fff}}]+'), lambda t: lower(t)), lambda t: t <> '')")
+
+CATALOG_BOOSTS = f"""WITH {NORM_CTE}, {POLICIES_CTE}, {_detect_cte('norm', 'record_id')},
+rec AS (
+    SELECT n.record_id, lower(concat_ws(' ', n.table_name, n.table_comment, n.column_name, n.column_comment,
+            n.data_type, n.business_context)) AS text,
+        list_concat({_PARTS.format(x='n.table_name')}, {_PARTS.format(x='n.column_name')}) AS tokens, d.patterns
+    FROM norm n JOIN det d ON d.k = n.record_id
+),
+kw AS (
+    SELECT label_id, lower({_strip('k')}) AS k FROM (SELECT label_id, unnest(keywords) AS k FROM policies)
+),
+hits AS (
+    SELECT r.record_id, kw.label_id, CASE
+            WHEN NOT regexp_matches(kw.k, '[^\x00-\x7F]') AND NOT contains(kw.k, '_') THEN 1.0
+            WHEN NOT regexp_matches(kw.k, '[^\x00-\x7F]') THEN 1.3
+            WHEN length(kw.k) <= 2 THEN 1.0 WHEN length(kw.k) = 3 THEN 1.3 ELSE 1.6 END AS w
+    FROM rec r CROSS JOIN kw
+    WHERE kw.k <> '' AND CASE WHEN NOT regexp_matches(kw.k, '[^\x00-\x7F]') AND NOT contains(kw.k, '_')
+                              THEN list_contains(r.tokens, kw.k) ELSE contains(r.text, kw.k) END
+    UNION ALL
+    SELECT r.record_id, b.b.label_id, b.b.weight
+    FROM rec r JOIN (SELECT detector_name, unnest(boosts) AS b FROM detectors) b
+      ON list_contains(r.patterns, b.detector_name)
+)
+SELECT record_id, label_id, sum(w) AS boost FROM hits GROUP BY record_id, label_id HAVING sum(w) > 0"""
+
+RULE_HIT_COUNTS = f"""WITH {NORM_CTE}, {RULES_CTE},
+rec_m AS (WITH {_match_cte('norm', 'record_id')} SELECT ordinal, matched_by FROM ranked),
+{HARVEST_CTE.strip()},
+col_m AS (WITH {_match_cte('harvested', 'field_id')} SELECT ordinal FROM ranked)
+SELECT r.ordinal, r.rule_id,
+       (SELECT count(*) FROM rec_m m WHERE m.ordinal = r.ordinal) AS records_matched,
+       (SELECT count(*) FROM rec_m m WHERE m.ordinal = r.ordinal
+            AND NOT list_bool_or(list_transform(m.matched_by, lambda x: starts_with(x, 'regex:')))) AS keyword_only,
+       (SELECT count(*) FROM col_m m WHERE m.ordinal = r.ordinal) AS columns_matched
+FROM rules r"""
+
+STREAM_CURRENT_RULE_LEVELS = f"""WITH cur AS ({CURRENT_FIELD_INVENTORY}), fin AS ({AGGREGATE_FINDINGS})
+SELECT c.database_name, c.table_name, c.column_name, c.record_id, c.scanned_at, f.rule_level, f.matched_rules,
+       f.review_required
+FROM cur c JOIN fin f ON f.record_id = c.record_id"""
+
+PROFILE_SAMPLES = rf"""WITH {NORM_CTE},
+v AS (SELECT record_id, list_filter(samples, lambda x: x <> '') AS vals FROM norm),
+ratios AS (
+    SELECT v.record_id,
+        map_from_entries(coalesce(list({{'k': d.detector_name, 'v': round_even(len(list_filter(v.vals,
+            lambda x: regexp_matches(x, d.pattern))) / len(v.vals), 4)}} ORDER BY d.line_no)
+            FILTER (WHERE len(list_filter(v.vals, lambda x: regexp_matches(x, d.pattern))) > 0), [])) AS m
+    FROM v CROSS JOIN detectors d GROUP BY v.record_id
+),
+p AS (
+    SELECT record_id, vals, len(vals) AS n, list_transform(vals, lambda x: length(x)) AS lens FROM v
+),
+q AS (
+    SELECT record_id, n, lens, vals,
+        CASE WHEN n > 0 THEN round_even(list_sum(lens) / n, 2) ELSE 0.0 END AS avg_length,
+        CASE WHEN n > 0 THEN round_even(len(list_distinct(vals)) / n, 4) ELSE 0.0 END AS unique_ratio
+    FROM p
+)
+SELECT q.record_id, CAST(n AS INTEGER) AS sample_count, CAST(coalesce(list_min(lens), 0) AS INTEGER) AS min_length,
+       CAST(coalesce(list_max(lens), 0) AS INTEGER) AS max_length, avg_length,
+       n > 0 AND len(list_distinct(lens)) = 1 AS fixed_length,
+       CASE WHEN avg_length = 0 THEN 'len_empty' WHEN avg_length <= 4 THEN 'len_short'
+            WHEN avg_length <= 12 THEN 'len_medium' WHEN avg_length <= 32 THEN 'len_long'
+            ELSE 'len_very_long' END AS length_bucket,
+       CASE WHEN n > 0 THEN round_even(len(list_filter(vals, lambda x: regexp_full_match(x, '[0-9]+'))) / n, 4)
+            ELSE 0.0 END AS numeric_ratio,
+       CASE WHEN n > 0 THEN round_even(len(list_filter(vals, lambda x: regexp_matches(x,
+            '[\x{{4e00}}-\x{{9fff}}]'))) / n, 4) ELSE 0.0 END AS chinese_ratio,
+       unique_ratio, unique_ratio >= 0.8 AND n >= 3 AS high_unique_ratio, r.m AS regex_match_ratios
+FROM q JOIN ratios r USING (record_id)"""
+
+
 # Queries whose result the reference SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -317,5 +436,11 @@ BY_QUERY = {
     "strong_format_columns": STRONG_FORMAT_COLUMNS,
     "stream_profile_columns": STREAM_PROFILE_COLUMNS,
     "current_field_inventory": CURRENT_FIELD_INVENTORY,
+    "apply_label_policy": APPLY_LABEL_POLICY,
+    "grade_labelled_fields": GRADE_LABELLED_FIELDS,
+    "catalog_boosts": CATALOG_BOOSTS,
+    "rule_hit_counts": RULE_HIT_COUNTS,
+    "stream_current_rule_levels": STREAM_CURRENT_RULE_LEVELS,
+    "profile_samples": PROFILE_SAMPLES,
     "read_fields_csv": READ_FIELDS_CSV,
 }

@@ -23,8 +23,10 @@ DEFAULT_SAMPLES = 3
 
 
 def reported_type(data_type: Column) -> Column:
-    """The engine type as the feature extractor expects it; ``string`` reads as ``varchar``."""
-    return F.when(data_type == "string", F.lit("varchar")).otherwise(data_type)
+    """The engine type as the feature extractor expects it: ``string`` reads as ``varchar`` and
+    Spark's ``timestamp_ntz`` as the SQL ``timestamp``."""
+    return (F.when(data_type == "string", F.lit("varchar"))
+            .when(data_type == "timestamp_ntz", F.lit("timestamp")).otherwise(data_type))
 
 
 def first_cells(cells: DataFrame, k: int = DEFAULT_SAMPLES) -> DataFrame:

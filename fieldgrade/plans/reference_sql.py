@@ -416,6 +416,62 @@ SELECT q.record_id, CAST(n AS INTEGER) AS sample_count, CAST(coalesce(list_min(l
 FROM q JOIN ratios r USING (record_id)"""
 
 
+ADVICE_CTE = f"""
+adv_t AS (
+    SELECT *, {_strip("coalesce(reply_text, '')")} AS t FROM advisor_replies
+),
+adv_c AS (
+    SELECT *, CASE WHEN strpos(t, '{{') > 0 AND strpos(reverse(t), '}}') > 0
+                    AND length(t) - strpos(reverse(t), '}}') + 1 > strpos(t, '{{')
+               THEN substr(t, strpos(t, '{{'), length(t) - strpos(reverse(t), '}}') + 2 - strpos(t, '{{'))
+               ELSE t END AS cut
+    FROM adv_t
+),
+adv_e AS (
+    SELECT *, CASE WHEN t = '' THEN 'empty reply' WHEN NOT json_valid(cut) THEN 'reply is not valid JSON'
+                   WHEN json_type(cut::JSON) <> 'OBJECT' THEN 'reply is not a JSON object' END AS error
+    FROM adv_c
+),
+advice AS (
+    SELECT reply_id, record_id, replied_at, error IS NULL AS parse_ok, error,
+        CASE WHEN error IS NULL THEN CASE WHEN upper(json_extract_string(cut, '$.level')) IN ('L1', 'L2', 'L3', 'L4')
+             THEN upper(json_extract_string(cut, '$.level')) ELSE 'L2' END END AS level,
+        CASE WHEN error IS NULL THEN least(greatest(coalesce(TRY_CAST(json_extract_string(cut, '$.confidence')
+             AS DOUBLE), 0.0), 0.0), 1.0) END AS confidence,
+        CASE WHEN error IS NULL THEN CASE json_type(cut::JSON, '$.requires_review')
+             WHEN 'BOOLEAN' THEN json_extract_string(cut, '$.requires_review') = 'true'
+             WHEN 'VARCHAR' THEN lower({_strip("json_extract_string(cut, '$.requires_review')")}) = 'true'
+             WHEN 'BIGINT' THEN TRY_CAST(json_extract_string(cut, '$.requires_review') AS DOUBLE) = 1
+             WHEN 'UBIGINT' THEN TRY_CAST(json_extract_string(cut, '$.requires_review') AS DOUBLE) = 1
+             WHEN 'DOUBLE' THEN TRY_CAST(json_extract_string(cut, '$.requires_review') AS DOUBLE) = 1
+             ELSE false END END AS requires_review,
+        CASE WHEN error IS NULL THEN CASE json_type(cut::JSON, '$.controls')
+             WHEN 'ARRAY' THEN from_json(json_extract(cut, '$.controls'), '["VARCHAR"]')
+             WHEN 'VARCHAR' THEN [json_extract_string(cut, '$.controls')]
+             ELSE []::VARCHAR[] END ELSE []::VARCHAR[] END AS controls,
+        CASE WHEN error IS NULL THEN coalesce(json_extract_string(cut, '$.reason'), '') ELSE '' END AS reason,
+        'llm' AS source
+    FROM adv_e
+)"""
+
+NORMALIZE_ADVICE = f"""WITH {ADVICE_CTE}
+SELECT reply_id, record_id, parse_ok, error, level, confidence, requires_review, controls, reason, source
+FROM advice"""
+
+STREAM_LATEST_ADVICE = f"""WITH {ADVICE_CTE},
+latest AS (
+    SELECT * FROM advice WHERE parse_ok
+    QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY replied_at DESC, reply_id DESC) = 1
+),
+counts AS (
+    SELECT record_id, count(*) AS replies, count(*) FILTER (WHERE NOT parse_ok) AS unusable
+    FROM advice GROUP BY record_id
+)
+SELECT c.record_id, c.replies, c.unusable, l.reply_id, l.level, l.confidence, l.requires_review,
+       coalesce(l.controls, []::VARCHAR[]) AS controls
+FROM counts c LEFT JOIN latest l USING (record_id)"""
+
+
 # Queries whose result the reference SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -442,5 +498,7 @@ BY_QUERY = {
     "rule_hit_counts": RULE_HIT_COUNTS,
     "stream_current_rule_levels": STREAM_CURRENT_RULE_LEVELS,
     "profile_samples": PROFILE_SAMPLES,
+    "normalize_advice": NORMALIZE_ADVICE,
+    "stream_latest_advice": STREAM_LATEST_ADVICE,
     "read_fields_csv": READ_FIELDS_CSV,
 }

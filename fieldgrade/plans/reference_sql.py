@@ -472,6 +472,20 @@ SELECT c.record_id, c.replies, c.unusable, l.reply_id, l.level, l.confidence, l.
 FROM counts c LEFT JOIN latest l USING (record_id)"""
 
 
+MERGE_GRADES = f"""WITH g AS ({GRADE_LABELLED_FIELDS}), a AS ({STREAM_LATEST_ADVICE})
+SELECT g.record_id,
+       CASE WHEN a.reply_id IS NOT NULL THEN {_highest('g.level', 'a.level')} ELSE g.level END AS level,
+       CASE WHEN a.reply_id IS NOT NULL THEN greatest(g.confidence, a.confidence) ELSE g.confidence END AS confidence,
+       g.requires_review OR coalesce(a.requires_review, false)
+           OR (a.reply_id IS NOT NULL AND {_level_rank('a.level')} < {_level_rank('g.level')})
+           OR (a.reply_id IS NULL AND coalesce(a.replies, 0) > 0) AS requires_review,
+       CASE WHEN a.reply_id IS NOT NULL THEN {_union_first_seen('[g.controls, a.controls]')} ELSE g.controls END
+           AS controls,
+       g.risk_tags, g.matched_rules, g.legal_basis, g.rule_category_level1, g.rule_category_level2,
+       CASE WHEN a.reply_id IS NOT NULL THEN 'rule+llm' ELSE 'rule' END AS source
+FROM g LEFT JOIN a USING (record_id)"""
+
+
 # Queries whose result the reference SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -500,5 +514,6 @@ BY_QUERY = {
     "profile_samples": PROFILE_SAMPLES,
     "normalize_advice": NORMALIZE_ADVICE,
     "stream_latest_advice": STREAM_LATEST_ADVICE,
+    "merge_grades": MERGE_GRADES,
     "read_fields_csv": READ_FIELDS_CSV,
 }

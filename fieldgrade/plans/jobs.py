@@ -160,9 +160,24 @@ def catalog_boosts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ model
 
 
-def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, nb.Model]:
+MODEL_FORMAT = "v1"
+
+
+def stored_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the inventory model of ``data_dir`` is stored, below the checkpoint folder."""
+    import hashlib
+    from fieldgrade.session import checkpoint_root
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/fieldgrade/models/{MODEL_FORMAT}/inventory-{digest}"
+
+
+def _trained(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, nb.Model]:
+    """Enriched inventory and its model: freshly trained, or the stored one when ``reuse``."""
     enriched = analysis.checkpointed(_enriched(spark, data_dir))
-    model = analysis.train_on_labelled(spark, enriched, work_path(spark, "model"))
+    if reuse:
+        model = analysis.load_or_train(spark, enriched, stored_model_path(spark, data_dir))
+    else:
+        model = analysis.train_on_labelled(spark, enriched, work_path(spark, "model"))
     return enriched, model
 
 
@@ -195,8 +210,11 @@ def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unboosted predictions with top candidates, evidence and review flag; written as JSON lines."""
-    enriched, model = _trained(spark, data_dir)
+    """Unboosted predictions with top candidates, evidence and review flag; written as JSON lines.
+
+    Uses the stored model, training and storing it first only when it is absent.
+    """
+    enriched, model = _trained(spark, data_dir, reuse=True)
     out = nb.predict_top_k(enriched, model, carry=("patterns", "evidence")).select(
         "record_id", "label", "confidence", "candidates", "need_review", "patterns", "evidence")
     path = work_path(spark, "predictions")
@@ -209,17 +227,24 @@ def classify_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_op(enriched, model, _policies(spark, data_dir), _detectors(spark, data_dir))
 
 
-def _analyzed(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched, model = _trained(spark, data_dir)
+def _analyzed(spark: SparkSession, data_dir: str, retrain: bool = False) -> DataFrame:
+    enriched = analysis.checkpointed(_enriched(spark, data_dir))
+    model = analysis.load_or_train(spark, enriched, stored_model_path(spark, data_dir), retrain=retrain)
     return analysis.classify_and_grade(enriched, model, _policies(spark, data_dir), _policy_df(spark, data_dir),
                                        _rules(spark, data_dir), _detectors(spark, data_dir))
 
 
-def analyze_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify and grade every valid record; writes the flat report (CSV) and nested results (JSON)."""
-    graded = analysis.checkpointed(_analyzed(spark, data_dir))
+def analyze_fields(spark: SparkSession, data_dir: str, retrain: bool = False) -> DataFrame:
+    """Classify and grade every valid record; writes the flat report (CSV) and nested results (JSON).
+
+    Uses the stored model; trains and stores it only when it is absent or ``retrain`` is set.
+    Invalid input rows are written to a quarantine table beside the reports.
+    """
+    graded = analysis.checkpointed(_analyzed(spark, data_dir, retrain))
     flat = analysis.flat_report(graded)
     out = work_path(spark, "analysis")
+    inventory.quarantine_invalid_fields(read_table(spark, data_dir, "field_records")).write.mode(
+        "overwrite").parquet(f"{out}/quarantine")
     write_report_csv(flat, f"{out}/report_csv")
     write_report_json(analysis.nested_report(graded), f"{out}/results_json")
     return flat

@@ -121,3 +121,51 @@ def test_advice_never_lowers_the_rule_level(spark):
     assert (m[11]["level"], m[11]["requires_review"], m[11]["source"]) == ("L3", True, "rule")
     assert (m[13]["level"], m[13]["source"]) == ("L2", "rule+llm")
     assert (m[14]["level"], m[14]["requires_review"], m[14]["source"]) == ("L2", False, "rule")
+
+
+def _stub_advisor(prompts):
+    """Made-up advisor: low, high and malformed replies chosen from the prompt text."""
+    out = []
+    for p in prompts:
+        if "secret" in p:
+            out.append('{"level": "L1", "confidence": 0.99, "requires_review": false}')
+        elif "phone" in p:
+            out.append('sure: {"level": "L4", "confidence": 0.7, "controls": "mask"}')
+        else:
+            out.append("{not json")
+    return out
+
+
+def test_advisor_payload_is_sample_free_and_floor_holds(spark, catalogs, small_dir, tmp_path):
+    from fieldgrade.operators.advice import advise_fields, build_advisor_requests
+    from fieldgrade.operators.model import train
+    from fieldgrade.plans.analysis import classify_and_grade, enrich
+    detectors, rules, policy_df, policies = catalogs
+    rows = [  # made-up fields and sample values for the test
+        {"table_name": "app", "column_name": "client_secret", "sample_value": "sk-zz99yy88xx77", "label_id": "auth_token"},
+        {"table_name": "member", "column_name": "phone", "sample_value": "13912345678", "label_id": "mobile_phone"},
+        {"table_name": "member", "column_name": "phone", "sample_value": "13912345678", "label_id": "mobile_phone"},
+        {"table_name": "shop", "column_name": "remark", "sample_value": "hello there", "label_id": "unknown"},
+    ]
+    enriched = enrich(fields(spark, rows), detectors)
+    model = train(spark, enriched.select("record_id", "label", "feature_text"), str(tmp_path / "m"))
+    graded = classify_and_grade(enriched, model, policies, policy_df, rules, detectors)
+    requests = build_advisor_requests(graded)
+    payloads = " ".join(r["prompt"] for r in requests.collect())
+    for sample in ("sk-zz99yy88xx77", "13912345678", "hello there"):
+        assert sample not in payloads
+    replies = advise_fields(requests, _stub_advisor)
+    assert replies.count() == 4
+    import datetime as dt
+    advice = normalize_advice(replies.select(F.monotonically_increasing_id().alias("reply_id"), "record_id",
+                                             F.lit(dt.datetime(2026, 1, 1)).alias("replied_at"), "reply_text"))
+    rule = graded.select("record_id", "level", F.col("grading_confidence").alias("confidence"), "requires_review",
+                         F.col("grade_controls").alias("controls"), F.col("grading_source").alias("source"))
+    merged = {r["record_id"]: r for r in merge_grades(rule, advice).collect()}
+    before = {r["record_id"]: r for r in rule.collect()}
+    rank = {"L1": 1, "L2": 2, "L3": 3, "L4": 4}
+    for rec, m in merged.items():
+        assert rank.get(m["level"], 0) >= rank.get(before[rec]["level"], 0)
+    assert merged[1]["requires_review"] and merged[1]["level"] == before[1]["level"]   # low advice
+    assert merged[2]["level"] == "L4" and merged[2]["source"] == "rule+llm"            # high advice
+    assert merged[4]["requires_review"] and merged[4]["source"] == "rule"              # malformed reply

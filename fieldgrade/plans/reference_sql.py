@@ -486,6 +486,96 @@ SELECT g.record_id,
 FROM g LEFT JOIN a USING (record_id)"""
 
 
+_HAN_RANGE = r"\x{4e00}-\x{9fff}"
+
+
+def _ident_tokens(col: str, prefix: str) -> str:
+    parts = _PARTS.format(x=col).replace("{{", "{").replace("}}", "}")
+    return (f"list_concat(CASE WHEN lower(coalesce({col}, '')) <> '' THEN ['{prefix}_' || lower({col})] "
+            f"ELSE []::VARCHAR[] END, list_transform({parts}, lambda t: '{prefix}_' || t))")
+
+
+def _comment_tokens(col: str, prefix: str) -> str:
+    return (f"list_transform(regexp_extract_all(lower(coalesce({col}, '')), '[{_HAN_RANGE}]+|[A-Za-z0-9_]+'), "
+            f"lambda t: '{prefix}_' || t)")
+
+
+_TYPE_ALIASES = [("char", "type_string"), ("varchar", "type_string"), ("nvarchar", "type_string"),
+                 ("text", "type_text"), ("json", "type_json"), ("int", "type_integer"),
+                 ("integer", "type_integer"), ("bigint", "type_integer"), ("decimal", "type_decimal"),
+                 ("number", "type_decimal"), ("numeric", "type_decimal"), ("float", "type_decimal"),
+                 ("double", "type_decimal"), ("date", "type_date"), ("datetime", "type_date"),
+                 ("timestamp", "type_datetime"), ("bool", "type_boolean"), ("boolean", "type_boolean"),
+                 ("binary", "type_binary"), ("blob", "type_binary")]
+
+
+def _type_tokens(col: str) -> str:
+    raw = f"lower({_strip(col)})"
+    base = _strip(f"regexp_replace({raw}, '\\(.*\\)', '', 'g')")
+    alias = "CASE " + " ".join(f"WHEN contains({base}, '{k}') THEN '{v}'" for k, v in _TYPE_ALIASES) + " END"
+    return (f"CASE WHEN {raw} <> '' THEN list_filter(['raw_type_' || {base}, {alias}], lambda t: t IS NOT NULL) "
+            f"ELSE []::VARCHAR[] END")
+
+
+def _flag_tokens() -> str:
+    return ("list_filter([CASE WHEN nullable IS NOT NULL THEN 'nullable_' || CAST(nullable AS VARCHAR) END, "
+            "CASE WHEN is_primary_key IS NOT NULL THEN 'primary_key_' || CAST(is_primary_key AS VARCHAR) END, "
+            "CASE WHEN is_unique IS NOT NULL THEN 'unique_' || CAST(is_unique AS VARCHAR) END], "
+            "lambda t: t IS NOT NULL)")
+
+
+TOKENS_CTE = f"""
+toks AS (
+    SELECT record_id, list_concat({_ident_tokens('table_name', 'table')}, {_ident_tokens('column_name', 'column')},
+        {_comment_tokens('table_comment', 'table_comment')}, {_comment_tokens('column_comment', 'column_comment')},
+        {_comment_tokens('business_context', 'business_context')}, {_type_tokens('data_type')}, {_flag_tokens()})
+        AS tokens
+    FROM norm
+)"""
+
+TOKENIZE_METADATA = f"""WITH {NORM_CTE}, {TOKENS_CTE} SELECT record_id, tokens FROM toks"""
+
+PROFILE_CTE = f"""prof AS ({PROFILE_SAMPLES.replace(f"WITH {NORM_CTE},", "WITH", 1)})"""
+
+BUILD_FEATURES = f"""WITH {NORM_CTE}, {TOKENS_CTE}, {PROFILE_CTE}, {_detect_cte('norm', 'record_id')},
+dw AS (SELECT detector_name, line_no, weight FROM detectors),
+ptok AS (
+    SELECT p.record_id, list_concat(
+        ['sample_count_' || CAST(p.sample_count AS VARCHAR), p.length_bucket],
+        list_filter([CASE WHEN p.fixed_length THEN 'sample_fixed_length' END,
+                     CASE WHEN p.numeric_ratio >= 0.8 THEN 'sample_mostly_numeric' END,
+                     CASE WHEN p.chinese_ratio >= 0.5 THEN 'sample_contains_chinese' END,
+                     CASE WHEN p.high_unique_ratio THEN 'sample_high_unique_ratio' END], lambda t: t IS NOT NULL),
+        coalesce((SELECT flatten(list(CASE WHEN p.regex_match_ratios[d.detector_name] >= 0.6
+                        THEN ['sample_regex_' || d.detector_name, 'sample_regex_' || d.detector_name,
+                              'sample_regex_' || d.detector_name]
+                        ELSE ['sample_regex_' || d.detector_name] END ORDER BY d.line_no))
+                  FROM dw d WHERE p.regex_match_ratios[d.detector_name] IS NOT NULL), [])) AS t
+    FROM prof p
+),
+rtok AS (
+    SELECT k AS record_id, coalesce((SELECT flatten(list(list_transform(range(d.weight), lambda i: 'regex_' ||
+            d.detector_name) ORDER BY d.line_no)) FROM dw d WHERE list_contains(det.patterns, d.detector_name)),
+            []) AS t
+    FROM det
+)
+SELECT x.record_id, array_to_string(list_filter(list_concat(x.tokens, p.t, r.t), lambda t: t <> ''), ' ')
+       AS feature_text
+FROM toks x JOIN ptok p USING (record_id) JOIN rtok r USING (record_id)"""
+
+
+EXPLAIN_FIELDS = f"""WITH {NORM_CTE}, {PROFILE_CTE}, {_detect_cte('norm', 'record_id')}
+SELECT n.record_id, list_sort(list_distinct(list_filter(list_concat(
+        coalesce((SELECT list(d.evidence) FROM detectors d WHERE list_contains(det.patterns, d.detector_name)), []),
+        [CASE WHEN n.table_name <> '' THEN n.table_name || '表' END,
+         CASE WHEN n.column_comment <> '' THEN n.column_comment END,
+         CASE WHEN n.is_primary_key THEN '主键字段' END, CASE WHEN n.is_unique THEN '唯一字段' END,
+         CASE WHEN p.fixed_length THEN '样本固定长度' END, CASE WHEN p.high_unique_ratio THEN '样本高唯一率' END,
+         CASE WHEN p.avg_length <> 0 THEN '平均长度约' || CAST(p.avg_length AS VARCHAR) END]),
+        lambda t: t IS NOT NULL))) AS evidence
+FROM norm n JOIN prof p USING (record_id) JOIN det ON det.k = n.record_id"""
+
+
 # Queries whose result the reference SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -515,5 +605,8 @@ BY_QUERY = {
     "normalize_advice": NORMALIZE_ADVICE,
     "stream_latest_advice": STREAM_LATEST_ADVICE,
     "merge_grades": MERGE_GRADES,
+    "tokenize_metadata": TOKENIZE_METADATA,
+    "build_features": BUILD_FEATURES,
+    "explain_fields": EXPLAIN_FIELDS,
     "read_fields_csv": READ_FIELDS_CSV,
 }

@@ -576,6 +576,12 @@ SELECT n.record_id, list_sort(list_distinct(list_filter(list_concat(
 FROM norm n JOIN prof p USING (record_id) JOIN det ON det.k = n.record_id"""
 
 
+READ_FIELDS_JSON = f"""WITH {NORM_CTE}
+SELECT s.source_shape, n.record_id, n.table_name, n.table_comment, n.column_name, n.column_comment, n.data_type,
+       n.samples, n.nullable, n.is_primary_key, n.is_unique
+FROM norm n CROSS JOIN (VALUES ('array'), ('records'), ('data')) AS s(source_shape)"""
+
+
 # Queries whose result the reference SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -609,4 +615,5 @@ BY_QUERY = {
     "build_features": BUILD_FEATURES,
     "explain_fields": EXPLAIN_FIELDS,
     "read_fields_csv": READ_FIELDS_CSV,
+    "read_fields_json": READ_FIELDS_JSON,
 }

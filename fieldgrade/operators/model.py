@@ -34,9 +34,12 @@ TOKENIZER = "regex-word-runs-2plus+bigrams;metadata-han-runs"
 ALPHA = 0.05
 REVIEW_THRESHOLD = 0.6
 TOP_K = 3
-# Largest per-term scoring table (rows × classes) that is broadcast to every task.
-MAX_BROADCAST_CELLS = 20_000_000
+# Largest per-term scoring table (rows × classes) that is broadcast to every task (~32 MB of doubles).
+MAX_BROADCAST_CELLS = 4_000_000
 MAX_CLASSES = 10_000
+# Up to this many classes the per-class sums are separate aggregate columns; beyond it they are
+# summed as (record, class) rows so the aggregation's width stays fixed.
+WIDE_SCORING_CLASSES = 256
 
 
 def terms(text: Column) -> Column:
@@ -189,13 +192,27 @@ def class_scores(features: DataFrame, model: Model, key: str = "record_id",
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
     j = j.select(key, raw.alias("raw"), "deltas")
     aggs = [F.sum(F.col("raw") * F.col("raw")).alias("ss"), F.sum("raw").alias("sr")]
-    aggs += [F.sum(F.col("raw") * F.col("deltas")[i]).alias(f"d{i}") for i in range(k)]
-    sums = j.groupBy(key).agg(*aggs)
+    if k <= WIDE_SCORING_CLASSES:
+        aggs += [F.sum(F.col("raw") * F.col("deltas")[i]).alias(f"d{i}") for i in range(k)]
+        sums = j.groupBy(key).agg(*aggs)
+        dsum = [F.col(f"d{i}") for i in range(k)]
+    else:
+        per_class = (j.select(key, "raw", F.posexplode("deltas").alias("c", "d"))
+                     .groupBy(key, "c").agg(F.sum(F.col("raw") * F.col("d")).alias("v")))
+        packed = per_class.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("c", "v"))).alias("_dv"))
+        sums = j.groupBy(key).agg(*aggs).join(packed, key)
+        dsum = [F.col("_dv")[i]["v"] for i in range(k)]
     base = features.select(key, *carry).join(sums, key, "left")
     norm = F.sqrt(F.col("ss"))
-    scores = [F.lit(priors[i]) + F.coalesce(
-        (F.lit(unseen[i]) * F.col("sr") + F.col(f"d{i}")) / norm, F.lit(0.0)) for i in range(k)]
-    return base.select(key, *carry, F.array(*scores).alias("scores")), labels
+    pri = F.array(*[F.lit(p) for p in priors])
+    uns = F.array(*[F.lit(u) for u in unseen])
+    if k <= WIDE_SCORING_CLASSES:
+        scores = F.array(*[F.lit(priors[i]) + F.coalesce(
+            (F.lit(unseen[i]) * F.col("sr") + dsum[i]) / norm, F.lit(0.0)) for i in range(k)])
+    else:
+        scores = F.transform(pri, lambda p, i: p + F.coalesce(
+            (uns[i] * F.col("sr") + F.col("_dv")[i]["v"]) / norm, F.lit(0.0)))
+    return base.select(key, *carry, scores.alias("scores")), labels
 
 
 def softmax6(scores: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`fieldgrade.plans.jobs`.
+"""Expected-result SQL (DuckDB dialect) for the jobs in :mod:`fieldgrade.plans.jobs`.
 
 Each constant states, over the raw tables registered as views under their
 own names, what the job of the same name returns. The tests run them in
@@ -582,7 +582,7 @@ SELECT s.source_shape, n.record_id, n.table_name, n.table_comment, n.column_name
 FROM norm n CROSS JOIN (VALUES ('array'), ('records'), ('data')) AS s(source_shape)"""
 
 
-# Queries whose result the reference SQL states exactly, by job name.
+# Queries whose result the expected-result SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
     "stream_normalize_fields": NORMALIZE_FIELDS,

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB reference SQL."""
+"""Helpers to compare a Spark result with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 

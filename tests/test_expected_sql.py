@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states, at sf0.01."""
+"""Every job with expected-result SQL returns exactly what the SQL states, at sf0.01."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from fieldgrade.plans import jobs
-from fieldgrade.plans.reference_sql import BY_QUERY
+from fieldgrade.plans.expected_sql import BY_QUERY
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 
@@ -16,7 +16,7 @@ LIBRARY_QUERIES = sorted(n for n in BY_QUERY if hasattr(jobs, n))
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", LIBRARY_QUERIES)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_expected_sql(spark, name, scale):
     """``odd`` is a small copy of the tables with nulls, repeated rows and repeated keys."""
     folder = data_dir(scale)
     if not os.path.isdir(folder):

@@ -95,3 +95,19 @@ def test_weighted_regex_tokens_repeat(spark, detectors):
     weight = {d.name: d.weight for d in detectors}["email"]
     assert text.split().count("regex_email") == weight
     assert text.split().count("sample_regex_email") == 3
+
+
+def test_approximate_profile_is_close_and_exact_for_small_columns(spark, mid_dir):
+    from fieldgrade.plans import jobs
+    exact = {r["column_uid"]: r for r in jobs.profile_columns(spark, mid_dir).collect()}
+    approx = jobs.approx_profile_columns(spark, mid_dir).collect()
+    assert len(approx) == len(exact)
+    for a in approx:
+        e = exact[a["column_uid"]]
+        assert a["value_count"] == e["value_count"] and a["max_length"] == e["max_length"]
+        distinct = round(e["unique_ratio"] * e["value_count"])
+        assert a["approx_distinct"] <= a["value_count"]
+        if e["value_count"] < 100:
+            assert a["approx_distinct"] == distinct
+        else:
+            assert abs(a["approx_distinct"] - distinct) <= 0.15 * max(distinct, 1)

@@ -60,3 +60,21 @@ def test_names_are_kept_exactly(spark):
     f = fields(spark, [{"table_name": "Orders ", "column_name": "Phone No", "table_comment": None}])
     r = f.first()
     assert (r["table_name"], r["column_name"], r["table_comment"]) == ("Orders ", "Phone No", "")
+
+
+def test_current_inventory_merge_is_order_free_and_idempotent(spark, mid_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from fieldgrade.plans.inventory import merge_scans
+    from fieldgrade.sources.inventory import current_field_inventory
+    from fieldgrade.sources.tables import read_table
+    obs = normalize_fields(read_table(spark, mid_dir, "field_records"),
+                           keep=("database_name", "scan_id", "scanned_at"))
+    whole = sorted(current_field_inventory(obs).collect())
+    root = str(tmp_path / "inv")
+    late = obs.where(F.col("scan_id") % 2 == 0)
+    early = obs.where(F.col("scan_id") % 2 == 1)
+    merge_scans(spark, late, root)
+    merge_scans(spark, early, root)
+    again = merge_scans(spark, obs, root)       # every scan already merged: no change
+    assert sorted(again.collect()) == whole

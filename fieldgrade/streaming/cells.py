@@ -10,7 +10,8 @@ from fieldgrade.operators.profiling import DIGITS_ONLY, HAS_HAN, _avg, _ratio, l
 from fieldgrade.plans.warehouse import warehouse_sensitivity
 from fieldgrade.sources.catalogs import Detector, Rule
 from fieldgrade.sources.harvest import DEFAULT_SAMPLES, harvest_fields
-from fieldgrade.streaming.changelog import latest, read_batches, run_to_end, use_rocksdb_state, write_batch
+from fieldgrade.streaming.changelog import (current_state, latest, read_batches, run_to_end, use_rocksdb_state,
+                                            write_batch)
 
 
 def _cells(spark: SparkSession, landing: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
@@ -70,22 +71,22 @@ SAMPLE_SCHEMA = "column_uid bigint, samples array<struct<row_no:bigint,cell_valu
 
 def stream_warehouse_sensitivity(spark: SparkSession, landing: str, schema: T.StructType, root: str,
                                  catalog: DataFrame, detectors: list[Detector], rules: list[Rule],
-                                 k: int = DEFAULT_SAMPLES, files_per_batch: int = 1) -> DataFrame:
+                                 k: int = DEFAULT_SAMPLES, files_per_batch: int = 1,
+                                 snapshot_every: int = 10) -> DataFrame:
     """Re-grade warehouse columns by rules while their cells are being harvested.
 
     Per batch: the batch's k smallest non-empty cells per column (a partial
     group limit, so a hot column sends at most k rows per task) are merged with
     the columns' current samples from earlier batches; only columns whose
     samples changed are re-graded and written. Columns never seen keep their
-    metadata-only grade.
+    metadata-only grade. Every ``snapshot_every`` batches the current samples are
+    written as a snapshot, so a batch reads one snapshot plus the changes since.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         value = F.col("cell_value")
         cand = batch.where(value.isNotNull() & (value != "")).select("column_uid", "row_no", "cell_value")
-        prev = read_batches(spark, root, "samples", before=batch_id)
-        old = None
-        if prev is not None:
-            old = latest(prev, ["column_uid"])
+        old = current_state(spark, root, "samples", ["column_uid"], batch_id, "samples_snapshot")
+        if old is not None:
             cand = cand.unionByName(old.select("column_uid", F.inline("samples")))
         w = Window.partitionBy("column_uid").orderBy("row_no")
         top = cand.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
@@ -101,6 +102,10 @@ def stream_warehouse_sensitivity(spark: SparkSession, landing: str, schema: T.St
         graded = warehouse_sensitivity(harvest_fields(changed, cells, k), detectors, rules)
         write_batch(graded, root, "graded", batch_id)
         new.unpersist()
+        if (batch_id + 1) % snapshot_every == 0:
+            snap = current_state(spark, root, "samples", ["column_uid"], batch_id + 1, "samples_snapshot")
+            if snap is not None:
+                write_batch(snap, root, "samples_snapshot", batch_id)
 
     q = (_cells(spark, landing, schema, files_per_batch).writeStream.foreachBatch(each)
          .option("checkpointLocation", f"{root}/_checkpoint/warehouse").trigger(availableNow=True).start())

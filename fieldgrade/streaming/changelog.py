@@ -50,3 +50,39 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def committed_batches(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Batch ids whose output folder of ``table`` was committed (has ``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def current_state(spark: SparkSession, root: str, table: str, keys: list[str], before: int,
+                  snapshot_table: str) -> DataFrame | None:
+    """Latest row per key from batches before ``before``: the newest snapshot plus later changes.
+
+    Snapshots bound how much of the change log a batch has to read.
+    """
+    snaps = [b for b in committed_batches(spark, root, snapshot_table) if b < before]
+    changes = read_batches(spark, root, table, before=before)
+    base = None
+    if snaps:
+        base = spark.read.parquet(f"{root}/{snapshot_table}/batch_id={snaps[-1]}").withColumn(
+            "batch_id", F.lit(snaps[-1]))
+        if changes is not None:
+            changes = changes.where(F.col("batch_id") > snaps[-1])
+    parts = [d for d in (base, changes) if d is not None]
+    if not parts:
+        return None
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest(both, keys)

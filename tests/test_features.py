@@ -32,6 +32,7 @@ def test_amount_never_fires_on_joined_text(spark, detectors):
 
 
 def test_eighteen_digits_fire_three_detectors(spark, detectors):
+    # made-up identity number for the test
     f = fields(spark, [{"table_name": "t", "column_name": "c", "sample_value": "110105199001011234"}])
     hits = one(detect_patterns(f, detectors), "patterns")
     assert {"id_number", "bank_card", "social_credit_code"} <= set(hits)
@@ -81,6 +82,7 @@ def test_secret_column_features_hold_no_sample(spark, detectors):
 
 
 def test_id_sample_not_in_features_but_in_evidence(spark, detectors):
+    # made-up identity number for the test
     f = enrich(fields(spark, [{"table_name": "cert", "column_name": "cert_code",
                                "sample_value": "110105199001011234"}]), detectors)
     r = f.first()

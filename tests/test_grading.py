@@ -73,6 +73,7 @@ def test_review_threshold_only_on_classification_confidence(spark, catalogs):
 
 
 def test_phone_boost_adds_keywords_and_detector(spark, catalogs):
+    # made-up phone number for the test
     detectors, _, _, policies = catalogs
     f = detect_patterns(fields(spark, [{"table_name": "member", "column_name": "phone", "column_comment": "手机号",
                                         "sample_value": "13800001111"}]), detectors)

@@ -16,6 +16,7 @@ from fieldgrade.sources.catalogs import load_detectors
 from fieldgrade.sources.tables import read_table
 from tests.helpers import fields
 
+# Made-up fields; the identity, phone and IP values are invented for the test.
 TRAIN = [
     {"table_name": "user_auth", "column_name": "id_card_no", "column_comment": "身份证号",
      "sample_value": "110105199001011234", "label_id": "id_number"},

@@ -48,10 +48,11 @@ def read_fields_json(spark: SparkSession, path: str, record: T.StructType = JSON
     """Read JSON inventory documents: a bare array of records, or an object holding it
     under ``records`` (preferred) or else ``data``. A byte-order mark is allowed.
 
-    Each file is one document parsed in one task; files are read in parallel.
+    Each file is one document parsed in one task; files are read in parallel, from
+    sub-folders too.
     Missing text keys read as empty, missing flags as null, extra keys are ignored.
     """
-    docs = spark.read.option("wholetext", True).text(path)
+    docs = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
     text = F.trim(F.regexp_replace(F.col("value"), "^" + BOM, ""))
     docs = docs.select(text.alias("doc"))
     arr = T.ArrayType(record)

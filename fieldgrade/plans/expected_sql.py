@@ -582,6 +582,67 @@ SELECT s.source_shape, n.record_id, n.table_name, n.table_comment, n.column_name
 FROM norm n CROSS JOIN (VALUES ('array'), ('records'), ('data')) AS s(source_shape)"""
 
 
+# Columns of the shared benchmark tables with the type names Spark reports for them.
+SHARED_COLUMNS = {
+    "region": [("r_regionkey", "int"), ("r_name", "varchar")],
+    "nation": [("n_nationkey", "int"), ("n_name", "varchar"), ("n_regionkey", "int")],
+    "customer": [("c_custkey", "bigint"), ("c_name", "varchar"), ("c_nationkey", "int"), ("c_acctbal", "double"),
+                 ("c_mktsegment", "varchar")],
+    "supplier": [("s_suppkey", "bigint"), ("s_name", "varchar"), ("s_nationkey", "int"), ("s_acctbal", "double")],
+    "part": [("p_partkey", "bigint"), ("p_name", "varchar"), ("p_brand", "varchar"), ("p_type", "varchar"),
+             ("p_size", "int"), ("p_retailprice", "double")],
+    "orders": [("o_orderkey", "bigint"), ("o_custkey", "bigint"), ("o_orderstatus", "varchar"),
+               ("o_totalprice", "double"), ("o_orderdate", "timestamp"), ("o_orderpriority", "varchar")],
+    "lineitem": [("l_orderkey", "bigint"), ("l_partkey", "bigint"), ("l_suppkey", "bigint"), ("l_linenumber", "int"),
+                 ("l_quantity", "double"), ("l_extendedprice", "double"), ("l_discount", "double"),
+                 ("l_tax", "double"), ("l_returnflag", "varchar"), ("l_linestatus", "varchar"),
+                 ("l_shipdate", "timestamp")],
+    "events": [("event_id", "bigint"), ("ts", "timestamp"), ("user_id", "bigint"), ("event_type", "varchar"),
+               ("value", "double"), ("props", "varchar")],
+    "documents": [("doc_id", "bigint"), ("text", "varchar"), ("lang", "varchar"), ("source", "varchar"),
+                  ("n_chars", "bigint")],
+    "embeddings": [("vec_id", "bigint"), ("embedding", "array<float>"), ("label", "int")],
+    "pages": [("page_id", "bigint"), ("url", "varchar"), ("html", "varchar")],
+    "benchmark": [("item_id", "bigint"), ("text", "varchar")],
+    "labels": [("doc_id", "bigint"), ("quality", "int"), ("toxic", "int")],
+    "conversations": [("conv_id", "bigint"), ("turn", "bigint"), ("role", "varchar"), ("text", "varchar")],
+}
+
+
+def _shared_samples() -> str:
+    parts = []
+    for table, cols in SHARED_COLUMNS.items():
+        for col, dtype in cols:
+            if dtype.startswith("array"):
+                continue
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST(\"{col}\" AS VARCHAR) AS t "
+                         f"FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+def _shared_meta() -> str:
+    rows = ", ".join(f"('{t}', '{c}', '{d}')" for t, cols in SHARED_COLUMNS.items() for c, d in cols)
+    return f"(VALUES {rows}) AS m(table_name, column_name, data_type)"
+
+
+SHARED_TABLES_SENSITIVITY_SCAN = f"""WITH {RULES_CTE},
+cells AS ({_shared_samples()}),
+top3 AS (
+    SELECT table_name, column_name, list(t ORDER BY t) AS samples FROM (
+        SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY t) AS rk
+        FROM cells WHERE t IS NOT NULL AND t <> '') WHERE rk <= 3 GROUP BY table_name, column_name
+),
+shared AS (
+    SELECT m.table_name || '.' || m.column_name AS field_id, m.table_name, '' AS table_comment, m.column_name,
+        '' AS column_comment, m.data_type, coalesce(s.samples[1], '') AS sample_value,
+        coalesce(s.samples, []::VARCHAR[]) AS samples, '' AS business_context
+    FROM {_shared_meta()} LEFT JOIN top3 s USING (table_name, column_name)
+), {_match_cte('shared', 'field_id')}
+SELECT s.table_name, s.column_name, s.data_type, f.rule_level AS level,
+       coalesce(f.matched_rules, []::VARCHAR[]) AS matched_rules, coalesce(f.review_required, false) AS review_required
+FROM shared s LEFT JOIN findings f ON f.k = s.field_id"""
+
+
 # Queries whose result the expected-result SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -616,4 +677,5 @@ BY_QUERY = {
     "explain_fields": EXPLAIN_FIELDS,
     "read_fields_csv": READ_FIELDS_CSV,
     "read_fields_json": READ_FIELDS_JSON,
+    "shared_tables_sensitivity_scan": SHARED_TABLES_SENSITIVITY_SCAN,
 }

@@ -643,6 +643,75 @@ SELECT s.table_name, s.column_name, s.data_type, f.rule_level AS level,
 FROM shared s LEFT JOIN findings f ON f.k = s.field_id"""
 
 
+MODEL_CTE = rf"""
+feats AS ({BUILD_FEATURES}),
+labs AS (WITH {NORM_CTE} SELECT record_id, label FROM norm),
+allrec AS (SELECT f.record_id, l.label, f.feature_text FROM feats f JOIN labs l USING (record_id)),
+uni AS (SELECT record_id, label, regexp_extract_all(lower(feature_text), '[\p{{L}}\p{{N}}_]{{2,}}') AS u FROM allrec),
+terms AS (
+    SELECT record_id, label,
+        list_concat(u, list_transform(range(1, len(u)), lambda i: u[i] || ' ' || u[i + 1])) AS ts
+    FROM uni
+),
+tf_all AS (
+    SELECT record_id, label, term, count(*) AS tf
+    FROM (SELECT record_id, label, unnest(ts) AS term FROM terms) GROUP BY record_id, label, term
+),
+tf_train AS (SELECT * FROM tf_all WHERE label IS NOT NULL),
+ntrain AS (SELECT count(*) AS n FROM allrec WHERE label IS NOT NULL),
+vocab AS (
+    SELECT term, count(*) AS df, ln((1 + any_value(ntrain.n)) / (1 + count(*))) + 1 AS idf
+    FROM tf_train, ntrain GROUP BY term
+),
+vsize AS (SELECT count(*) AS v FROM vocab),
+raw_all AS (SELECT t.record_id, t.label, t.term, t.tf, (1 + ln(t.tf)) * v.idf AS raw
+            FROM tf_all t JOIN vocab v USING (term)),
+tfidf_all AS (
+    SELECT record_id, label, term, tf, raw / sqrt(sum(raw * raw) OVER (PARTITION BY record_id)) AS weight
+    FROM raw_all
+),
+sums AS (SELECT label, term, sum(weight) AS term_sum FROM tfidf_all WHERE label IS NOT NULL GROUP BY label, term),
+totals AS (SELECT label, sum(term_sum) AS total FROM sums GROUP BY label),
+classes AS (
+    SELECT c.label, c.n AS train_rows, ln(c.n / ntrain.n) AS log_prior,
+        ln(0.05 / (t.total + 0.05 * vsize.v)) AS unseen
+    FROM (SELECT label, count(*) AS n FROM allrec WHERE label IS NOT NULL GROUP BY label) c
+    JOIN totals t USING (label), ntrain, vsize
+),
+weights AS (
+    SELECT s.label, s.term, s.term_sum, ln((s.term_sum + 0.05) / (t.total + 0.05 * vsize.v)) AS log_prob
+    FROM sums s JOIN totals t USING (label), vsize
+),
+sx AS (SELECT record_id, sum(weight) AS sx FROM tfidf_all GROUP BY record_id),
+dot AS (
+    SELECT x.record_id, w.label, sum(x.weight * (w.log_prob - c.unseen)) AS d
+    FROM tfidf_all x JOIN weights w USING (term) JOIN classes c ON c.label = w.label
+    GROUP BY x.record_id, w.label
+),
+scores AS (
+    SELECT r.record_id, c.label, c.log_prior + coalesce(sx.sx, 0) * c.unseen + coalesce(dot.d, 0) AS s
+    FROM allrec r CROSS JOIN classes c LEFT JOIN sx USING (record_id)
+    LEFT JOIN dot ON dot.record_id = r.record_id AND dot.label = c.label
+),
+smax AS (SELECT record_id, max(s) AS m FROM scores GROUP BY record_id),
+expd AS (SELECT s.record_id, s.label, exp(s.s - m.m) AS e FROM scores s JOIN smax m USING (record_id)),
+probs AS (
+    SELECT record_id, label, round_even(e / sum(e) OVER (PARTITION BY record_id), 6) AS probability FROM expd
+)"""
+
+FIT_VOCABULARY = f"WITH {MODEL_CTE} SELECT term, df, idf FROM vocab"
+
+TFIDF_FEATURES = f"WITH {MODEL_CTE} SELECT record_id, term, CAST(tf AS INTEGER) AS tf, weight FROM tfidf_all"
+
+CLASS_TERM_WEIGHTS = f"""WITH {MODEL_CTE}
+SELECT w.label, w.term, w.term_sum, w.log_prob, c.unseen AS unseen_log_prob
+FROM weights w JOIN classes c USING (label)"""
+
+TRAIN_FIELD_MODEL = f"WITH {MODEL_CTE} SELECT label, train_rows, log_prior FROM classes"
+
+PREDICT_PROBA = f"WITH {MODEL_CTE} SELECT record_id, label, probability FROM probs"
+
+
 # Queries whose result the expected-result SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -678,4 +747,9 @@ BY_QUERY = {
     "read_fields_csv": READ_FIELDS_CSV,
     "read_fields_json": READ_FIELDS_JSON,
     "shared_tables_sensitivity_scan": SHARED_TABLES_SENSITIVITY_SCAN,
+    "fit_vocabulary": FIT_VOCABULARY,
+    "tfidf_features": TFIDF_FEATURES,
+    "class_term_weights": CLASS_TERM_WEIGHTS,
+    "train_field_model": TRAIN_FIELD_MODEL,
+    "predict_proba": PREDICT_PROBA,
 }

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldgrade.functions.numbers import round_half_even
+
 from fieldgrade.functions.text import metadata_text, name_parts
 from fieldgrade.operators.model import CANDIDATE_TYPE, REVIEW_THRESHOLD, TOP_K, Model, posteriors, top_candidates
 from fieldgrade.sources.catalogs import Detector, Policy
@@ -100,6 +102,6 @@ def classify_fields(features: DataFrame, model: Model, policies: list[Policy], d
     p = p.withColumn("_r", entries)
     top = F.col("_r")[0]
     return p.select(key, *carry, top["label"].alias("label"), category_of(top["label"], policies).alias("category"),
-                    F.bround(top["value"], 4).alias("confidence"),
+                    round_half_even(top["value"], 4).alias("confidence"),
                     top_candidates(F.col("_r"), k).cast(CANDIDATE_TYPE).alias("candidates"),
                     (top["value"] < review_threshold).alias("need_review"), "patterns")

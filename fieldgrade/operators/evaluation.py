@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldgrade.functions.numbers import round_half_even
+
 from fieldgrade.sources.catalogs import collect_catalog
 
 TEST_SHARE = 0.4
@@ -178,5 +180,5 @@ def per_label_accuracy(predictions: DataFrame) -> DataFrame:
                                                  F.count("*").alias("total"), F.grouping("expected_label").alias("g"))
     return r.select(F.when(F.col("g") == 1, F.lit(OVERALL)).otherwise(F.col("expected_label")).alias("label"),
                     F.col("correct").cast("long").alias("correct"), F.col("total").cast("long").alias("total"),
-                    F.when(F.col("total") > 0, F.bround(F.col("correct") / F.col("total"), 4))
+                    F.when(F.col("total") > 0, round_half_even(F.col("correct") / F.col("total"), 4))
                     .otherwise(F.lit(0.0)).alias("accuracy"))

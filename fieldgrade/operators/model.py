@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgrade.functions.numbers import round_half_even
+
 from fieldgrade.sources.catalogs import collect_catalog
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -220,7 +222,7 @@ def softmax6(scores: Column) -> Column:
     m = F.array_max(scores)
     e = F.transform(scores, lambda s: F.exp(s - m))
     z = F.aggregate(e, F.lit(0.0), lambda a, v: a + v)
-    return F.transform(e, lambda v: F.bround(v / z, 6))
+    return F.transform(e, lambda v: round_half_even(v / z, 6))
 
 
 def posteriors(features: DataFrame, model: Model, key: str = "record_id",
@@ -249,7 +251,7 @@ CANDIDATE_TYPE = "array<struct<label:string,probability:double>>"
 
 def top_candidates(sorted_entries: Column, k: int = TOP_K) -> Column:
     return F.transform(F.slice(sorted_entries, 1, k), lambda e: F.struct(
-        e["label"].alias("label"), F.bround(e["value"], 4).alias("probability"))).cast(CANDIDATE_TYPE)
+        e["label"].alias("label"), round_half_even(e["value"], 4).alias("probability"))).cast(CANDIDATE_TYPE)
 
 
 def predict_top_k(features: DataFrame, model: Model, key: str = "record_id", k: int = TOP_K,
@@ -259,6 +261,6 @@ def predict_top_k(features: DataFrame, model: Model, key: str = "record_id", k:
     lab = F.array(*[F.lit(x) for x in labels])
     r = p.select(key, *carry, ranked(lab, F.col("probs")).alias("_r"))
     top = F.col("_r")[0]
-    return r.select(key, *carry, top["label"].alias("label"), F.bround(top["value"], 4).alias("confidence"),
+    return r.select(key, *carry, top["label"].alias("label"), round_half_even(top["value"], 4).alias("confidence"),
                     top_candidates(F.col("_r"), k).alias("candidates"),
                     (top["value"] < review_threshold).alias("need_review"))

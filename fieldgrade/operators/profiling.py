@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldgrade.functions.numbers import round_half_even
+
 from fieldgrade.functions.text import HAN
 from fieldgrade.sources.catalogs import Detector
 
@@ -31,11 +33,11 @@ def length_bucket(avg: Column) -> Column:
 
 
 def _ratio(part: Column, total: Column) -> Column:
-    return F.when(total > 0, F.bround(part / total, 4)).otherwise(F.lit(0.0))
+    return F.when(total > 0, round_half_even(part / total, 4)).otherwise(F.lit(0.0))
 
 
 def _avg(total_len: Column, count: Column) -> Column:
-    return F.when(count > 0, F.bround(total_len / count, 2)).otherwise(F.lit(0.0))
+    return F.when(count > 0, round_half_even(total_len / count, 2)).otherwise(F.lit(0.0))
 
 
 # ---------------------------------------------------------------- samples
@@ -57,7 +59,7 @@ def sample_profile_columns(detectors: list[Detector], samples: str = "samples")
     entries = [F.struct(F.lit(d.name).alias("k"), F.size(F.filter(values, _matches(d.pattern))).alias("c"))
                for d in detectors]
     ratios = (F.map_from_entries(F.transform(F.filter(F.array(*entries), lambda e: e["c"] > 0),
-                                             lambda e: F.struct(e["k"], F.bround(e["c"] / n, 4))))
+                                             lambda e: F.struct(e["k"], round_half_even(e["c"] / n, 4))))
               if entries else F.create_map().cast(PROFILE_MAP_TYPE))
     return [
         n.cast("int").alias("sample_count"),
@@ -175,7 +177,7 @@ def pattern_match_ratios(values: DataFrame, detectors: list[Detector]) -> DataFr
                .groupBy("column_uid", "detector_name").agg(F.sum("cells").alias("match_count")))
     return matched.join(totals, "column_uid").select(
         "column_uid", "detector_name", "match_count", "value_count",
-        F.bround(F.col("match_count") / F.col("value_count"), 4).alias("match_ratio"))
+        round_half_even(F.col("match_count") / F.col("value_count"), 4).alias("match_ratio"))
 
 
 STRONG_RATIO = 0.6

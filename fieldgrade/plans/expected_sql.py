@@ -712,6 +712,42 @@ TRAIN_FIELD_MODEL = f"WITH {MODEL_CTE} SELECT label, train_rows, log_prior FROM
 PREDICT_PROBA = f"WITH {MODEL_CTE} SELECT record_id, label, probability FROM probs"
 
 
+PREDICT_FIELDS = f"""WITH {MODEL_CTE},
+ev AS ({EXPLAIN_FIELDS}),
+dt AS (WITH {NORM_CTE}, {_detect_cte('norm', 'record_id')} SELECT k AS record_id, patterns FROM det),
+ranked_p AS (
+    SELECT record_id, list({{'label': label, 'probability': probability}} ORDER BY probability DESC, label) AS r
+    FROM probs GROUP BY record_id
+)
+SELECT p.record_id, p.r[1].label AS label, round_even(p.r[1].probability, 4) AS confidence,
+       list_transform(p.r[1:3], lambda c: {{'label': c.label, 'probability': round_even(c.probability, 4)}})
+           AS candidates,
+       p.r[1].probability < 0.6 AS need_review, dt.patterns, ev.evidence
+FROM ranked_p p JOIN dt USING (record_id) JOIN ev USING (record_id)"""
+
+CLASSIFY_FIELDS = f"""WITH {MODEL_CTE}, {POLICIES_CTE},
+bst AS ({CATALOG_BOOSTS}),
+dt AS (WITH {NORM_CTE}, {_detect_cte('norm', 'record_id')} SELECT k AS record_id, patterns FROM det),
+boosted AS (
+    SELECT p.record_id, p.label, p.probability + coalesce(b.boost, 0) AS s
+    FROM probs p LEFT JOIN bst b ON b.record_id = p.record_id AND b.label_id = p.label
+),
+scored AS (
+    SELECT record_id, label, CASE WHEN sum(s) OVER (PARTITION BY record_id) > 0
+        THEN s / sum(s) OVER (PARTITION BY record_id) ELSE s END AS score
+    FROM boosted
+),
+ranked_s AS (
+    SELECT record_id, list({{'label': label, 'score': score}} ORDER BY round_even(score, 10) DESC, label) AS r
+    FROM scored GROUP BY record_id
+)
+SELECT r.record_id, r.r[1].label AS label, coalesce(pol.category, r.r[1].label) AS category,
+       round_even(r.r[1].score, 4) AS confidence,
+       list_transform(r.r[1:3], lambda c: {{'label': c.label, 'probability': round_even(c.score, 4)}}) AS candidates,
+       r.r[1].score < 0.6 AS need_review, dt.patterns
+FROM ranked_s r JOIN dt USING (record_id) LEFT JOIN policies pol ON pol.label_id = r.r[1].label"""
+
+
 # Queries whose result the expected-result SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -752,4 +788,6 @@ BY_QUERY = {
     "class_term_weights": CLASS_TERM_WEIGHTS,
     "train_field_model": TRAIN_FIELD_MODEL,
     "predict_proba": PREDICT_PROBA,
+    "predict_fields": PREDICT_FIELDS,
+    "classify_fields": CLASSIFY_FIELDS,
 }

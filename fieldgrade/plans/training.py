@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldgrade.functions.numbers import round_half_even
+
 from fieldgrade.operators.evaluation import per_label_accuracy
 from fieldgrade.operators.generate import as_field_records, generate_training_fields
 from fieldgrade.operators.model import Model, predict_top_k, train
@@ -50,7 +52,7 @@ def validation_summary(preds: DataFrame, seeds: tuple[int, ...]) -> DataFrame:
     agg = preds.agg(F.count("*").alias("validation_rows"),
                     F.count_if(F.col("expected_label") == F.col("predicted_label")).alias("correct"))
     return agg.select("validation_rows", F.array(*[F.lit(s) for s in seeds]).alias("seeds"), "correct",
-                      F.when(F.col("validation_rows") > 0, F.bround(F.col("correct") / F.col("validation_rows"), 4))
+                      F.when(F.col("validation_rows") > 0, round_half_even(F.col("correct") / F.col("validation_rows"), 4))
                       .otherwise(F.lit(0.0)).alias("accuracy"))
 
 

@@ -16,3 +16,12 @@ from pyspark.sql import functions as F
 def round_half_even(col: Column, places: int) -> Column:
     scale = float(10 ** places)
     return F.bround(col.cast("double") * F.lit(scale), 0) / F.lit(scale)
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of doubles that does not depend on the order rows arrive in.
+
+    Summing as DECIMAL(38, 18) is exact, so the same rows give the same bits on
+    every run and for every partitioning; the result is returned as a double.
+    """
+    return F.sum(col.cast("decimal(38,18)")).cast("double")

@@ -17,7 +17,8 @@ second sum runs over the sparse (class, term) pairs, which are packed per term
 into one array aligned with the class list. A record's terms are joined to
 that per-term table (broadcast when its checked size allows, else a shuffle
 join with adaptive skew handling) and folded with one partial aggregation
-keyed by the record, so rows grow with records × terms, not × classes.
+keyed by the record, so rows grow with records × terms, not × classes. Sums are exact
+(decimal) so a model and its scores do not depend on partitioning or row order.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgrade.functions.numbers import round_half_even
+from fieldgrade.functions.numbers import exact_sum, round_half_even
 
 from fieldgrade.sources.catalogs import collect_catalog
 
@@ -110,7 +111,7 @@ def tfidf(tf: DataFrame, vocab: DataFrame, key: str, vocab_rows: int,
     j = tf.join(_maybe_broadcast(vocab.select("term", "idf"), vocab_rows), "term")
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
     j = j.withColumn("_raw", raw)
-    norms = j.groupBy(key).agg(F.sqrt(F.sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
+    norms = j.groupBy(key).agg(F.sqrt(exact_sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
     return j.join(norms, key).select(key, *extra, "term", "tf",
                                      (F.col("_raw") / F.col("_norm")).alias("weight"))
 
@@ -133,10 +134,10 @@ def train(spark: SparkSession, training: DataFrame, path: str, key: str = "recor
     v_size = vocab.count()
     x = tfidf(tf, vocab, key, v_size, ("label",))
     class_counts = training.groupBy("label").agg(F.count("*").alias("train_rows"))
-    sums = x.groupBy("label", "term").agg(F.sum("weight").alias("term_sum"))
+    sums = x.groupBy("label", "term").agg(exact_sum(F.col("weight")).alias("term_sum"))
     sums.write.mode("overwrite").parquet(f"{path}/_sums")
     sums = spark.read.parquet(f"{path}/_sums")
-    totals = sums.groupBy("label").agg(F.sum("term_sum").alias("class_total"))
+    totals = sums.groupBy("label").agg(exact_sum(F.col("term_sum")).alias("class_total"))
     classes = (class_counts.join(totals, "label", "left")
                .withColumn("class_total", F.coalesce("class_total", F.lit(0.0)))
                .select((F.row_number().over(_by_label()) - 1).cast("int").alias("class_index"),
@@ -193,14 +194,14 @@ def class_scores(features: DataFrame, model: Model, key: str = "record_id",
     j = tf.join(table, "term")
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
     j = j.select(key, raw.alias("raw"), "deltas")
-    aggs = [F.sum(F.col("raw") * F.col("raw")).alias("ss"), F.sum("raw").alias("sr")]
+    aggs = [exact_sum(F.col("raw") * F.col("raw")).alias("ss"), exact_sum(F.col("raw")).alias("sr")]
     if k <= WIDE_SCORING_CLASSES:
-        aggs += [F.sum(F.col("raw") * F.col("deltas")[i]).alias(f"d{i}") for i in range(k)]
+        aggs += [exact_sum(F.col("raw") * F.col("deltas")[i]).alias(f"d{i}") for i in range(k)]
         sums = j.groupBy(key).agg(*aggs)
         dsum = [F.col(f"d{i}") for i in range(k)]
     else:
         per_class = (j.select(key, "raw", F.posexplode("deltas").alias("c", "d"))
-                     .groupBy(key, "c").agg(F.sum(F.col("raw") * F.col("d")).alias("v")))
+                     .groupBy(key, "c").agg(exact_sum(F.col("raw") * F.col("d")).alias("v")))
         packed = per_class.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("c", "v"))).alias("_dv"))
         sums = j.groupBy(key).agg(*aggs).join(packed, key)
         dsum = [F.col("_dv")[i]["v"] for i in range(k)]

@@ -135,3 +135,16 @@ def test_vocabulary_law(trained):
     _, _, model, _ = trained
     idf = model.vocab.agg(F.min("idf"), F.max("df")).first()
     assert idf[0] >= 1.0
+
+
+def test_model_does_not_depend_on_partitioning(trained, spark, tmp_path):
+    train_df, test_df, model, _ = trained
+    rows = train_df.select("record_id", "label", "feature_text")
+    other = nb.train(spark, rows.repartition(5, "label"), str(tmp_path / "m2"))
+    assert sorted(model.weights.collect()) == sorted(other.weights.collect())
+    assert sorted(model.classes.collect()) == sorted(other.classes.collect())
+    twice = test_df.unionByName(test_df.withColumn("record_id", F.col("record_id") + 1000)).repartition(3)
+    p = {(r["record_id"] % 1000, r["label"]): [] for r in nb.predict_proba(twice, model).collect()}
+    for r in nb.predict_proba(twice, model).collect():
+        p[(r["record_id"] % 1000, r["label"])].append(r["probability"])
+    assert all(len(set(v)) == 1 for v in p.values())

@@ -160,7 +160,7 @@ def catalog_boosts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ model
 
 
-MODEL_FORMAT = "v1"
+MODEL_FORMAT = "v2"
 
 
 def stored_model_path(spark: SparkSession, data_dir: str) -> str:

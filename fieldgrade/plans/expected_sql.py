@@ -695,8 +695,9 @@ scores AS (
 ),
 smax AS (SELECT record_id, max(s) AS m FROM scores GROUP BY record_id),
 expd AS (SELECT s.record_id, s.label, exp(s.s - m.m) AS e FROM scores s JOIN smax m USING (record_id)),
+ztot AS (SELECT record_id, list_reduce(list(e ORDER BY label), lambda a, x: a + x) AS z FROM expd GROUP BY record_id),
 probs AS (
-    SELECT record_id, label, round_even(e / sum(e) OVER (PARTITION BY record_id), 6) AS probability FROM expd
+    SELECT x.record_id, x.label, round_even(x.e / t.z, 6) AS probability FROM expd x JOIN ztot t USING (record_id)
 )"""
 
 FIT_VOCABULARY = f"WITH {MODEL_CTE} SELECT term, df, idf FROM vocab"
@@ -732,10 +733,11 @@ boosted AS (
     SELECT p.record_id, p.label, p.probability + coalesce(b.boost, 0) AS s
     FROM probs p LEFT JOIN bst b ON b.record_id = p.record_id AND b.label_id = p.label
 ),
+stot AS (SELECT record_id, list_reduce(list(s ORDER BY label), lambda a, x: a + x) AS total
+         FROM boosted GROUP BY record_id),
 scored AS (
-    SELECT record_id, label, CASE WHEN sum(s) OVER (PARTITION BY record_id) > 0
-        THEN s / sum(s) OVER (PARTITION BY record_id) ELSE s END AS score
-    FROM boosted
+    SELECT b.record_id, b.label, CASE WHEN t.total > 0 THEN b.s / t.total ELSE b.s END AS score
+    FROM boosted b JOIN stot t USING (record_id)
 ),
 ranked_s AS (
     SELECT record_id, list({{'label': label, 'score': score}} ORDER BY round_even(score, 10) DESC, label) AS r

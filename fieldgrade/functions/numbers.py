@@ -25,3 +25,20 @@ def exact_sum(col: Column) -> Column:
     every run and for every partitioning; the result is returned as a double.
     """
     return F.sum(col.cast("decimal(38,18)")).cast("double")
+
+
+FIXED_POINT_SCALE = 10 ** 12
+
+
+def fixed_sum(col: Column) -> Column:
+    """Order-independent sum for many short groups, on 64-bit integers instead of decimals.
+
+    Each value is split into its integer part and its fraction in units of 1e-12;
+    both parts are summed as longs (exact, fast), so the result does not depend on
+    row order. A group may hold up to about nine million rows.
+    """
+    x = col.cast("double")
+    whole = F.floor(x)
+    frac = F.round((x - whole) * F.lit(float(FIXED_POINT_SCALE))).cast("long")
+    return (F.sum(whole.cast("long")).cast("double")
+            + F.sum(frac).cast("double") / F.lit(float(FIXED_POINT_SCALE)))

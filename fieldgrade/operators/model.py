@@ -17,8 +17,9 @@ second sum runs over the sparse (class, term) pairs, which are packed per term
 into one array aligned with the class list. A record's terms are joined to
 that per-term table (broadcast when its checked size allows, else a shuffle
 join with adaptive skew handling) and folded with one partial aggregation
-keyed by the record, so rows grow with records × terms, not × classes. Sums are exact
-(decimal) so a model and its scores do not depend on partitioning or row order.
+keyed by the record, so rows grow with records × terms, not × classes. Training sums are
+exact decimals and scoring sums fixed-point longs, so a model and its scores
+do not depend on partitioning or row order.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgrade.functions.numbers import exact_sum, round_half_even
+from fieldgrade.functions.numbers import exact_sum, fixed_sum, round_half_even
 
 from fieldgrade.sources.catalogs import collect_catalog
 
@@ -194,14 +195,14 @@ def class_scores(features: DataFrame, model: Model, key: str = "record_id",
     j = tf.join(table, "term")
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
     j = j.select(key, raw.alias("raw"), "deltas")
-    aggs = [exact_sum(F.col("raw") * F.col("raw")).alias("ss"), exact_sum(F.col("raw")).alias("sr")]
+    aggs = [fixed_sum(F.col("raw") * F.col("raw")).alias("ss"), fixed_sum(F.col("raw")).alias("sr")]
     if k <= WIDE_SCORING_CLASSES:
-        aggs += [exact_sum(F.col("raw") * F.col("deltas")[i]).alias(f"d{i}") for i in range(k)]
+        aggs += [fixed_sum(F.col("raw") * F.col("deltas")[i]).alias(f"d{i}") for i in range(k)]
         sums = j.groupBy(key).agg(*aggs)
         dsum = [F.col(f"d{i}") for i in range(k)]
     else:
         per_class = (j.select(key, "raw", F.posexplode("deltas").alias("c", "d"))
-                     .groupBy(key, "c").agg(exact_sum(F.col("raw") * F.col("d")).alias("v")))
+                     .groupBy(key, "c").agg(fixed_sum(F.col("raw") * F.col("d")).alias("v")))
         packed = per_class.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("c", "v"))).alias("_dv"))
         sums = j.groupBy(key).agg(*aggs).join(packed, key)
         dsum = [F.col("_dv")[i]["v"] for i in range(k)]

@@ -750,6 +750,26 @@ SELECT r.record_id, r.r[1].label AS label, coalesce(pol.category, r.r[1].label)
 FROM ranked_s r JOIN dt USING (record_id) LEFT JOIN policies pol ON pol.label_id = r.r[1].label"""
 
 
+SUMMARIZE_REPORT = f"""WITH c AS ({CLASSIFY_FIELDS}), f AS ({AGGREGATE_FINDINGS}), pol AS ({LOAD_LABEL_CATALOG}),
+keyed AS (
+    SELECT c.record_id, c.label, c.confidence,
+        CASE WHEN c.label IN (SELECT label_id FROM pol) THEN c.label ELSE 'unknown' END AS policy_label
+    FROM c
+),
+graded AS (
+    SELECT k.record_id, {_highest(_BASE, 'f.rule_level')} AS level,
+        (k.confidence < 0.55 OR k.label = 'unknown'
+         OR list_has_any(f.risk_tags, ['important_data_candidate', 'core_data_candidate'])
+         OR f.review_required) AS requires_review
+    FROM keyed k JOIN pol p ON p.label_id = k.policy_label JOIN f ON f.record_id = k.record_id
+)
+SELECT count(*) AS total_fields, count(*) FILTER (WHERE level IN ('L3', 'L4')) AS sensitive_fields,
+       count(*) FILTER (WHERE requires_review) AS review_fields,
+       count(*) FILTER (WHERE level = 'L1') AS l1_fields, count(*) FILTER (WHERE level = 'L2') AS l2_fields,
+       count(*) FILTER (WHERE level = 'L3') AS l3_fields, count(*) FILTER (WHERE level = 'L4') AS l4_fields
+FROM graded"""
+
+
 # Queries whose result the expected-result SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -792,4 +812,5 @@ BY_QUERY = {
     "predict_proba": PREDICT_PROBA,
     "predict_fields": PREDICT_FIELDS,
     "classify_fields": CLASSIFY_FIELDS,
+    "summarize_report": SUMMARIZE_REPORT,
 }

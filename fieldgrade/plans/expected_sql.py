@@ -770,6 +770,80 @@ SELECT count(*) AS total_fields, count(*) FILTER (WHERE level IN ('L3', 'L4')) A
 FROM graded"""
 
 
+# Harvested warehouse columns in the record shape, under the name the feature SQL reads.
+HARVEST_AS_NORM_CTE = f"""{HARVEST_CTE.strip()},
+norm AS (
+    SELECT field_id AS record_id, database_name, table_name, table_comment, column_name, column_comment, data_type,
+        sample_value, samples, business_context, nullable, is_primary_key, is_unique,
+        CAST(NULL AS VARCHAR) AS label
+    FROM harvested
+)"""
+
+WAREHOUSE_SCORING_CTE = rf"""
+wfeats AS ({BUILD_FEATURES.replace(NORM_CTE, HARVEST_AS_NORM_CTE, 1)}),
+wuni AS (SELECT record_id, regexp_extract_all(lower(feature_text), '[\p{{L}}\p{{N}}_]{{2,}}') AS u FROM wfeats),
+wterms AS (
+    SELECT record_id, list_concat(u, list_transform(range(1, len(u)), lambda i: u[i] || ' ' || u[i + 1])) AS ts
+    FROM wuni
+),
+wtf AS (SELECT record_id, term, count(*) AS tf FROM (SELECT record_id, unnest(ts) AS term FROM wterms)
+        GROUP BY record_id, term),
+wraw AS (SELECT t.record_id, t.term, (1 + ln(t.tf)) * v.idf AS raw FROM wtf t JOIN vocab v USING (term)),
+wx AS (SELECT record_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY record_id)) AS weight FROM wraw),
+wsx AS (SELECT record_id, sum(weight) AS sx FROM wx GROUP BY record_id),
+wdot AS (
+    SELECT x.record_id, w.label, sum(x.weight * (w.log_prob - c.unseen)) AS d
+    FROM wx x JOIN weights w USING (term) JOIN classes c ON c.label = w.label GROUP BY x.record_id, w.label
+),
+wscores AS (
+    SELECT r.record_id, c.label, c.log_prior + coalesce(wsx.sx, 0) * c.unseen + coalesce(wdot.d, 0) AS s
+    FROM wfeats r CROSS JOIN classes c LEFT JOIN wsx USING (record_id)
+    LEFT JOIN wdot ON wdot.record_id = r.record_id AND wdot.label = c.label
+),
+wmax AS (SELECT record_id, max(s) AS m FROM wscores GROUP BY record_id),
+wexp AS (SELECT s.record_id, s.label, exp(s.s - m.m) AS e FROM wscores s JOIN wmax m USING (record_id)),
+wz AS (SELECT record_id, list_reduce(list(e ORDER BY label), lambda a, x: a + x) AS z FROM wexp GROUP BY record_id),
+wprobs AS (SELECT x.record_id, x.label, round_even(x.e / t.z, 6) AS probability FROM wexp x JOIN wz t USING (record_id))"""
+
+CLASSIFY_WAREHOUSE_COLUMNS = f"""WITH {MODEL_CTE}, {POLICIES_CTE}, {WAREHOUSE_SCORING_CTE},
+bst AS ({CATALOG_BOOSTS.replace(NORM_CTE, HARVEST_AS_NORM_CTE, 1)}),
+fnd AS ({AGGREGATE_FINDINGS.replace(NORM_CTE, HARVEST_AS_NORM_CTE, 1)}),
+boosted AS (
+    SELECT p.record_id, p.label, p.probability + coalesce(b.boost, 0) AS s
+    FROM wprobs p LEFT JOIN bst b ON b.record_id = p.record_id AND b.label_id = p.label
+),
+stot AS (SELECT record_id, list_reduce(list(s ORDER BY label), lambda a, x: a + x) AS total
+         FROM boosted GROUP BY record_id),
+scored AS (
+    SELECT b.record_id, b.label, CASE WHEN t.total > 0 THEN b.s / t.total ELSE b.s END AS score
+    FROM boosted b JOIN stot t USING (record_id)
+),
+ranked_s AS (
+    SELECT record_id, list({{'label': label, 'score': score}} ORDER BY round_even(score, 10) DESC, label) AS r
+    FROM scored GROUP BY record_id
+),
+cls AS (
+    SELECT record_id, r[1].label AS label, round_even(r[1].score, 4) AS confidence, r[1].score < 0.6 AS need_review
+    FROM ranked_s
+),
+keyed AS (
+    SELECT c.*, CASE WHEN c.label IN (SELECT label_id FROM policies) THEN c.label ELSE 'unknown' END AS policy_label
+    FROM cls c
+),
+graded AS (
+    SELECT k.record_id, k.label, coalesce(q.category, k.label) AS category, k.confidence, k.need_review,
+        {_highest(_BASE, 'f.rule_level')} AS level,
+        (k.confidence < 0.55 OR k.label = 'unknown'
+         OR list_has_any(f.risk_tags, ['important_data_candidate', 'core_data_candidate'])
+         OR f.review_required) AS requires_review, f.matched_rules
+    FROM keyed k JOIN policies p ON p.label_id = k.policy_label JOIN fnd f ON f.record_id = k.record_id
+    LEFT JOIN policies q ON q.label_id = k.label
+)
+SELECT g.record_id AS field_id, c.database_name, c.table_name, c.column_name, g.label, g.category, g.confidence,
+       g.need_review, g.level, g.requires_review, g.matched_rules
+FROM graded g JOIN column_catalog c ON c.column_uid = g.record_id"""
+
+
 # Queries whose result the expected-result SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -813,4 +887,5 @@ BY_QUERY = {
     "predict_fields": PREDICT_FIELDS,
     "classify_fields": CLASSIFY_FIELDS,
     "summarize_report": SUMMARIZE_REPORT,
+    "classify_warehouse_columns": CLASSIFY_WAREHOUSE_COLUMNS,
 }

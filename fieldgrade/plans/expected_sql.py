@@ -140,7 +140,15 @@ det AS (
 )"""
 
 
-def _match_cte(src: str, key: str) -> str:
+def _keyword_fires(whole_token: bool) -> str:
+    if not whole_token:
+        return "contains(h.hay, lower(w))"
+    escaped = r"regexp_replace(lower(w), '([.^$*+?()\[\]{}|\\-])', '\\\1', 'g')"
+    return (f"CASE WHEN regexp_matches(w, '[^\\x00-\\x7F]') THEN contains(h.hay, lower(w)) "
+            f"ELSE regexp_matches(h.hay, '(^|[^A-Za-z0-9])' || {escaped} || '([^A-Za-z0-9]|$)') END")
+
+
+def _match_cte(src: str, key: str, whole_token: bool = False) -> str:
     return f"""{_detect_cte(src, key)},
 hay AS (
     SELECT f.{key} AS k, d.patterns, list_transform(d.patterns, lambda p: lower(p)) AS hits,
@@ -150,7 +158,7 @@ hay AS (
 ),
 matched AS (
     SELECT h.k, r.*, list_concat(
-        list_transform(list_filter(r.keywords, lambda w: contains(h.hay, lower(w))), lambda w: 'keyword:' || w),
+        list_transform(list_filter(r.keywords, lambda w: {_keyword_fires(whole_token)}), lambda w: 'keyword:' || w),
         list_transform(list_filter(r.regex_features, lambda x: list_contains(h.hits, lower(x))
             OR contains(h.hay, lower(x))), lambda x: 'regex:' || x)) AS matched_by
     FROM hay h CROSS JOIN rules r
@@ -844,6 +852,12 @@ SELECT g.record_id AS field_id, c.database_name, c.table_name, c.column_name, g.
 FROM graded g JOIN column_catalog c ON c.column_uid = g.record_id"""
 
 
+MATCH_RISK_RULES_WHOLE_TOKEN = f"""WITH {NORM_CTE}, {RULES_CTE}, {_match_cte('norm', 'record_id', whole_token=True)}
+SELECT k AS record_id, CAST(match_rank AS INTEGER) AS match_rank, ordinal AS rule_ordinal, rule_id, priority,
+       minimum_level, matched_by
+FROM ranked"""
+
+
 # Queries whose result the expected-result SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
@@ -854,6 +868,7 @@ BY_QUERY = {
     "load_risk_rules": LOAD_RISK_RULES,
     "detect_patterns": DETECT_PATTERNS,
     "match_risk_rules": MATCH_RISK_RULES,
+    "match_risk_rules_whole_token": MATCH_RISK_RULES_WHOLE_TOKEN,
     "aggregate_findings": AGGREGATE_FINDINGS,
     "harvest_fields": HARVEST_FIELDS,
     "warehouse_sensitivity_scan": WAREHOUSE_SENSITIVITY_SCAN,

@@ -22,6 +22,7 @@ from fieldgrade.sources.catalogs import collect_catalog
 TEST_SHARE = 0.4
 SEED = 42
 HASH_BUCKET_BITS = 16
+HASH_BITS = 60
 
 
 def test_count_for(n: int, test_share: float | int, labels: int | None) -> int:
@@ -47,7 +48,9 @@ def largest_remainder(counts: dict[str, int], total: int) -> dict[str, int]:
 
 
 def _seeded(key: str, seed: int):
-    return F.xxhash64(F.lit(seed), F.col(key))
+    """A portable seeded hash in [0, 2^60): the first 15 hex digits of md5("<seed>:<key>")."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
 
 
 def split(labelled: DataFrame, key: str = "record_id", label: str = "label", test_share: float | int = TEST_SHARE,
@@ -74,7 +77,7 @@ def split(labelled: DataFrame, key: str = "record_id", label: str = "label", tes
     quota_df = spark.createDataFrame(list(quotas.items()), "_g string, _quota long")
     h = _seeded(key, seed)
     rows = labelled.select(key, label, group.alias("_g"), h.alias("_h"),
-                           F.shiftright(h, 64 - HASH_BUCKET_BITS).alias("_b"))
+                           F.shiftright(h, HASH_BITS - HASH_BUCKET_BITS).alias("_b"))
     hist = rows.groupBy("_g", "_b").agg(F.count("*").alias("_n"))
     cum_w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hist = hist.withColumn("_cum", F.sum("_n").over(cum_w)).join(F.broadcast(quota_df), "_g")

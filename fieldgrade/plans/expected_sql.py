@@ -858,12 +858,46 @@ SELECT k AS record_id, CAST(match_rank AS INTEGER) AS match_rank, ordinal AS rul
 FROM ranked"""
 
 
+STRATIFIED_SPLIT = f"""WITH {NORM_CTE},
+lab AS (
+    SELECT record_id, label,
+        ('0x' || substr(md5('42:' || CAST(record_id AS VARCHAR)), 1, 15))::BIGINT AS h
+    FROM norm WHERE label IS NOT NULL
+),
+counts AS (SELECT label, count(*) AS c FROM lab GROUP BY label),
+facts AS (
+    SELECT sum(c) AS n, count(*) AS l, min(c) >= 2 AS strat,
+        least(greatest(CAST(ceil(sum(c) * 0.4 - 1e-9) AS BIGINT), 1), sum(c) - 1) AS t0
+    FROM counts
+),
+tc AS (
+    SELECT n, l, strat, CASE WHEN strat THEN least(greatest(t0, l), n - l) ELSE t0 END AS t FROM facts
+),
+base AS (
+    SELECT c.label, c.c, (tc.t * c.c) // tc.n AS q, (tc.t * c.c) % tc.n AS rem, tc.t FROM counts c, tc
+),
+quota AS (
+    SELECT label, q + CASE WHEN row_number() OVER (ORDER BY rem DESC, label)
+                             <= t - sum(q) OVER () THEN 1 ELSE 0 END AS quota
+    FROM base
+),
+ranked AS (
+    SELECT l.*, row_number() OVER (PARTITION BY l.label ORDER BY l.h, l.record_id) AS rk_label,
+        row_number() OVER (ORDER BY l.h, l.record_id) AS rk_all
+    FROM lab l
+)
+SELECT r.record_id, r.label,
+       CASE WHEN tc.strat THEN r.rk_label <= q.quota ELSE r.rk_all <= tc.t END AS is_test
+FROM ranked r JOIN quota q USING (label), tc"""
+
+
 # Queries whose result the expected-result SQL states exactly, by job name.
 BY_QUERY = {
     "normalize_fields": NORMALIZE_FIELDS,
     "stream_normalize_fields": NORMALIZE_FIELDS,
     "quarantine_invalid_fields": QUARANTINE_INVALID_FIELDS,
     "label_counts": LABEL_COUNTS,
+    "stratified_split": STRATIFIED_SPLIT,
     "load_label_catalog": LOAD_LABEL_CATALOG,
     "load_risk_rules": LOAD_RISK_RULES,
     "detect_patterns": DETECT_PATTERNS,

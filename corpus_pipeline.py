@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgrade.llm.corpus import documents, stored
+from fieldgrade.llm.corpus import documents, rows_of, stored
 from fieldgrade.llm.decontamination import find_benchmark_passages
 from fieldgrade.llm.near_duplicates import near_duplicates
 from fieldgrade.llm.packing import default_vocabulary, pack_documents
@@ -28,13 +28,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the document with the smallest id of each group of near copies."""
     first = stored(near_duplicates(docs).where("doc_id = component_id").select("doc_id"), "first-copies")
     rows = documents(docs, *(c for c in docs.columns if c != "doc_id"))
-    return rows.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return rows_of(rows, first).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote a benchmark item."""
     leaks = stored(find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return rows_of(docs, leaks, "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

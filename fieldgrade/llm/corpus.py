@@ -20,6 +20,8 @@ STEP_BYTES = 4 << 20
 #: Texts of one step at most, so that a text's number in its step fits beside a 50-bit hash.
 STEP_ROWS = 1 << 14
 SHINGLE_WORDS = 5
+#: Ids that are sent to every executor at most, about 16 MB.
+BROADCAST_ROWS = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -52,6 +54,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def rows_of(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``docs`` joined with a stored table by doc_id; up to BROADCAST_ROWS rows go to the texts, more meet them in a shuffle."""
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", how)
+
+
 def text_steps(batches: Iterator[pa.RecordBatch], limit: int = STEP_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """Ids and texts (null: empty) of (id, text) batches, in steps of about ``limit`` bytes."""
     for batch in batches:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrade.llm.decontamination import find_benchmark_passages
+from fieldgrade.llm.lattice_lm import score_texts
 from fieldgrade.llm.near_duplicates import near_duplicates
 from fieldgrade.llm.packing import default_vocabulary, pack_documents
 from fieldgrade.llm.pii import KINDS, find_personal_data
@@ -18,6 +19,13 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of all documents but one fold in seven."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scores = score_texts(read_table(spark, data_dir, "documents").withColumn("train", ~held_out), default_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

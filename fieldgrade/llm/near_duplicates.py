@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fieldgrade.llm import repeats
 from fieldgrade.llm.components import connected_components
-from fieldgrade.llm.corpus import documents, mixed, shingle_sets, stored, text_steps
+from fieldgrade.llm.corpus import documents, mixed, rows_of, shingle_sets, stored, text_steps
 from fieldgrade.llm.signature_tree import link_sets
 
 #: Shingles that one task joins at once.
@@ -43,10 +43,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, slice_shingles: int = SL
     same = stored(sets.where("n_shingles > 0").groupBy(*mark).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shared = (repeats.repeated(docs, shingle_steps, repeats.bucket_count(docs, total))
-              .groupBy("doc_id").agg(F.sum(F.size("places")).alias("shared")))
+              .select("doc_id", F.size("places").alias("shared")))
     able = stored(shared.join(same.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id")
                   .where(100 * F.col("shared") >= percent * F.col("n_shingles")).select("doc_id"), "able")
-    whole = stored(docs.join(able, "doc_id", "left_semi").mapInArrow(list_sets, "doc_id long, shingles array<long>"), "shingles")
+    whole = stored(rows_of(docs, able).mapInArrow(list_sets, "doc_id long, shingles array<long>"), "shingles")
     linked = join_blocks(whole, blocks_of(whole, percent), percent, slice_shingles)
     found = same.join(linked.select(F.col("doc_id").alias("first_id"), "component_id"), "first_id", "left")
     return (sets.join(found, mark, "left")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrade.llm.corpus import among
+from fieldgrade.llm.corpus import among, mixed
 
 #: Hashes that one bucket is meant to hold.
 BUCKET_HASHES = 1_000_000
@@ -48,13 +48,13 @@ def bucket_count(df: DataFrame, hashes: int) -> int:
 
 
 def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], Iterator[Hashes]], buckets: int) -> DataFrame:
-    """(doc_id, places): for every document with repeated hashes, the places of some of them.
+    """(doc_id, places): for every document with repeated hashes, the places of them all, ascending.
 
     ``hash_steps`` yields ids, the number of hashes of each id, the hashes, and a place for each.
-    A document has up to one row per bucket; together they name each repeated hash's place once.
     Hashes are compared by about 32 bits within a bucket, so a few in ten thousand that occur only
     once are named too, and none that is repeated is missed.
     """
+    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
@@ -92,25 +92,31 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
         rows = table.to_pylist()
         once = np.concatenate([np.frombuffer(r["once"], np.uint32) for r in rows])
         every = np.sort(np.concatenate([once, *(np.frombuffer(r["more"], np.uint32) for r in rows)]))
-        twice = np.unique(every[1:][every[1:] == every[:-1]])
-        again, at, out_ids, out_counts, out_places = among(once, twice), 0, [], [], []
+        again, at, kept = among(once, np.unique(every[1:][every[1:] == every[:-1]])), 0, []
         for r in rows:
             places = unpack(r["places"])
-            if not len(places):
-                continue
-            ids, counts, n = unpack(r["ids"]), unpack(r["counts"]), len(r["once"]) // 4
-            keep = again[at:at + n] if n else np.ones(len(places), bool)
-            at += n
-            kept = np.add.reduceat(keep.astype(np.int64), np.cumsum(counts) - counts)
-            out_ids.append(ids[kept > 0])
-            out_counts.append(kept[kept > 0])
-            out_places.append(places[keep])
-        none = [np.zeros(0, np.int64)]
-        offsets = np.concatenate(([0], np.cumsum(np.concatenate(out_counts or none)))).astype(np.int32)
-        return pa.table({"doc_id": np.concatenate(out_ids or none),
-                         "places": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(out_places or none).astype(np.int32)))})
-
-    return docs.mapInArrow(send, _PACKED).groupBy("bucket").applyInArrow(settle, "doc_id long, places array<int>")
+            if len(places):
+                n = len(r["once"]) // 4
+                keep = again[at:at + n] if n else np.ones(len(places), bool)
+                at += n
+                kept.append((np.repeat(unpack(r["ids"]), unpack(r["counts"]))[keep], places[keep]))
+        ids, places = (np.concatenate([k[j] for k in kept] or [np.zeros(0, np.int64)]) for j in (0, 1))
+        part = mixed(ids.view(np.uint64)) % np.uint64(parts)
+        order = np.lexsort((ids, part))
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        some = np.flatnonzero(np.diff(cuts))
+        packed = [[pack(x[order[cuts[k]:cuts[k + 1]]]) for k in some] for x in (ids, places)]
+        return pa.table({"part": pa.array(some, pa.int32()), "ids": pa.array(packed[0], pa.binary()), "places": pa.array(packed[1], pa.binary())})
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, places = (np.concatenate([unpack(x) for x in table[c].to_pylist()]) for c in ("ids", "places"))
+        order = np.lexsort((places, ids))
+        ids, places = ids[order], places[order]
+        starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
+        return pa.table({"doc_id": ids[starts], "places": pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)).astype(np.int32)), pa.array(places.astype(np.int32)))})
+
+    return (docs.mapInArrow(send, _PACKED).groupBy("bucket").applyInArrow(settle, "part int, ids binary, places binary")
+            .groupBy("part").applyInArrow(gather, "doc_id long, places array<int>"))
 
 
 def mix_turn(first_id: int, turn: int) -> int:

@@ -3,14 +3,12 @@
 The pieces of an existing byte-level vocabulary span a lattice over each word. A forward recursion in
 log space sums the probability of all ways to cut the word, each weighted by its pieces' unigram
 scores. A word that the corpus holds is one more arc, which spans it whole. The corpus gives all
-scores: absolute discounting takes a share from every word's count for words spelled out of pieces,
-and piece scores count each distinct word once, as new words do.
+scores: discounting takes a share from every word's count for words spelled out of pieces, and piece
+scores count each distinct word once, as new words do.
 """
 
 from __future__ import annotations
 
-import base64
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,21 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrade.llm.corpus import Words, documents, stored, text_steps
+from fieldgrade.llm.lattice import Lattice, read_vocabulary
 
-#: What each word's count gives up for unseen words.
-DISCOUNT = 0.75
 #: The most frequent words, which every task holds; pairs of documents and rarer words meet in a shuffle.
 HEAD_WORDS = 200_000
 #: Hash that stands for the end of a text.
 END = 1
 
 
-def read_vocabulary(path: str) -> dict[bytes, int]:
-    """Pieces of a rank file (base64 piece, rank), which holds all single bytes."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-
-
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, spelling, n, n_train): how often each word and the end of text occur, in all and in training texts."""
 
@@ -54,12 +45,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def piece_scores(words: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """Natural log of each piece's share of the pieces that spell the distinct training words, one added to each."""
+    """Natural log of each piece's share of the pieces that spell the distinct training words, by rank.
+
+    Every piece counts once more than it occurs, so that all segmentations stay possible.
+    """
     size = max(vocabulary.values()) + 1
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
-        encoding = tiktoken.Encoding("pieces", pat_str=r"[^ ]+| [^ ]*", mergeable_ranks=vocabulary, special_tokens={})
+        encoding = tiktoken.Encoding("pieces", pat_str=r" [^ ]*", mergeable_ranks=vocabulary, special_tokens={})
         total = np.zeros(size, np.int64)
         for batch in batches:
             text = "".join([" " + w.decode("utf-8", "replace") for w in batch.column(0).to_pylist()])
@@ -67,20 +61,21 @@ def piece_scores(words: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "n"])
 
+    found = (words.where("n_train > 0 and length(spelling) > 0").select("spelling")
+             .mapInArrow(spell, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toPandas())
     counts = np.ones(size)
-    for row in words.where("n_train > 0 and length(spelling) > 0").select("spelling").mapInArrow(spell, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[row.piece] += row.n
+    counts[found.piece.to_numpy(int)] += found.n.to_numpy(float)
     return np.log(counts / counts.sum())
 
 
-def lattice_score(text: bytes, scores: dict[bytes, float], longest: int) -> float:
-    """Log of the summed probability of all ways to cut ``text`` into pieces."""
-    forward = [0.0] + [-np.inf] * len(text)
-    for end in range(1, len(text) + 1):
-        arcs = [forward[start] + scores[text[start:end]] for start in range(max(0, end - longest), end) if text[start:end] in scores]
-        top = max(arcs)
-        forward[end] = top if len(arcs) == 1 else top + math.log(sum(math.exp(a - top) for a in arcs))
-    return forward[-1]
+def discounts(words: DataFrame) -> np.ndarray:
+    """What counts of 1, 2 and more give up for unseen words, from how many words occur once to four times."""
+    seen = {r.n_train: r["count"] for r in words.where("n_train between 1 and 4").groupBy("n_train").count().collect()}
+    one, two, three, four = (seen.get(k, 0) for k in range(1, 5))
+    if not (one and two and three and four):
+        return np.full(3, 0.75)
+    share = one / (one + 2 * two)
+    return np.clip([1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three], 0.05, [0.95, 1.9, 2.9])
 
 
 def score_texts(docs: DataFrame, vocabulary_file: str, head_words: int = HEAD_WORDS) -> DataFrame:
@@ -96,17 +91,17 @@ def score_texts(docs: DataFrame, vocabulary_file: str, head_words: int = HEAD_WO
     words = stored(word_counts(docs), "words")
     total, distinct = words.where("n_train > 0").agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count("*")).first()
     vocabulary = read_vocabulary(vocabulary_file)
-    by_rank = piece_scores(words, vocabulary)
-    scores = {piece: float(by_rank[rank]) for piece, rank in vocabulary.items()}
-    longest = max(map(len, scores))
-    # One more for the end of text, so that it has a probability even where no training text has one.
-    left = (DISCOUNT * distinct + 1) / (total + 1)
+    lattice = Lattice(vocabulary, piece_scores(words, vocabulary))
+    given = discounts(words)
+    steps = words.where("n_train > 0").groupBy(F.least("n_train", F.lit(3)).alias("step")).count().collect()
+    # One token more than there are, so that unseen words have a probability whatever was trained on.
+    left = (sum(given[r.step - 1] * r["count"] for r in steps) + 1) / (total + 1)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_train = batch.column("n_train").to_numpy()
-            spelled = np.array([lattice_score(b" " + w, scores, longest) if w else math.log(0.5) for w in batch.column("spelling").to_pylist()])
-            whole = np.maximum(n_train - DISCOUNT, 0) / (total + 1)
+            spelled = lattice.score(batch.column("spelling").to_pylist())
+            whole = (n_train - np.append(0, given)[np.minimum(n_train, 3)]) / (total + 1)
             base = np.log10((n_train + 1) / (total + distinct + 1))
             model = np.logaddexp(np.log(np.maximum(whole, 1e-300)), np.log(left) + spelled) / np.log(10)
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array((n_train > 0).astype(np.int64)), pa.array(base), pa.array(model)],

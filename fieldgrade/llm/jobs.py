@@ -11,6 +11,7 @@ from fieldgrade.llm.near_duplicates import near_duplicates
 from fieldgrade.llm.packing import default_vocabulary, pack_documents
 from fieldgrade.llm.pii import KINDS, find_personal_data
 from fieldgrade.llm.quality import THRESHOLD, score_quality
+from fieldgrade.llm.warc import archive_and_read
 from fieldgrade.sources.tables import read_table
 
 
@@ -59,3 +60,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 4) == 2
     scores = score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as its archive gives it back, and which pages only refer to an equal one."""
+    return archive_and_read(read_table(spark, data_dir, "pages"))

@@ -180,3 +180,26 @@ def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), bool)
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    n = len(values) - width + 1
+    if n <= 0:
+        return values[:0]
+    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
+    padded[:len(values)] = values
+    blocks = padded.reshape(-1, width)
+    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
+    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
+
+
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Places that hold the least value of some ``width`` neighbours."""
+    least = sliding_least(values, width)
+    if not len(least):
+        return np.zeros(0, np.int64)
+    # A place is one if the greatest of the minima around it is its own value.
+    around = np.concatenate((np.zeros(width - 1, values.dtype), least, np.zeros(width - 1, values.dtype)))
+    return np.flatnonzero(~sliding_least(~around, width) == values)

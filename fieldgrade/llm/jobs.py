@@ -11,6 +11,7 @@ from fieldgrade.llm.near_duplicates import near_duplicates
 from fieldgrade.llm.packing import default_vocabulary, pack_documents
 from fieldgrade.llm.pii import KINDS, find_personal_data
 from fieldgrade.llm.quality import THRESHOLD, score_quality
+from fieldgrade.llm.repeated_strings import remove_repeats
 from fieldgrade.llm.warc import archive_and_read
 from fieldgrade.sources.tables import read_table
 
@@ -65,3 +66,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page as its archive gives it back, and which pages only refer to an equal one."""
     return archive_and_read(read_table(spark, data_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once in the corpus."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -47,13 +47,14 @@ def bucket_count(df: DataFrame, hashes: int) -> int:
     return max(1, -(-hashes // BUCKET_HASHES), 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], Iterator[Hashes]], buckets: int) -> DataFrame:
+def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], Iterator[Hashes]], buckets: int, exact: bool = False) -> DataFrame:
     """(doc_id, places): for every document with repeated hashes, the places of them all, ascending.
 
     ``hash_steps`` yields ids, the number of hashes of each id, the hashes, and a place for each.
     Hashes are compared by about 32 bits within a bucket, so a few in ten thousand that occur only
-    once are named too, and none that is repeated is missed.
+    once are named too, and none that is repeated is missed. With ``exact`` all 64 bits are compared.
     """
+    kind = np.uint64 if exact else np.uint32
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,7 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
             for b in range(buckets):
                 at, more = single[cuts[b]:cuts[b + 1]], twice[extra_cuts[b]:extra_cuts[b + 1]]
                 if len(at) or len(more):
-                    rows.append(row(b, at, hashes[at].astype(np.uint32).tobytes(), more.astype(np.uint32).tobytes()))
+                    rows.append(row(b, at, hashes[at].astype(kind).tobytes(), more.astype(kind).tobytes()))
             at = np.flatnonzero(known)
             for part in np.array_split(at, max(1, len(at) // 50_000)) if len(at) else []:
                 turn += 1
@@ -90,13 +91,13 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
 
     def settle(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        once = np.concatenate([np.frombuffer(r["once"], np.uint32) for r in rows])
-        every = np.sort(np.concatenate([once, *(np.frombuffer(r["more"], np.uint32) for r in rows)]))
+        once = np.concatenate([np.frombuffer(r["once"], kind) for r in rows])
+        every = np.sort(np.concatenate([once, *(np.frombuffer(r["more"], kind) for r in rows)]))
         again, at, kept = among(once, np.unique(every[1:][every[1:] == every[:-1]])), 0, []
         for r in rows:
             places = unpack(r["places"])
             if len(places):
-                n = len(r["once"]) // 4
+                n = len(r["once"]) // kind().itemsize
                 keep = again[at:at + n] if n else np.ones(len(places), bool)
                 at += n
                 kept.append((np.repeat(unpack(r["ids"]), unpack(r["counts"]))[keep], places[keep]))

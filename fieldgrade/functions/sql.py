@@ -18,7 +18,3 @@ def sql_str_array(values) -> str:
     if not values:
         return "cast(array() as array<string>)"
     return "array(" + ", ".join(sql_str(v) for v in values) + ")"
-
-
-def sql_ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

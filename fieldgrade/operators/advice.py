@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from fieldgrade.functions.levels import highest_level, level_rank
 from fieldgrade.functions.text import strip
 
-ADVICE_SCHEMA = ("reply_id bigint, record_id bigint, parse_ok boolean, error string, level string, "
-                 "confidence double, requires_review boolean, controls array<string>, reason string, "
-                 "source string")
-
 # Instructions sent with each payload (the payload never holds raw samples).
 PROMPT_TEMPLATE = (
     "You grade the security level of one database field.\n"
@@ -76,7 +72,10 @@ def normalize_advice(replies: DataFrame) -> DataFrame:
     text = strip(F.coalesce(F.col("reply_text"), F.lit("")))
     staged = replies.select("reply_id", "record_id", *[c for c in ("replied_at",) if c in replies.columns],
                             text.alias("_t"))
-    staged = staged.withColumn("_v", F.try_parse_json(_cut_object(F.col("_t"))))
+    # The parser stops after the first value; the item behind it shows that the reply was read to its end.
+    staged = staged.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), _cut_object(F.col("_t")), F.lit(",1]"))))
+    staged = staged.withColumn("_v", F.expr("if(try_variant_get(_pair, '$[1]', 'int') = 1 and try_variant_get(_pair, '$[2]', 'variant') is null, "
+                                            "try_variant_get(_pair, '$[0]', 'variant'), null)"))
     staged = staged.withColumn("_kind", F.expr("schema_of_variant(_v)"))
     is_obj = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     err = (F.when(F.col("_t") == "", F.lit("empty reply"))

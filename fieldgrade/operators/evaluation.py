@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from fieldgrade.functions.numbers import round_half_even
 
-from fieldgrade.sources.catalogs import collect_catalog
-
 TEST_SHARE = 0.4
 SEED = 42
 HASH_BUCKET_BITS = 16
@@ -58,17 +56,17 @@ def split(labelled: DataFrame, key: str = "record_id", label: str = "label", tes
     """Seeded train/test split; returns ``key, label, is_test`` and the split facts.
 
     ``stratify=None`` stratifies when every label has at least 2 rows and falls
-    back to a plain seeded split otherwise; ``True`` requires stratification.
+    back to a plain seeded split otherwise; ``True`` requires stratification, and a
+    part that would be smaller than the number of labels is then an error.
     """
-    counts_rows = collect_catalog(labelled.groupBy(label).count(), "label counts")
-    counts = {r[label]: int(r["count"]) for r in counts_rows}
+    counts = {r[label]: int(r["count"]) for r in labelled.groupBy(label).count().toLocalIterator()}
     n = sum(counts.values())
     n_labels = len(counts)
     can_stratify = n_labels > 0 and min(counts.values()) >= 2
     if stratify is True and not can_stratify:
         raise ValueError("every label needs at least 2 rows for a stratified split")
     strat = can_stratify if stratify is None else stratify
-    t = test_count_for(n, test_share, n_labels if strat else None)
+    t = test_count_for(n, test_share, n_labels if strat and stratify is None else None)
     if strat and (t < n_labels or n - t < n_labels):
         raise ValueError("each part needs at least one row per label")
     quotas = largest_remainder(counts, t) if strat else {"__all__": t}
@@ -80,11 +78,11 @@ def split(labelled: DataFrame, key: str = "record_id", label: str = "label", tes
                            F.shiftright(h, HASH_BITS - HASH_BUCKET_BITS).alias("_b"))
     hist = rows.groupBy("_g", "_b").agg(F.count("*").alias("_n"))
     cum_w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_n").over(cum_w)).join(F.broadcast(quota_df), "_g")
+    hist = hist.withColumn("_cum", F.sum("_n").over(cum_w)).join(quota_df, "_g")
     boundary = hist.where((F.col("_quota") > 0) & (F.col("_cum") >= F.col("_quota"))).groupBy("_g").agg(
         F.min_by(F.struct("_b", (F.col("_quota") - (F.col("_cum") - F.col("_n"))).alias("_need")), "_b").alias("x"))
     boundary = boundary.select("_g", F.col("x._b").alias("_bb"), F.col("x._need").alias("_need"))
-    tagged = rows.join(F.broadcast(boundary), "_g", "left")
+    tagged = rows.join(boundary, "_g", "left")
     settled = tagged.where(F.col("_bb").isNull() | (F.col("_b") != F.col("_bb"))).select(
         key, label, F.coalesce(F.col("_b") < F.col("_bb"), F.lit(False)).alias("is_test"))
     edge = tagged.where(F.col("_b") == F.col("_bb"))

@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from fieldgrade.functions.numbers import exact_sum, fixed_sum, round_half_even
 
-from fieldgrade.sources.catalogs import collect_catalog
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 TOKENIZER = "regex-word-runs-2plus+bigrams;metadata-han-runs"
@@ -40,7 +39,6 @@ REVIEW_THRESHOLD = 0.6
 TOP_K = 3
 # Largest per-term scoring table (rows × classes) that is broadcast to every task (~32 MB of doubles).
 MAX_BROADCAST_CELLS = 4_000_000
-MAX_CLASSES = 10_000
 # Up to this many classes the per-class sums are separate aggregate columns; beyond it they are
 # summed as (record, class) rows so the aggregation's width stays fixed.
 WIDE_SCORING_CLASSES = 256
@@ -96,7 +94,7 @@ class Model:
         return {r["key"]: r["value"] for r in self.params.collect()}[key]
 
     def labels(self) -> list[str]:
-        rows = collect_catalog(self.classes.select("class_index", "label"), "model classes", MAX_CLASSES)
+        rows = self.classes.select("class_index", "label").collect()
         return [r["label"] for r in sorted(rows, key=lambda r: r["class_index"])]
 
 
@@ -184,8 +182,7 @@ def class_scores(features: DataFrame, model: Model, key: str = "record_id",
     """
     labels = model.labels()
     k = len(labels)
-    cls = collect_catalog(model.classes.select("class_index", "log_prior", "unseen_log_prob"),
-                          "model classes", MAX_CLASSES)
+    cls = model.classes.select("class_index", "log_prior", "unseen_log_prob").collect()
     cls = sorted(cls, key=lambda r: r["class_index"])
     priors = [float(r["log_prior"]) for r in cls]
     unseen = [float(r["unseen_log_prob"]) for r in cls]

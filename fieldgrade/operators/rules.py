@@ -65,11 +65,6 @@ def rule_matches_sql(rules: list[Rule], hay: str, hits: str, whole_token: bool =
     return f"filter(array({', '.join(structs)}), m -> size(m.matched_by) > 0)"
 
 
-def rule_matches(rules: list[Rule], hay: Column, patterns: Column, whole_token: bool = False) -> Column:
-    """Column form of :func:`rule_matches_sql` over arbitrary haystack and hit columns."""
-    return F.expr(rule_matches_sql(rules, "_hay", "_hits", whole_token)) if rules else F.array().cast(MATCH_TYPE)
-
-
 def add_rule_matches(fields: DataFrame, rules: list[Rule], whole_token: bool = False,
                      out: str = "matches") -> DataFrame:
     """Add the ``matches`` array; ``fields`` needs the record columns and ``patterns``."""

@@ -78,10 +78,24 @@ def _joined(col: str) -> Column:
     return F.array_join(F.col(col), LIST_SEPARATOR)
 
 
+def candidate_text() -> Column:
+    return F.array_join(F.transform("candidates", lambda c: F.concat(
+        c["label"], F.lit(":"), F.format_string("%.4f", c["probability"]))), LIST_SEPARATOR)
+
+
+def prediction_sheet(predictions: DataFrame, key: str = "record_id", include_samples: bool = False) -> DataFrame:
+    """Holdout predictions as a flat sheet, lists joined as in the report."""
+    sample = F.col("sample_value") if include_samples else F.lit("")
+    return predictions.select(
+        key, "table_name", "table_comment", "column_name", "column_comment", "data_type", sample.alias("sample_value"), "business_context",
+        "nullable", "is_primary_key", "is_unique", "expected_label", "expected_category", "predicted_label", "predicted_category", "confidence",
+        "is_correct", candidate_text().alias("top_candidates"), _joined("patterns").alias("matched_patterns"), "need_review",
+        _joined("evidence").alias("evidence_features"))
+
+
 def flat_report(graded: DataFrame, key: str = "record_id", include_samples: bool = False) -> DataFrame:
     """The 27-column flat report (plus the key): lists joined by `` | ``, candidates as ``label:0.1234``."""
-    cands = F.array_join(F.transform(F.col("candidates"), lambda c: F.concat(
-        c["label"], F.lit(":"), F.format_string("%.4f", c["probability"]))), LIST_SEPARATOR)
+    cands = candidate_text()
     sample = F.col("sample_value") if include_samples else F.lit("")
     return graded.select(
         key, "table_name", "table_comment", "column_name", "column_comment", "data_type",

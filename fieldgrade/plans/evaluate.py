@@ -25,7 +25,8 @@ def holdout(spark: SparkSession, enriched: DataFrame, path: str, policies: list[
     tagged = labelled.join(parts.select(key, "is_test"), key)
     model = train_on_labelled(spark, tagged.where(~F.col("is_test")), f"{path}/model", key)
     test = tagged.where(F.col("is_test")).withColumnRenamed("label", "expected_label")
-    fields = ("table_name", "table_comment", "column_name", "column_comment", "data_type", "business_context")
+    fields = ("table_name", "table_comment", "column_name", "column_comment", "data_type", "business_context",
+              "nullable", "is_primary_key", "is_unique")
     if policies is not None:
         pred = classify_fields(test, model, policies, detectors, key, carry=("expected_label", "evidence", *fields))
     else:
@@ -40,7 +41,8 @@ def evaluation_tables(pred: DataFrame, facts: dict, policies: list[Policy] | Non
                               F.col("label").alias("predicted_label"),
                               F.col("category").alias("predicted_category"),
                               (F.col("expected_label") == F.col("label")).alias("is_correct"))
-    pairs = ev.pair_counts(predictions)
+    # A small table that every sheet derives from; stored so that none counts the predictions again.
+    pairs = checkpointed(ev.pair_counts(predictions))
     confusion = ev.confusion_matrix(pairs, facts["labels"])
     return {"predictions": predictions, "confusion": confusion,
             "report": ev.classification_report(confusion), "summary": ev.summary(confusion, facts),

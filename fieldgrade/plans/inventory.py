@@ -1,18 +1,17 @@
 """The current field inventory, maintained by merging scan batches.
 
 The table lives in versioned folders ``<root>/v=<n>/{current,ledger}``. A merge
-reads the latest committed version, drops observations of scans already in
-its ledger, merges the rest by field key and writes the next version; the
+reads the latest committed version, drops observations already in its
+ledger, merges the rest by field key and writes the next version; the
 ledger is written last and its ``_SUCCESS`` marker commits the version. A
 merge interrupted before that marker leaves the previous version current, and
-merging the same scans again is a no-op, so a restart neither loses nor
+merging the same observations again is a no-op, so a restart neither loses nor
 double-counts a batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldgrade.sources.inventory import current_field_inventory
 
@@ -44,16 +43,17 @@ def read_current(spark: SparkSession, root: str) -> tuple[DataFrame | None, Data
 
 
 def merge_scans(spark: SparkSession, observations: DataFrame, root: str) -> DataFrame:
-    """Merge normalised observations (with ``scan_id``) into the inventory at ``root``; return it."""
+    """Merge normalised observations (with ``scan_id``) into the inventory at ``root``; return it.
+
+    The ledger holds record ids, so rows of a known scan that arrive late are merged too.
+    """
     current, ledger, v = read_current(spark, root)
     obs = observations.select("scan_id", "database_name", "table_name", "column_name", "record_id", "scanned_at")
     if ledger is not None:
-        obs = obs.join(F.broadcast(ledger), "scan_id", "left_anti") if ledger.count() <= 1_000_000 \
-            else obs.join(ledger, "scan_id", "left_anti")
-    new_scans = obs.select("scan_id").distinct()
+        obs = obs.join(ledger, "record_id", "left_anti")
+    merged_ids = obs.select("record_id").distinct()
     merged = current_field_inventory(obs, current)
     nxt = v + 1
     merged.write.mode("overwrite").parquet(f"{root}/v={nxt}/current")
-    scans = new_scans if ledger is None else ledger.unionByName(new_scans).distinct()
-    scans.write.mode("overwrite").parquet(f"{root}/v={nxt}/ledger")
+    (merged_ids if ledger is None else ledger.unionByName(merged_ids)).write.mode("overwrite").parquet(f"{root}/v={nxt}/ledger")
     return spark.read.parquet(f"{root}/v={nxt}/current")

@@ -28,24 +28,12 @@ from fieldgrade.sources.tables import read_table
 # ------------------------------------------------------------------ inputs
 
 
-_CATALOGS: dict = {}
-
-
-def _memo(spark: SparkSession, data_dir: str, name: str, build):
-    """Catalogs are small and fixed during a run; collect each once per session and folder."""
-    key = (spark.sparkContext.applicationId, data_dir, name)
-    if key not in _CATALOGS:
-        _CATALOGS[key] = build()
-    return _CATALOGS[key]
-
-
 def _detectors(spark: SparkSession, data_dir: str):
-    return _memo(spark, data_dir, "detectors",
-                 lambda: catalogs.load_detectors(read_table(spark, data_dir, "detectors")))
+    return catalogs.load_detectors(read_table(spark, data_dir, "detectors"))
 
 
 def _rules(spark: SparkSession, data_dir: str):
-    return _memo(spark, data_dir, "rules", lambda: catalogs.collect_rules(load_risk_rules(spark, data_dir)))
+    return catalogs.collect_rules(load_risk_rules(spark, data_dir))
 
 
 def _policy_df(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +41,7 @@ def _policy_df(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _policies(spark: SparkSession, data_dir: str):
-    return _memo(spark, data_dir, "policies", lambda: catalogs.collect_policies(_policy_df(spark, data_dir)))
+    return catalogs.collect_policies(_policy_df(spark, data_dir))
 
 
 def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +65,10 @@ def load_risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.load_risk_rules(read_table(spark, data_dir, "risk_rules"))
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.enrich(normalize_fields(spark, data_dir), _detectors(spark, data_dir))
+def _enriched(spark: SparkSession, data_dir: str, labelled: bool = False) -> DataFrame:
+    """Features of all records, or of the labelled ones, which are all that training reads."""
+    fields = _labelled(spark, data_dir) if labelled else normalize_fields(spark, data_dir)
+    return analysis.enrich(fields, _detectors(spark, data_dir))
 
 
 # ------------------------------------------------------------------ features
@@ -171,9 +161,9 @@ def stored_model_path(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/fieldgrade/models/{MODEL_FORMAT}/inventory-{digest}"
 
 
-def _trained(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, nb.Model]:
-    """Enriched inventory and its model: freshly trained, or the stored one when ``reuse``."""
-    enriched = analysis.checkpointed(_enriched(spark, data_dir))
+def _trained(spark: SparkSession, data_dir: str, reuse: bool = False, labelled: bool = False) -> tuple[DataFrame, nb.Model]:
+    """Enriched inventory (or its labelled part) and its model: freshly trained, or the stored one when ``reuse``."""
+    enriched = analysis.checkpointed(_enriched(spark, data_dir, labelled))
     if reuse:
         model = analysis.load_or_train(spark, enriched, stored_model_path(spark, data_dir))
     else:
@@ -183,18 +173,18 @@ def _trained(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[D
 
 def train_field_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the steward-labelled inventory and store the model tables; returns the classes."""
-    _, model = _trained(spark, data_dir)
+    _, model = _trained(spark, data_dir, labelled=True)
     return model.classes.select("label", "train_rows", "log_prior")
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = _trained(spark, data_dir)
+    _, model = _trained(spark, data_dir, labelled=True)
     return model.vocab
 
 
 def class_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = _trained(spark, data_dir)
-    return model.weights.join(F.broadcast(model.classes.select("label", "unseen_log_prob")), "label").select(
+    _, model = _trained(spark, data_dir, labelled=True)
+    return model.weights.join(model.classes.select("label", "unseen_log_prob"), "label").select(
         "label", "term", "term_sum", "log_prob", "unseen_log_prob")
 
 
@@ -219,7 +209,7 @@ def predict_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "label", "confidence", "candidates", "need_review", "patterns", "evidence")
     path = work_path(spark, "predictions")
     out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-    return out
+    return spark.read.schema(out.schema).json(path)
 
 
 def classify_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +291,7 @@ def strong_format_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify and grade warehouse columns with the model trained on the labelled inventory."""
-    _, model = _trained(spark, data_dir)
+    _, model = _trained(spark, data_dir, labelled=True)
     detectors = _detectors(spark, data_dir)
     fields = harvested_fields(spark, data_dir).withColumn("label", F.lit(None).cast("string"))
     enriched = analysis.enrich(fields, detectors)
@@ -401,12 +391,10 @@ def analyze_fields_with_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     j = rule.join(latest_advice(advice), "record_id", "left")
     merged = j.select([c for c in j.columns if c not in ("level", "confidence", "requires_review", "controls",
                                                          "source")] + merge_columns())
-    lowered_note = "LLM建议低于规则库保底等级，最终按规则库保底。"
-    unusable_note = "LLM回复不可用，保留规则分级并需人工复核。"
+    opinion = F.format_string("模型意见（%s）：%s", "advice.level", "advice.reason")
     reason = (F.when(F.col("advice").isNotNull(), F.concat_ws(
-        "", F.lit("规则结论："), F.col("reason"), F.lit("LLM建议："), F.col("advice.reason"),
-        F.when(F.col("advice_lowered"), F.lit(lowered_note))))
-        .when(F.col("replies") > 0, F.concat(F.col("reason"), F.lit(unusable_note)))
+        "", "reason", opinion, F.when(F.col("advice_lowered"), F.lit("它低于规则要求，未采用。"))))
+        .when(F.col("replies") > 0, F.concat("reason", F.lit("模型回复无法解析，级别只依规则而定，请人工核对。")))
         .otherwise(F.col("reason")))
     final = (merged.withColumn("reason", reason).withColumnRenamed("confidence", "grading_confidence")
              .withColumnRenamed("controls", "grade_controls").withColumnRenamed("source", "grading_source")
@@ -438,7 +426,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holdout_tables(spark: SparkSession, data_dir: str, boosted: bool) -> tuple[dict, str]:
     from fieldgrade.plans.evaluate import evaluation_tables, holdout
-    enriched = analysis.checkpointed(_enriched(spark, data_dir))
+    enriched = analysis.checkpointed(_enriched(spark, data_dir, labelled=True))
     out = work_path(spark, "evaluation")
     policies = _policies(spark, data_dir) if boosted else None
     pred, facts = holdout(spark, enriched, out, policies, _detectors(spark, data_dir),
@@ -451,8 +439,7 @@ def _write_evaluation(spark: SparkSession, tables: dict, out: str, labelled: Dat
     """Write the evaluation sheets: summary, predictions, confusion, report, label counts, confusing pairs."""
     from fieldgrade.operators.evaluation import label_counts as counts
     t = dict(tables)
-    t["predictions"] = t["predictions"].drop("candidates", "evidence", "patterns").withColumn(
-        "top_candidates", F.lit(None).cast("string"))
+    t["predictions"] = analysis.prediction_sheet(t["predictions"])
     t["label_counts"] = counts(labelled)
     t["confusing_pairs_top10"] = t["confusing_pairs"].where(F.col("pair_rank") <= 10)
     for name, df in t.items():
@@ -473,6 +460,16 @@ def evaluate_holdout_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["summary"]
 
 
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test field of the catalog-boosted evaluation with its expected and predicted label, and why.
+
+    The sheet is written beside the other evaluation sheets.
+    """
+    tables, out = _holdout_tables(spark, data_dir, boosted=True)
+    _write_evaluation(spark, tables, out, _labelled(spark, data_dir))
+    return spark.read.parquet(f"{out}/sheets/predictions")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, _ = _holdout_tables(spark, data_dir, boosted=True)
     return tables["confusion"]

@@ -19,10 +19,11 @@ def read_fields_csv(spark: SparkSession, path: str, columns: list[str] | None =
 
     Quoted fields may hold commas, doubled quotes and line breaks; a byte-order
     mark before the header is ignored. A missing required column is an error
-    naming it; other missing columns read as empty.
+    naming it; other missing columns read as empty. All files of a folder must
+    have the same header; one with other columns or another order is an error.
     """
     raw = (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
-           .option("escape", '"').option("inferSchema", False).option("encoding", "UTF-8")
+           .option("escape", '"').option("inferSchema", False).option("enforceSchema", False).option("encoding", "UTF-8")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     renamed = raw.toDF(*[c.lstrip(BOM).strip() for c in raw.columns])
     for col in REQUIRED:
@@ -85,9 +86,3 @@ def write_report_csv(report: DataFrame, path: str) -> None:
 def write_report_json(results: DataFrame, path: str) -> None:
     """Nested results as JSON lines, keeping null fields."""
     results.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-
-
-def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:
-    """One output per named table (e.g. the evaluation sheets)."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").format(fmt).option("header", True).save(f"{path}/{name}")

@@ -23,10 +23,20 @@ DEFAULT_SAMPLES = 3
 
 
 def reported_type(data_type: Column) -> Column:
-    """The engine type as the feature extractor expects it: ``string`` reads as ``varchar`` and
-    Spark's ``timestamp_ntz`` as the SQL ``timestamp``."""
-    return (F.when(data_type == "string", F.lit("varchar"))
-            .when(data_type == "timestamp_ntz", F.lit("timestamp")).otherwise(data_type))
+    """The engine type as the feature extractor expects it: ``string`` reads as ``varchar``."""
+    return F.when(data_type == "string", F.lit("varchar")).otherwise(data_type)
+
+
+def plain_decimal(text: Column) -> Column:
+    """A number's text with its exponent written out: 1.5E-7 as 0.00000015, 1.0E10 as 10000000000.0."""
+    sign = F.regexp_extract(text, "^-", 0)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(text, r"(\d)\.", 1), F.regexp_extract(text, r"\.(\d+)", 1)), "(?<=.)0+$", "")
+    power = F.regexp_extract(text, r"E(-?\d+)", 1).cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(~text.contains("E"), text).when(power >= 0, large).otherwise(small)
 
 
 def first_cells(cells: DataFrame, k: int = DEFAULT_SAMPLES) -> DataFrame:
@@ -68,12 +78,7 @@ def cell_text(col: Column, dtype: T.DataType) -> Column | None:
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
         return None
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        d = col.cast("double")
-        plain = d.cast("string")
-        # Outside [1e-3, 1e7) Java prints an exponent; print the exact decimal and trim zeros.
-        wide = F.regexp_replace(F.regexp_replace(d.cast("decimal(38,12)").cast("string"), r"0+$", ""),
-                                r"\.$", ".0")
-        return F.when(F.isnan(d) | (F.abs(d) == float("inf")), plain).when(plain.contains("E"), wide).otherwise(plain)
+        return plain_decimal(col.cast("string"))
     return col.cast("string")
 
 

@@ -21,10 +21,6 @@ REQUIRED_COLUMNS = ["table_name", "column_name"]
 # The separators a sample list may use, tried in this order; the first present wins.
 SAMPLE_SEPARATORS = ["||", "|", ";", "；"]
 
-FIELD_COLUMNS = ["table_name", "table_comment", "column_name", "column_comment", "data_type",
-                 "sample_value", "samples", "business_context", "nullable", "is_primary_key",
-                 "is_unique"]
-
 
 def _ensure_columns(raw: DataFrame, names: list[str], dtype: str = "string") -> DataFrame:
     missing = [n for n in names if n not in raw.columns]
@@ -52,7 +48,7 @@ def with_samples(df: DataFrame, sample_values: str = "sample_values", sample_val
     staged = df.withColumn("_sv", strip(text_or_empty(sample_values))).withColumn(
         "_single", text_or_empty(sample_value))
     sv = F.col("_sv")
-    staged = staged.withColumn("_json", F.when(sv.startswith("["), F.from_json(sv, T.ArrayType(T.StringType()))))
+    staged = staged.withColumn("_json", F.when(sv.startswith("["), json_array(sv)))
     split_items = None
     for sep in SAMPLE_SEPARATORS:
         part = F.split(sv, _regex_literal(sep))
@@ -69,6 +65,16 @@ def with_samples(df: DataFrame, sample_values: str = "sample_values", sample_val
     return staged.withColumn(out, resolved).drop("_sv", "_single", "_json", "_items")
 
 
+def json_array(text: Column) -> Column:
+    """The items of a text that is one JSON array and nothing else, as text; otherwise null.
+
+    Spark's parser stops after the first value. An item that is put behind the text shows whether it
+    was read to its end.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',["end"]]')), T.ArrayType(T.ArrayType(T.StringType())), {"allowSingleQuotes": "false"})
+    return F.when((F.size(pair) == 2) & (F.get(F.get(pair, F.lit(1)), F.lit(0)) == "end"), F.get(pair, F.lit(0)))
+
+
 def _is_blank(col: Column) -> Column:
     return col.isNull() | (strip(col) == "")
 
@@ -85,10 +91,16 @@ def distinct_observations(raw: DataFrame, key: str = "record_id") -> DataFrame:
 
 
 def typed_fields(raw: DataFrame, key: str = "record_id", keep: list[str] | None = None) -> DataFrame:
-    """Type raw inventory rows without de-duplicating or validating them."""
+    """Type raw inventory rows without de-duplicating or validating them.
+
+    A list that is typed already (``samples``, as JSON inventories have it) goes before the raw text.
+    """
     raw = _ensure_columns(raw, TEXT_COLUMNS + FLAG_COLUMNS + ["sample_values", "label_id"])
     keep = [c for c in (keep or []) if c in raw.columns and c != key]
-    raw = with_samples(raw.withColumn("_label", strip(F.col("label_id").cast("string"))))
+    typed = dict(raw.dtypes).get("samples") == "array<string>"
+    raw = with_samples(raw.withColumn("_label", strip(F.col("label_id").cast("string"))), out="_samples")
+    resolved = F.when(F.size("samples") > 0, F.filter("samples", lambda x: x.isNotNull() & (x != ""))).otherwise(F.col("_samples")) if typed else F.col("_samples")
+    raw = raw.withColumn("samples", resolved)
     cols = [F.col(key)] + [F.col(c) for c in keep]
     cols += [text_or_empty(c).alias(c) for c in TEXT_COLUMNS]
     cols.append(F.col("samples"))

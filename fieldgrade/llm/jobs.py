@@ -12,6 +12,7 @@ from fieldgrade.llm.packing import default_vocabulary, pack_documents
 from fieldgrade.llm.pii import KINDS, find_personal_data
 from fieldgrade.llm.quality import THRESHOLD, score_quality
 from fieldgrade.llm.repeated_strings import remove_repeats
+from fieldgrade.llm.search import search_all
 from fieldgrade.llm.warc import archive_and_read
 from fieldgrade.sources.tables import read_table
 
@@ -72,3 +73,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur more than once in the corpus."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 hits among all documents for every fiftieth document's whole text."""
+    docs = read_table(spark, data_dir, "documents")
+    return search_all(docs, docs.where("doc_id % 50 = 0"))

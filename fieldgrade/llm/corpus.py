@@ -195,9 +195,12 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Places that hold the least value of some ``width`` neighbours."""
+def window_minima(values: np.ndarray, width: int, first: np.ndarray | None = None) -> np.ndarray:
+    """Places that hold the least value of some ``width`` neighbours, all of one text if ``first`` gives the texts' limits."""
     least = sliding_least(values, width)
+    if first is not None and len(least):
+        text = np.searchsorted(first, np.arange(len(least)), "right") - 1
+        least[np.arange(len(least)) + width > first[text + 1]] = 0
     if not len(least):
         return np.zeros(0, np.int64)
     # A place is one if the greatest of the minima around it is its own value.

@@ -13,6 +13,7 @@ from fieldgrade.llm.pii import KINDS, find_personal_data
 from fieldgrade.llm.quality import THRESHOLD, score_quality
 from fieldgrade.llm.repeated_strings import remove_repeats
 from fieldgrade.llm.search import search_all
+from fieldgrade.llm.shared_passages import shared_passages
 from fieldgrade.llm.warc import archive_and_read
 from fieldgrade.sources.tables import read_table
 
@@ -79,3 +80,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best BM25 hits among all documents for every fiftieth document's whole text."""
     docs = read_table(spark, data_dir, "documents")
     return search_all(docs, docs.where("doc_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words and more that documents share, exactly or nearly."""
+    return shared_passages(read_table(spark, data_dir, "documents"))

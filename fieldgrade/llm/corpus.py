@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fieldgrade.session import work_path
 
 #: Bytes of text that one vectorised step works on; a longer text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 #: Texts of one step at most, so that a text's number in its step fits beside a 50-bit hash.
 STEP_ROWS = 1 << 14
 SHINGLE_WORDS = 5

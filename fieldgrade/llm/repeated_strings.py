@@ -18,6 +18,8 @@ from fieldgrade.llm import repeats
 from fieldgrade.llm.corpus import documents, prefix_hash, rows_of, sliding_least, span_hash, stored, text_steps, texts_bytes, window_minima
 
 LENGTH = 200
+#: Bytes that are hashed at once; every byte takes some hundred bytes of memory meanwhile.
+STEP_BYTES = 1 << 20
 
 
 def half_hashes(texts: pa.Array, half: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,7 +42,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = documents(docs, "text")
 
     def representatives(batches: Iterator[pa.RecordBatch]) -> Iterator[repeats.Hashes]:
-        for ids, texts in text_steps(batches):
+        for ids, texts in text_steps(batches, STEP_BYTES):
             _, offsets, hashes = half_hashes(texts, half)
             found = [window_minima(hashes[a:max(a, b - half + 1)], width) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             counts = np.array([len(f) for f in found])
@@ -50,7 +52,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[repeats.Hashes]:
         for batch in batches:
             at, plain = 0, pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text")], names=["doc_id", "text"])
-            for ids, texts in text_steps(iter([plain])):
+            for ids, texts in text_steps(iter([plain]), STEP_BYTES):
                 chosen = batch.column("places").slice(at, len(ids)).to_pylist()
                 at += len(ids)
                 sums, offsets, hashes = half_hashes(texts, half)

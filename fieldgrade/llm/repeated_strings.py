@@ -4,6 +4,7 @@ A sampled suffix search in two steps, each a shuffle of packed hashes. First, ev
 wanted length is represented by the place within it whose half-length string has the least hash. Equal
 strings choose the same place, so only strings whose representative is repeated can be repeated. Then
 these strings alone, a small part of the text, are compared by 64-bit hashes of their full length.
+Of documents with equal texts one takes part; each of them goes as a whole if it is long enough.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldgrade.llm import repeats
 from fieldgrade.llm.corpus import documents, prefix_hash, rows_of, sliding_least, span_hash, stored, text_steps, texts_bytes, window_minima
@@ -62,11 +64,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 begin = places + np.repeat(offsets[:-1], counts)
                 yield ids, counts, span_hash(sums, begin, begin + length), places
 
+    marks = stored(docs.select("doc_id", F.sha2("text", 256).alias("mark")).where(F.octet_length("text") >= length), "marks")
+    same = marks.groupBy("mark").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    copies = stored(marks.join(same, "mark").select("doc_id", (F.col("doc_id") == F.col("first_id")).alias("first")), "copies")
+    every, docs = docs, rows_of(docs, stored(copies.where("not first").select("doc_id"), "later-copies"), "left_anti")
     size = repeats.text_bytes(docs)
     marked = stored(repeats.repeated(docs, representatives, repeats.bucket_count(docs, 2 * size // width)), "representatives")
     again = repeats.repeated(rows_of(docs, marked, "inner").select("doc_id", "text", "places"), strings, repeats.bucket_count(docs, size // 8), exact=True)
     spans = stored(again.mapInArrow(lambda batches: join_spans(batches, length), "doc_id long, starts array<int>, ends array<int>"), "repeated-spans")
-    return rows_of(docs, spans, "left").select("doc_id", "text", "starts", "ends").mapInArrow(cut, "doc_id long, n_bytes long, n_spans long, kept binary")
+    rows = rows_of(rows_of(every, copies, "left"), spans, "left")
+    limits = [F.when(F.col("first").isNotNull(), F.array(end.cast("int"))).otherwise(F.col(name)).alias(name)
+              for name, end in (("starts", F.lit(0)), ("ends", F.octet_length("text")))]
+    return rows.select("doc_id", "text", *limits).mapInArrow(cut, "doc_id long, n_bytes long, n_spans long, kept binary")
 
 
 def open_strings(hashes: np.ndarray, chosen: np.ndarray, width: int) -> np.ndarray:

@@ -42,6 +42,21 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.concatenate((head, steps.astype(np.int64)))) if len(head) else head
 
 
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash, by its highest bits."""
+    return ((hashes >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int32)
+
+
+def low_bytes(hashes: np.ndarray, width: int) -> bytes:
+    return np.ascontiguousarray(hashes, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def from_low_bytes(packed: bytes, width: int) -> np.ndarray:
+    wide = np.zeros((len(packed) // width, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+    return wide.view("<u8").ravel()
+
+
 def bucket_count(df: DataFrame, hashes: int) -> int:
     """Buckets for about ``hashes`` hashes, and enough of them to keep every task of a shuffle busy."""
     return max(1, -(-hashes // BUCKET_HASHES), 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -52,9 +67,10 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
 
     ``hash_steps`` yields ids, the number of hashes of each id, the hashes, and a place for each.
     Hashes are compared by about 32 bits within a bucket, so a few in ten thousand that occur only
-    once are named too, and none that is repeated is missed. With ``exact`` all 64 bits are compared.
+    once are named too, and none that is repeated is missed. With ``exact`` all but the highest
+    bits are compared, and those choose the bucket.
     """
-    kind = np.uint64 if exact else np.uint32
+    width = 7 if exact else 4
     parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,11 +81,11 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
             twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
             known = among(hashes, twice)
             rows = []
-            bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            bucket = bucket_of(hashes, buckets)
             single = np.flatnonzero(~known)
             single = single[np.argsort(bucket[single], kind="stable")]
             cuts = np.searchsorted(bucket[single], np.arange(buckets + 1))
-            extra = ((twice >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+            extra = bucket_of(twice, buckets)
             twice = twice[np.argsort(extra, kind="stable")]
             extra_cuts = np.searchsorted(np.sort(extra), np.arange(buckets + 1))
 
@@ -80,7 +96,7 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
             for b in range(buckets):
                 at, more = single[cuts[b]:cuts[b + 1]], twice[extra_cuts[b]:extra_cuts[b + 1]]
                 if len(at) or len(more):
-                    rows.append(row(b, at, hashes[at].astype(kind).tobytes(), more.astype(kind).tobytes()))
+                    rows.append(row(b, at, low_bytes(hashes[at], width), low_bytes(more, width)))
             at = np.flatnonzero(known)
             for part in np.array_split(at, max(1, len(at) // 50_000)) if len(at) else []:
                 turn += 1
@@ -91,13 +107,13 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
 
     def settle(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        once = np.concatenate([np.frombuffer(r["once"], kind) for r in rows])
-        every = np.sort(np.concatenate([once, *(np.frombuffer(r["more"], kind) for r in rows)]))
+        once = np.concatenate([from_low_bytes(r["once"], width) for r in rows])
+        every = np.sort(np.concatenate([once, *(from_low_bytes(r["more"], width) for r in rows)]))
         again, at, kept = among(once, np.unique(every[1:][every[1:] == every[:-1]])), 0, []
         for r in rows:
             places = unpack(r["places"])
             if len(places):
-                n = len(r["once"]) // kind().itemsize
+                n = len(r["once"]) // width
                 keep = again[at:at + n] if n else np.ones(len(places), bool)
                 at += n
                 kept.append((np.repeat(unpack(r["ids"]), unpack(r["counts"]))[keep], places[keep]))

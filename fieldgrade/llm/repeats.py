@@ -59,7 +59,7 @@ def from_low_bytes(packed: bytes, width: int) -> np.ndarray:
 
 def bucket_count(df: DataFrame, hashes: int) -> int:
     """Buckets for about ``hashes`` hashes, and enough of them to keep every task of a shuffle busy."""
-    return max(1, -(-hashes // BUCKET_HASHES), 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, -(-hashes // BUCKET_HASHES), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], Iterator[Hashes]], buckets: int, exact: bool = False) -> DataFrame:
@@ -71,7 +71,7 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
     bits are compared, and those choose the bucket.
     """
     width = 7 if exact else 4
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0

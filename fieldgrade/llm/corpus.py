@@ -20,8 +20,8 @@ STEP_BYTES = 2 << 20
 #: Texts of one step at most, so that a text's number in its step fits beside a 50-bit hash.
 STEP_ROWS = 1 << 14
 SHINGLE_WORDS = 5
-#: Ids that are sent to every executor at most, about 16 MB.
-BROADCAST_ROWS = 1_000_000
+#: Ids and list items that are sent to every executor at most, about 40 MB.
+BROADCAST_VALUES = 5_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -54,9 +54,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def rows_of(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """``docs`` joined with a stored table by doc_id; up to BROADCAST_ROWS rows go to the texts, more meet them in a shuffle."""
-    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", how)
+def rows_of(docs: DataFrame, table: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``docs`` joined with a stored table by doc_id; up to BROADCAST_VALUES values go to the texts, more meet them in a shuffle."""
+    lists = [F.greatest(F.size(c), F.lit(0)) for c, kind in table.dtypes if kind.startswith("array")]
+    values = table.agg(F.sum(sum(lists, F.lit(1)))).first()[0] or 0
+    return docs.join(F.broadcast(table) if values <= BROADCAST_VALUES else table, "doc_id", how)
 
 
 def text_steps(batches: Iterator[pa.RecordBatch], limit: int = STEP_BYTES) -> Iterator[tuple[np.ndarray, pa.Array]]:

@@ -187,7 +187,9 @@ def read_captures(wanted: DataFrame, folder: str, parts: list[tuple[str, int, st
             yield pa.RecordBatch.from_pylist(rows, schema=_RECORD)
 
     places = wanted.select("page_id", "url").mapInArrow(find, "file string, offset long, length long")
-    return (places.repartition("file", F.floor(F.col("offset") / (16 << 20))).sortWithinPartitions("file", "offset")
+    # With a number of its own the exchange is not merged into few tasks, small as its rows are against the records.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (places.repartition(tasks, "file", F.floor(F.col("offset") / (16 << 20))).sortWithinPartitions("file", "offset")
             .mapInArrow(read, "page_id long, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"))
 
 

@@ -93,7 +93,8 @@ def harvest_table_fields(tables: dict[str, DataFrame], k: int = DEFAULT_SAMPLES)
     for tname, df in tables.items():
         texts = []
         for pos, f in enumerate(df.schema.fields):
-            dtype = f.dataType.simpleString().lower()
+            # Spark's name for the SQL type timestamp without a time zone.
+            dtype = f.dataType.simpleString().lower().replace("timestamp_ntz", "timestamp")
             meta_rows.append((tname, f.name, pos + 1, dtype))
             t = cell_text(F.col(f"`{f.name}`"), f.dataType)
             if t is not None:

@@ -41,23 +41,25 @@ def build_advisor_requests(classified: DataFrame, key: str = "record_id") -> Dat
         "prompt", F.concat(F.lit(PROMPT_TEMPLATE), F.col("payload")))
 
 
-def advise_fields(requests: DataFrame, advisor: Callable[[list[str]], list[str]],
+def advise_fields(requests: DataFrame, advisor: Callable[[list[str]], list[str | None]], replies_path: str,
                   key: str = "record_id") -> DataFrame:
-    """Ask ``advisor`` once per distinct prompt, in Arrow batches, and join replies back.
+    """``key, prompt, reply_text``: ask ``advisor`` once per distinct prompt and keep its replies.
 
     ``advisor`` maps a list of prompts to a list of reply texts (one client per
-    batch, not per row). Replies should be materialised by the caller before
-    several actions use them, so the model is not asked twice.
+    batch, not per row; null for no reply). Replies are written to ``replies_path``
+    before anything reads them, so no later use asks again.
     """
-    prompts = requests.select("prompt").dropDuplicates(["prompt"])
+    requests = requests.withColumn("prompt_hash", F.sha2("prompt", 256))
+    prompts = requests.select("prompt_hash", "prompt").distinct()
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             replies = advisor(b["prompt"].tolist()) if len(b) else []
-            yield pd.DataFrame({"prompt": b["prompt"], "reply_text": pd.Series(replies, dtype="object")})
+            yield pd.DataFrame({"prompt_hash": b["prompt_hash"], "reply_text": pd.Series(replies, dtype="object")})
 
-    answered = prompts.mapInPandas(ask, "prompt string, reply_text string")
-    return requests.join(answered, "prompt").select(key, "prompt", "reply_text")
+    prompts.mapInPandas(ask, "prompt_hash string, reply_text string").write.parquet(replies_path)
+    answered = requests.sparkSession.read.parquet(replies_path)
+    return requests.join(answered, "prompt_hash").select(key, "prompt", "reply_text")
 
 
 def _cut_object(text: Column) -> Column:
@@ -67,11 +69,14 @@ def _cut_object(text: Column) -> Column:
     return F.when(ok, F.substring(text, first, last - first + 1)).otherwise(text)
 
 
-def normalize_advice(replies: DataFrame) -> DataFrame:
-    """Typed advisor grades, one per reply, with ``parse_ok`` and ``error`` for unusable ones."""
+def normalize_advice(replies: DataFrame, carry: tuple[str, ...] = ("replied_at",)) -> DataFrame:
+    """Typed advisor grades, one per reply, with ``parse_ok`` and ``error`` for unusable ones.
+
+    Columns named in ``carry`` are kept as they are where ``replies`` has them.
+    """
+    carry = [c for c in carry if c in replies.columns]
     text = strip(F.coalesce(F.col("reply_text"), F.lit("")))
-    staged = replies.select("reply_id", "record_id", *[c for c in ("replied_at",) if c in replies.columns],
-                            text.alias("_t"))
+    staged = replies.select("reply_id", "record_id", *carry, text.alias("_t"))
     # The parser stops after the first value; the item behind it shows that the reply was read to its end.
     staged = staged.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), _cut_object(F.col("_t")), F.lit(",1]"))))
     staged = staged.withColumn("_v", F.expr("if(try_variant_get(_pair, '$[1]', 'int') = 1 and try_variant_get(_pair, '$[2]', 'variant') is null, "
@@ -99,7 +104,7 @@ def normalize_advice(replies: DataFrame) -> DataFrame:
     reason = F.coalesce(F.expr("try_variant_get(_v, '$.reason', 'string')"), F.lit(""))
     ok = err.isNull()
     out = staged.select(
-        "reply_id", "record_id", *[c for c in ("replied_at",) if c in staged.columns],
+        "reply_id", "record_id", *carry,
         ok.alias("parse_ok"), err.alias("error"),
         F.when(ok, level).alias("level"), F.when(ok, conf).alias("confidence"),
         F.when(ok, review).alias("requires_review"),

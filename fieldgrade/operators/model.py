@@ -84,11 +84,11 @@ class Model:
         return Model(*[spark.read.parquet(f"{path}/{n}") for n in ("vocab", "classes", "weights", "params")])
 
     @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path + "/params")
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
+    def newest(spark: SparkSession, root: str) -> str | None:
+        """The newest finished model below ``root``; a model is finished once its last table is."""
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/params/_SUCCESS")
+        found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+        return max((f"{root}/{f.getPath().getParent().getParent().getName()}" for f in found or []), default=None)
 
     def param(self, key: str) -> str:
         return {r["key"]: r["value"] for r in self.params.collect()}[key]

@@ -25,13 +25,6 @@ def pattern_hits_sql(text: str, detectors: list[Detector]) -> str:
     return f"array_compact(array({', '.join(cases)}))"
 
 
-def pattern_hits(text: Column, detectors: list[Detector]) -> Column:
-    """Names of the detectors whose pattern is found in ``text``, in detector order."""
-    if not detectors:
-        return F.array().cast(EMPTY_STRINGS)
-    return F.array_compact(F.array(*[F.when(text.rlike(d.pattern), F.lit(d.name)) for d in detectors]))
-
-
 def searched_text(samples: str = "samples") -> Column:
     """Metadata text followed by every sample, joined by single spaces."""
     return F.concat_ws(" ", metadata_text(), F.coalesce(F.col(samples), F.array().cast(EMPTY_STRINGS)))

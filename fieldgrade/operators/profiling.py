@@ -76,11 +76,6 @@ def sample_profile_columns(detectors: list[Detector], samples: str = "samples")
     ]
 
 
-PROFILE_FIELDS = ["sample_count", "min_length", "max_length", "avg_length", "fixed_length",
-                  "length_bucket", "numeric_ratio", "chinese_ratio", "unique_ratio",
-                  "high_unique_ratio", "regex_match_ratios"]
-
-
 def profile_samples(fields: DataFrame, detectors: list[Detector], key: str = "record_id") -> DataFrame:
     """One profile row per record from its samples, with per-detector match ratios."""
     return fields.select(key, *sample_profile_columns(detectors))
@@ -94,9 +89,13 @@ def add_sample_profile(fields: DataFrame, detectors: list[Detector]) -> DataFram
 # ---------------------------------------------------------------- whole columns
 
 
-def distinct_cells(cells: DataFrame) -> DataFrame:
-    """Cells with redeliveries dropped (copies share ``column_uid`` and ``row_no``)."""
-    return cells.select("column_uid", "row_no", "cell_value").dropDuplicates(["column_uid", "row_no"])
+def distinct_cells(cells: DataFrame, *values: Column) -> DataFrame:
+    """``column_uid, row_no`` and ``values`` (the cell text by default) without redeliveries.
+
+    Copies of a cell are equal in all columns, so whole rows are compared, by hash and without a sort.
+    """
+    rows = cells.select("column_uid", "row_no", *(values or ("cell_value",)))
+    return rows.repartition("column_uid", "row_no").distinct()
 
 
 def column_values(cells: DataFrame) -> DataFrame:
@@ -143,17 +142,17 @@ def profile_columns(catalog: DataFrame, cells: DataFrame, values: DataFrame | No
 def approx_profile_columns(catalog: DataFrame, cells: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Column profiles with an HLL distinct-count estimate instead of an exact distinct count.
 
-    Sketches merge in partial aggregation, so no per-value shuffle is needed;
+    Only a length and a hash of each text are shuffled. Sketches merge in partial aggregation;
     small columns stay in the sketch's exact list mode. Estimates above the
     value count are clamped to it.
     """
-    cells = distinct_cells(cells)
-    nonempty = cells.where(F.col("cell_value").isNotNull() & (F.col("cell_value") != ""))
-    length = F.length("cell_value")
+    nonempty = distinct_cells(cells.where(F.col("cell_value") != ""), F.length("cell_value").alias("length"),
+                              F.xxhash64("cell_value").alias("value_hash"))
+    length = F.col("length")
     stats = nonempty.groupBy("column_uid").agg(
         F.count("*").alias("value_count"), F.max(length).alias("max_length"),
         F.sum(length).alias("total_length"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("cell_value", lg_config_k)).alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("value_hash", lg_config_k)).alias("estimate"))
     j = catalog.select("column_uid").join(stats, "column_uid", "left")
     n = F.coalesce(F.col("value_count"), F.lit(0)).cast("long")
     approx = F.least(F.coalesce(F.col("estimate"), F.lit(0)).cast("long"), n)

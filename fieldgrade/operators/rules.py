@@ -19,10 +19,6 @@ from fieldgrade.functions.sql import sql_str, sql_str_array
 from fieldgrade.functions.text import rule_haystack
 from fieldgrade.sources.catalogs import Rule
 
-MATCH_FIELDS = ["rule_ordinal", "rule_id", "priority", "minimum_level", "matched_by", "risk_tags",
-                "legal_basis", "controls", "review_required", "category_level1", "category_level2",
-                "explanation"]
-
 MATCH_TYPE = ("array<struct<rule_ordinal:int,rule_id:string,priority:int,minimum_level:string,"
               "matched_by:array<string>,risk_tags:array<string>,legal_basis:array<string>,"
               "controls:array<string>,review_required:boolean,category_level1:string,"

@@ -7,6 +7,9 @@ inventory (keyed by ``record_id``), harvested warehouse columns (keyed by
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +55,14 @@ def train_on_labelled(spark: SparkSession, enriched: DataFrame, path: str, key:
 
 def load_or_train(spark: SparkSession, enriched: DataFrame, path: str, retrain: bool = False,
                   key: str = "record_id") -> Model:
-    """The stored model at ``path``; trained and stored first only when absent or when asked."""
-    if not retrain and Model.exists(spark, path):
-        return Model.load(spark, path)
-    return train_on_labelled(spark, enriched, path, key)
+    """The newest model below ``path``; trained and stored first only when there is none or when asked.
+
+    Every model gets a folder of its own, so a training that breaks off leaves the earlier model in use.
+    """
+    stored = None if retrain else Model.newest(spark, path)
+    if stored:
+        return Model.load(spark, stored)
+    return train_on_labelled(spark, enriched, f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", key)
 
 
 def classify_and_grade(enriched: DataFrame, model: Model, policies: list[Policy], policy_df: DataFrame,

@@ -150,7 +150,7 @@ def catalog_boosts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ model
 
 
-MODEL_FORMAT = "v2"
+MODEL_FORMAT = "v3"
 
 
 def stored_model_path(spark: SparkSession, data_dir: str) -> str:

@@ -86,8 +86,8 @@ def invalid_reason(table_name: Column, column_name: Column) -> Column:
 
 
 def distinct_observations(raw: DataFrame, key: str = "record_id") -> DataFrame:
-    """One row per key: redelivered rows are exact copies, so any copy stands for all."""
-    return raw.dropDuplicates([key])
+    """Rows without redeliveries, which are exact copies: whole rows are compared, by hash and without a sort."""
+    return raw.repartition(key).distinct()
 
 
 def typed_fields(raw: DataFrame, key: str = "record_id", keep: list[str] | None = None) -> DataFrame:
@@ -118,15 +118,15 @@ def normalize_fields(raw: DataFrame, key: str = "record_id",
     Rows without a table or column name are left to :func:`quarantine_invalid_fields`.
     """
     raw = _ensure_columns(raw, REQUIRED_COLUMNS)
-    valid = (distinct_observations(raw, key) if dedupe else raw).where(
-        invalid_reason(F.col("table_name"), F.col("column_name")).isNull())
+    valid = raw.where(invalid_reason(F.col("table_name"), F.col("column_name")).isNull())
     out = typed_fields(valid, key, list(keep))
     order = [key] + [c for c in keep if c in raw.columns] + ["table_name", "table_comment",
              "column_name", "column_comment", "data_type", "sample_value", "samples",
              "business_context", "nullable", "is_primary_key", "is_unique", "label"]
     if "database_name" in out.columns:
         order = [key, "database_name"] + [c for c in order if c not in (key, "database_name")]
-    return out.select(*order)
+    out = out.select(*order)
+    return distinct_observations(out, key) if dedupe else out
 
 
 def quarantine_invalid_fields(raw: DataFrame, key: str = "record_id",
@@ -135,9 +135,9 @@ def quarantine_invalid_fields(raw: DataFrame, key: str = "record_id",
     raw = _ensure_columns(raw, REQUIRED_COLUMNS)
     reason = invalid_reason(F.col("table_name"), F.col("column_name"))
     kept = [c for c in keep if c in raw.columns]
-    return ((distinct_observations(raw, key) if dedupe else raw)
-            .select(key, *kept, "table_name", "column_name", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    out = (raw.select(key, *kept, "table_name", "column_name", reason.alias("reason"))
+           .where(F.col("reason").isNotNull()))
+    return distinct_observations(out, key) if dedupe else out
 
 
 def labelled_fields(fields: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def stream_profile_columns(spark: SparkSession, landing: str, schema: T.StructTy
 
     Two stateful streams share the landing folder: one drops repeated cells and
     keeps additive per-column sums (counts, lengths, digit and Han counts); the
-    other keeps each column's distinct values and counts them. Both emit only
+    other keeps a 128-bit hash of each column's distinct values and counts them. Both emit only
     updated columns; the profile is computed from the latest sums.
     """
     use_rocksdb_state(spark)
@@ -39,7 +39,8 @@ def stream_profile_columns(spark: SparkSession, landing: str, schema: T.StructTy
                 F.count_if(nonempty & value.rlike(DIGITS_ONLY)).alias("numeric_cells"),
                 F.count_if(nonempty & value.rlike(HAS_HAN)).alias("chinese_cells")))
     distinct = (_cells(spark, landing, schema, files_per_batch).where(nonempty)
-                .dropDuplicates(["column_uid", "cell_value"]).groupBy("column_uid")
+                .select("column_uid", F.unhex(F.md5("cell_value")).alias("mark"))
+                .dropDuplicates(["column_uid", "mark"]).groupBy("column_uid")
                 .agg(F.count("*").alias("distinct_values")))
     q1 = (sums.writeStream.outputMode("update")
           .foreachBatch(lambda b, i: write_batch(b, root, "sums", i))

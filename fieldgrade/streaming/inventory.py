@@ -30,8 +30,10 @@ def stream_normalize_fields(spark: SparkSession, landing: str, schema: T.StructT
     stream = _source(spark, landing, schema, files_per_batch).dropDuplicates(["record_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         write_batch(normalize_fields(batch, dedupe=False), root, "normalized", batch_id)
         write_batch(quarantine_invalid_fields(batch, dedupe=False), root, "quarantine", batch_id)
+        batch.unpersist()
 
     q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{root}/_checkpoint/normalize")
          .trigger(availableNow=True).start())
@@ -40,10 +42,6 @@ def stream_normalize_fields(spark: SparkSession, landing: str, schema: T.StructT
             read_batches(spark, root, "quarantine").drop("batch_id"))
 
 
-OBSERVATION = ["record_id", "scanned_at", "table_comment", "column_comment", "data_type", "sample_value",
-               "sample_values", "business_context", "nullable", "is_primary_key", "is_unique", "label_id"]
-
-
 def stream_current_rule_levels(spark: SparkSession, landing: str, schema: T.StructType, root: str,
                                detectors: list[Detector], rules: list[Rule], files_per_batch: int = 1) -> DataFrame:
     """Latest observation per field key and its rule level, upserted as scans stream in.

@@ -155,7 +155,7 @@ def test_advisor_payload_is_sample_free_and_floor_holds(spark, catalogs, small_d
     payloads = " ".join(r["prompt"] for r in requests.collect())
     for sample in ("sk-zz99yy88xx77", "13912345678", "hello there"):
         assert sample not in payloads
-    replies = advise_fields(requests, _stub_advisor)
+    replies = advise_fields(requests, _stub_advisor, str(tmp_path / "replies"))
     assert replies.count() == 4
     import datetime as dt
     advice = normalize_advice(replies.select(F.monotonically_increasing_id().alias("reply_id"), "record_id",

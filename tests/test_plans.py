@@ -34,3 +34,8 @@ def test_first_cells_limit_before_shuffle(spark, small_dir):
 def test_policy_lookup_is_broadcast(spark, small_dir):
     plan = _plan(jobs.apply_label_policy(spark, small_dir))
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("name", ["profile_columns", "approx_profile_columns", "normalize_fields"])
+def test_repeats_are_removed_by_hash(spark, small_dir, name):
+    assert "SortAggregate" not in _plan(getattr(jobs, name)(spark, small_dir))

@@ -1,25 +1,19 @@
 """Benchmark passages in documents, found with DataFrame functions alone.
 
-1. Documents are looked at through windows as long as a benchmark item. A window is opened wherever a
-   five-word shingle of an item stands, at the place where the item would have to begin.
-2. Each window gets a 64-bit SimHash of its words. Four blocks of 16 bits index the items; each block
-   is entered under all values within two bits of its own. Two fingerprints that differ in at most 11
-   bits differ in at most two bits of some block, so the index misses none of them.
-3. Items within that radius are compared exactly: weighted Jaccard similarity of five-word shingles.
+1. A document and an item are compared if the item's five-word shingles that stand anywhere in the
+   document weigh enough. No passage can share more than that, so none is lost here.
+2. Such documents are looked at through windows as long as a benchmark item. A window is opened wherever
+   a shingle of an item stands, at the place where the item would have to begin.
+3. Windows and items are compared exactly: weighted Jaccard similarity of five-word shingles.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrade.llm.corpus import SHINGLE_WORDS, documents, stored
 
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 2
-#: Fingerprints at most this many bits apart are certain to meet in a block.
-RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 PERCENT = 75
 
 
@@ -38,29 +32,6 @@ def shingle_hashes(words: Column) -> Column:
             .otherwise(F.array().cast("array<bigint>")))
 
 
-def simhash(words: Column) -> Column:
-    """Four 16-bit blocks; a bit is set if more than half of the words' hashes have it.
-
-    One sum counts four bits at a time, each in 16 bits of a long, which is enough for 65,535 words.
-    """
-    shifted = lambda value, by: F.call_function("shiftrightunsigned", value, by)
-    sums = F.transform(F.lit(list(range(BLOCK_BITS))), lambda bit: F.aggregate(
-        words, F.lit(0).cast("long"), lambda total, w: total + shifted(w, bit).bitwiseAND(F.lit(0x0001000100010001))))
-
-    def block(sums: Column, lane: int) -> Column:
-        bits = [F.when(2 * shifted(F.get(sums, F.lit(j)), F.lit(16 * lane)).bitwiseAND(F.lit(0xFFFF)) > F.size(words), 1 << j).otherwise(0)
-                for j in range(BLOCK_BITS)]
-        return sum(bits[1:], bits[0])
-
-    # The one-element array makes Spark count once and not once per bit.
-    return F.get(F.transform(F.array(sums), lambda s: F.array(*(block(s, lane) for lane in range(BLOCKS)))), F.lit(0))
-
-
-def distance(a: Column, b: Column) -> Column:
-    parts = [F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(BLOCKS)]
-    return sum(parts[1:], parts[0])
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, item_id, start_word, n_words, similarity): passages of ``benchmark`` (item_id, text) in documents.
 
@@ -73,42 +44,32 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     docs = documents(docs, "text")
     items = stored(documents(benchmark, "text", key="item_id").select("item_id", word_hashes(F.col("text")).alias("item_words"))
                    .where(F.size("item_words") > 0)
-                   .select("item_id", F.size("item_words").alias("n_words"), simhash(F.col("item_words")).alias("item_print"),
-                           shingle_hashes(F.col("item_words")).alias("item_shingles")), "benchmark-items")
+                   .select("item_id", F.size("item_words").alias("n_words"), shingle_hashes(F.col("item_words")).alias("item_shingles")), "benchmark-items")
     places = stored(items.select("item_id", "n_words", F.posexplode("item_shingles").alias("ahead", "shingle"))
                     .select("shingle", "n_words", "ahead").distinct(), "benchmark-shingles")
-    windows = stored(docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-                     .select("doc_id", F.size("words").alias("length"), F.posexplode(shingle_hashes(F.col("words"))).alias("at", "shingle"))
-                     .join(places, "shingle")
+    shared = items.select("item_id", F.explode(F.array_distinct("item_shingles")).alias("shingle"))
+    weights = stored(shared.join(shared.groupBy("shingle").agg((1 / F.count("*")).alias("weight")), "shingle"), "benchmark-weights")
+    weighed = weights.groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted"), F.sum("weight").alias("whole"))
+    hits = stored(docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
+                  .select("doc_id", F.size("words").alias("length"), F.posexplode(shingle_hashes(F.col("words"))).alias("at", "shingle"))
+                  .join(places.select("shingle").distinct(), "shingle", "left_semi"), "benchmark-hits")
+    pairs = stored(hits.select("doc_id", "shingle").distinct().join(weights, "shingle")
+                   .groupBy("doc_id", "item_id").agg(F.sum("weight").alias("held")).join(weighed, "item_id")
+                   .where(F.col("held") * 100 >= F.col("whole") * (percent - 1e-6)).select("doc_id", "item_id"), "benchmark-pairs")
+    windows = stored(hits.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi").join(places, "shingle")
                      .select("doc_id", F.greatest(F.lit(0), F.least(F.col("at") - F.col("ahead"), F.col("length") - F.col("n_words"))).alias("start_word"),
                              F.least("length", "n_words").alias("window_words")).distinct()
                      .groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "window_words")).alias("windows")), "windows")
     seen = stored(docs.join(windows, "doc_id").select("doc_id", "windows", word_hashes(F.col("text")).alias("words"))
                   .select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
                       w.start_word.alias("start_word"), F.slice("words", w.start_word + 1, w.window_words).alias("words")))).alias("w"))
-                  .select("doc_id", "w.start_word", F.size("w.words").alias("window_words"), simhash(F.col("w.words")).alias("print"),
-                          F.array_distinct(shingle_hashes(F.col("w.words"))).alias("shingles")), "window-prints")
-    close = (seen.select("doc_id", "start_word", "window_words", "print", F.posexplode("print").alias("block", "value"))
-             .join(index_of(items), ["block", "value"])
-             .where(distance(F.col("print"), F.col("item_print")) <= RADIUS)
-             .select("doc_id", "start_word", "window_words", "item_id").distinct())
-    shared = items.select("item_id", F.explode(F.array_distinct("item_shingles")).alias("shingle"))
-    weights = shared.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    weighed = shared.join(weights, "shingle").groupBy("item_id").agg(F.collect_list(F.struct("shingle", "weight")).alias("weighted"))
+                  .select("doc_id", "w.start_word", F.size("w.words").alias("window_words"),
+                          F.array_distinct(shingle_hashes(F.col("w.words"))).alias("shingles")), "window-shingles")
     add = lambda pairs: F.aggregate(pairs, F.lit(0.0), lambda a, p: a + p.weight)
     both = add(F.filter("weighted", lambda p: F.array_contains("shingles", p.shingle)))
     others = F.size("shingles") - F.size(F.array_intersect("shingles", F.transform("weighted", lambda p: p.shingle)))
     best = F.max(F.struct(F.col("similarity"), (-F.col("start_word")).alias("back"), F.col("window_words"))).alias("best")
-    return (close.join(seen.select("doc_id", "start_word", "window_words", "shingles"), ["doc_id", "start_word", "window_words"])
-            .join(weighed, "item_id").withColumn("similarity", both / (add(F.col("weighted")) + others))
+    return (seen.join(pairs, "doc_id").join(weighed, "item_id").withColumn("similarity", both / (add(F.col("weighted")) + others))
             .where(F.col("similarity") * 100 >= percent - 1e-9)
             .groupBy("doc_id", "item_id").agg(best)
             .select("doc_id", "item_id", (-F.col("best.back")).alias("start_word"), F.col("best.window_words").alias("n_words"), "best.similarity"))
-
-
-def index_of(items: DataFrame) -> DataFrame:
-    """(block, value, item_id, item_print): each item under every value within BLOCK_RADIUS bits of its blocks."""
-    flips = [sum(1 << b for b in bits) for k in range(BLOCK_RADIUS + 1) for bits in combinations(range(BLOCK_BITS), k)]
-    return (items.select("item_id", "item_print", F.posexplode("item_print").alias("block", "own"))
-            .select("item_id", "item_print", "block", "own", F.explode(F.lit(flips)).alias("flip"))
-            .select("block", F.col("own").bitwiseXOR(F.col("flip")).alias("value"), "item_id", "item_print"))

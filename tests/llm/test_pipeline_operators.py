@@ -57,6 +57,14 @@ def test_benchmark_passages_exact_edited_and_clean(spark):
     assert find_benchmark_passages(spark.createDataFrame([], SCHEMA), benchmark).count() == 0
 
 
+def test_benchmark_passages_with_replaced_endings(spark):
+    draw = random.Random(6)
+    items = [prose(draw, 38) for _ in range(60)]
+    rows = [(k, " ".join([prose(draw, 20), *t.split()[:34], prose(draw, 30)]), None, None) for k, t in enumerate(items)]
+    found = find_benchmark_passages(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.start_word, round(r.similarity, 3)) for r in found} == {(k, k, 20, round(30 / 38, 3)) for k in range(60)}
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
         "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 

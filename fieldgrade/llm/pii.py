@@ -1,7 +1,8 @@
 """Personal data in texts: fixed patterns, and further spans found by labelers whose reliability is learned.
 
 E-mail addresses, IP addresses, card numbers and phone numbers follow exact patterns and always count.
-Other tokens with digits are candidates for secrets and account numbers. Labelers vote on them by
+Other long tokens with digits, and whatever follows a word that announces such data, are candidates for
+secrets and account numbers. Labelers vote on them by
 shape (patterns), by a word nearby that announces such data (a gazetteer) and by context.
 Expectation-maximisation learns from the votes' agreement alone how reliable each labeler is; the
 labels it infers train a logistic classifier, which decides on every candidate.
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,13 @@ _CANDIDATE = re.compile(r"(?<![\w/+-])[A-Za-z_/+-]*[0-9][\w/+-]{7,}")
 
 #: Words that announce a secret or an account in the languages of the corpus.
 ANNOUNCING = frozenset("token secret password passwd key apikey api_key bearer credential account iban konto cuenta compte passport ssn".split())
+_ANNOUNCED = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(ANNOUNCING))})(?!\w)[\"')\]]?\s*(?:[:=]+>?|->)?\s*", re.IGNORECASE)
+#: A printed IBAN or a number in groups.
+_GROUPS = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -][A-Z0-9]{4}){2,7}(?:[ -](?=[A-Z]*[0-9])[A-Z0-9]{1,3})?(?!\w)|[0-9]+(?:[ -][0-9]+)+(?!\w)")
+_VALUE = re.compile(r"""(["'])(?P<quoted>\S+?)\1|["']?(?P<plain>\S+)""")
 LABELERS = ("hex shape", "mixed shape", "long digits", "announced", "assigned", "date or version", "ordinary word")
+#: The votes on what follows an announcing word: an ordinary word, as in "key points", and a token that is none.
+ANNOUNCED_WORD, ANNOUNCED_SECRET = (0, -1, 0, 1, 0, 0, -1), (0, 1, 0, 1, 0, 0, 0)
 #: What the classifier sees of a candidate: each labeler's vote for and against, and its length class.
 FEATURES = 2 * len(LABELERS) + 4
 THRESHOLD = 0.5
@@ -75,39 +83,73 @@ def fixed_spans(text: str) -> list[Span]:
 
 def votes(text: str, start: int, end: int) -> tuple[int, ...]:
     """What each labeler says of a candidate: 1 personal or secret, -1 not, 0 nothing."""
-    token = text[start:end]
+    token = text[start:end].replace(" ", "")
     before = re.findall(r"\w+", text[max(0, start - 40):start].lower())[-2:]
     left = text[max(0, start - 4):start].rstrip(" \"'")
     digits = sum(c.isdigit() for c in token)
     is_hex = all(c in "0123456789abcdefABCDEF" for c in token)
     mixed = digits >= 4 and len(token) - digits >= 4
+    announced = bool(ANNOUNCING.intersection(before))
+    odd = announced and (digits >= 12 or not plain_word(token))
     return (1 if is_hex and mixed and len(token) >= 24 else 0,
-            1 if mixed and len(token) >= 16 else -1 if digits < 3 else 0,
-            1 if digits >= 12 and digits == len(token) else -1 if digits == len(token) and digits <= 8 else 0,
-            1 if ANNOUNCING.intersection(before) else 0,
+            1 if mixed and len(token) >= 16 or odd else -1 if digits < 3 else 0,
+            1 if digits >= 12 and (digits == len(token) or " " in text[start:end]) else -1 if digits == len(token) and digits <= 8 else 0,
+            1 if announced else 0,
             1 if left.endswith(("=", ":")) else 0,
             -1 if re.fullmatch(r"[v0-9]+([-/_.][0-9]+)+", token) else 0,
-            -1 if digits <= 2 and len(token) - digits >= 6 else 0)
+            -1 if not odd and (digits <= 2 and len(token) - digits >= 6 or token.isalpha()) else 0)
+
+
+def plain_word(token: str) -> bool:
+    """Whether a token is written as words and numbers are: capitals only at a start or throughout, digits only at an end."""
+    parts = [part.rstrip("0123456789") for part in re.split(r"[-'’/_.,:]", token)]
+    return all(not part or part.isalpha() and (part[1:] == part[1:].lower() or part.isupper()) for part in parts)
+
+
+def announced_spans(text: str) -> Iterator[tuple[int, int]]:
+    """The token or run of digit groups after each announcing word, and the next one if the first is a plain word."""
+    lower = text.lower()
+    if not any(word in lower for word in ANNOUNCING):
+        return
+    done, word = 0, _ANNOUNCED.search(text)
+    while word:
+        at = word.end()
+        for _ in range(2):
+            groups, value = _GROUPS.match(text, at), _VALUE.match(text, at)
+            if not value:
+                break
+            start, end = groups.span() if groups else value.span("quoted" if value["quoted"] else "plain")
+            end = start + len(text[start:end].rstrip(".,;:)]}>\"'"))
+            if start >= done and end > start:
+                done = end
+                yield start, end
+            at = max(end, start)
+            if not plain_word(text[start:end]):
+                break
+            at += len(re.match(r"[.,;:=\s\"']*", text[at:at + 8])[0])
+        word = _ANNOUNCED.search(text, max(word.end(), done if not plain_word(text[start:end]) else 0) if value else word.end())
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[str, int, int, tuple[int, ...], int]]:
-    """Tokens with digits that touch no fixed span: kind, span, votes and length class."""
+    """Long tokens with digits and announced tokens that touch no fixed span: kind, span, votes and length class."""
     taken = sorted(s[1:] for s in taken)
-    k = 0
-    for m in _CANDIDATE.finditer(text):
-        start, end = m.span()
+    k = done = 0
+    # Of spans that overlap, the first and longest counts.
+    for start, end in sorted({*(m.span() for m in _CANDIDATE.finditer(text)), *announced_spans(text)}, key=lambda s: (s[0], -s[1])):
         while k < len(taken) and taken[k][1] <= start:
             k += 1
-        if k == len(taken) or taken[k][0] >= end:
-            kind = "account" if text[start:end].isdigit() else "secret"
-            yield kind, start, end, votes(text, start, end), min(3, (end - start).bit_length() - 4)
+        if start >= done and (k == len(taken) or taken[k][0] >= end):
+            done = end
+            kind = "account" if text[start:end].isdigit() or _GROUPS.fullmatch(text, start, end) else "secret"
+            yield kind, start, end, votes(text, start, end), min(3, max(0, (end - start).bit_length() - 4))
 
 
 def worth_reading(texts: pa.Array) -> np.ndarray:
-    """Texts that hold a digit or an @; no pattern matches in the others."""
+    """Texts that hold a digit, an @ or an announcing word; no pattern matches in the others."""
     data, offsets, _ = texts_bytes(texts)
     hits = np.concatenate(([0], np.cumsum(((data >= 0x30) & (data <= 0x39)) | (data == 0x40), dtype=np.int64)))
-    return hits[offsets[1:]] > hits[offsets[:-1]]
+    announced = pc.match_substring_regex(texts, "|".join(sorted(ANNOUNCING)), ignore_case=True).to_numpy(zero_copy_only=False)
+    return (hits[offsets[1:]] > hits[offsets[:-1]]) | announced.astype(bool)
 
 
 def count_votes(docs: DataFrame) -> DataFrame:
@@ -154,7 +196,11 @@ def train(docs: DataFrame) -> np.ndarray:
     if not rows:
         return np.zeros(FEATURES)
     vote, length, n = np.array([r.votes for r in rows]), np.array([r.length for r in rows]), np.array([float(r.n) for r in rows])
-    truth, x, weights = infer_labels(vote, n), features(vote, length), np.zeros(FEATURES)
+    truth = infer_labels(vote, n)
+    # A corpus may have only one sort of announced tokens, so one example of either is given for each length.
+    vote, length = np.vstack([vote, [ANNOUNCED_WORD] * 4, [ANNOUNCED_SECRET] * 4]), np.append(length, [*range(4)] * 2)
+    truth, n = np.append(truth, [0.0] * 4 + [1.0] * 4), np.append(n, np.full(8, n.sum()))
+    x, weights = features(vote, length), np.zeros(FEATURES)
     n = np.sqrt(n)  # else the most frequent pattern alone decides
     for _ in range(100):
         p = 1 / (1 + np.exp(-x @ weights))

@@ -96,6 +96,18 @@ def test_secrets_are_added_and_plain_numbers_are_not(spark):
     assert len(found[62]) == 3000
 
 
+def test_announced_secrets_of_any_shape_are_found(spark):
+    draw = random.Random(7)  # made-up tokens, passwords and account numbers
+    rows = [f'words token = "{"".join(draw.choices("0123456789abcdef", k=40))}" and more' for _ in range(30)]
+    rows += [f"the {w} of it, on 2024-05-{k} chapter10extra" for k in range(10, 20) for w in ("key points", "secret garden", "account manager")]
+    values = ["Tr!xgQz-pLw", "kQzRtWxYbNmLpAsD12", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"]
+    rows += [f"{w} {v} and more" for w, v in zip(("my password:", "api_key =", "iban", "IBAN:"), values, strict=True)]
+    docs = spark.createDataFrame([(k, t, "", 0.0) for k, t in enumerate(rows)], SCHEMA)
+    found = {r.doc_id: [rows[r.doc_id][s.start:s.end] for s in r.spans] for r in find_personal_data(docs).collect()}
+    assert [found[k] for k in range(60, 64)] == [[v] for v in values]
+    assert all(len(found[k]) == 1 for k in range(30)) and not any(found[k] for k in range(30, 60))
+
+
 def test_packing_returns_every_token_once(spark):
     from tokenizers import Tokenizer
     draw = random.Random(4)

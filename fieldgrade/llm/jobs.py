@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrade.llm.decontamination import find_benchmark_passages
+from fieldgrade.llm.languages import identify_languages, train_languages
 from fieldgrade.llm.lattice_lm import score_texts
 from fieldgrade.llm.near_duplicates import near_duplicates
 from fieldgrade.llm.packing import default_vocabulary, pack_documents
@@ -14,6 +17,7 @@ from fieldgrade.llm.quality import THRESHOLD, score_quality
 from fieldgrade.llm.repeated_strings import remove_repeats
 from fieldgrade.llm.search import search_all
 from fieldgrade.llm.shared_passages import shared_passages
+from fieldgrade.llm.vector_codes import compress_vectors
 from fieldgrade.llm.warc import archive_and_read
 from fieldgrade.sources.tables import read_table
 
@@ -85,3 +89,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words and more that documents share, exactly or nearly."""
     return shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each and of all that share its label."""
+    codes, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("shared")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, codes.label.eqNullSafe(by_label.shared)).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the language marks of three folds in four."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = identify_languages(docs, train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -76,8 +76,11 @@ def train_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     Words and n-grams that occur once among the drawn documents are not learned.
     """
     rows = documents(docs.where("lang is not null"), "text", "lang")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = rows.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
+    marked, lot = rows.select("doc_id", "lang"), F.xxhash64("doc_id")
+    # Of a language with many documents only about twice the sample is ranked.
+    share = marked.groupBy("lang").agg((F.lit(2.0 * sample) / F.count("*")).alias("share"))
+    few = marked.join(share, "lang").where(F.pmod(lot, F.lit(1 << 30)) <= F.col("share") * (1 << 30))
+    drawn = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(lot, "doc_id"))).where(F.col("rank") <= sample)
     languages = sorted(r.lang for r in drawn.select("lang").distinct().collect())
     number = F.array_position(F.lit(languages), F.col("lang")).cast("long") - 1 if languages else F.lit(0).cast("long")
     texts = rows_of(rows, drawn.select("doc_id")).select(number.alias("language"), "text")

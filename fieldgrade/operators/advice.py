@@ -6,24 +6,36 @@ should hold a JSON object; unusable replies are recorded, never fatal.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
+from queue import Empty, SimpleQueue
+from threading import Thread
+from time import monotonic
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgrade.functions.levels import highest_level, level_rank
+from fieldgrade.functions.levels import LEVEL_NAMES, highest_level, level_rank
 from fieldgrade.functions.text import strip
 
 # Instructions sent with each payload (the payload never holds raw samples).
 PROMPT_TEMPLATE = (
     "You grade the security level of one database field.\n"
-    "Levels: L1 public or low sensitivity; L2 internal; L3 sensitive; L4 highly sensitive or important.\n"
+    f"Levels: {'; '.join(f'{code} {name}' for code, name in LEVEL_NAMES.items())}.\n"
     "Use only the metadata, classification, evidence and profile below; raw values are withheld.\n"
-    'Reply with one JSON object: {"level": "L1-L4", "confidence": 0-1, "requires_review": true|false, '
-    '"controls": ["..."], "reason": "..."}\n'
+    "If you are unsure, ask for a review. Reply with one JSON object and nothing else: "
+    '{"level": "L1-L4", "confidence": 0-1, "requires_review": true|false, "controls": ["..."], "reason": "..."}\n'
     "Field: ")
 
+#: A function from a prompt to the model's reply; null if it gives none.
+Advisor = Callable[[str], str | None]
+CALL_SECONDS = 120.0
+#: Calls that a task has open at a time, and prompts that it commits together.
+OPEN_CALLS = 8
+TASK_PROMPTS = 200
+REPLY_SCHEMA = "prompt_hash string, reply_text string, error string"
+
 
 def advisor_payload() -> Column:
     """A sample-free JSON payload describing a classified field."""
@@ -41,25 +53,97 @@ def build_advisor_requests(classified: DataFrame, key: str = "record_id") -> Dat
         "prompt", F.concat(F.lit(PROMPT_TEMPLATE), F.col("payload")))
 
 
-def advise_fields(requests: DataFrame, advisor: Callable[[list[str]], list[str | None]], replies_path: str,
-                  key: str = "record_id") -> DataFrame:
-    """``key, prompt, reply_text``: ask ``advisor`` once per distinct prompt and keep its replies.
+def distinct_requests(classified: DataFrame, key: str = "record_id") -> tuple[DataFrame, DataFrame]:
+    """One request per distinct prompt for batch inference, and which request serves each record.
 
-    ``advisor`` maps a list of prompts to a list of reply texts (one client per
-    batch, not per row; null for no reply). Replies are written to ``replies_path``
-    before anything reads them, so no later use asks again.
+    A request is named by the smallest key it serves and counts its ``records``. Only keys, hashes and
+    one row per prompt and task are shuffled.
     """
-    requests = requests.withColumn("prompt_hash", F.sha2("prompt", 256))
-    prompts = requests.select("prompt_hash", "prompt").distinct()
+    shown = ["table_name", "table_comment", "column_name", "column_comment", "data_type", "label_id", "category", "confidence", "need_review"]
+    asked = classified.select(key, *shown, F.concat(F.lit(PROMPT_TEMPLATE), advisor_payload()).alias("prompt"))
+    asked = asked.withColumn("prompt_hash", F.sha2("prompt", 256))
+    requests = asked.groupBy("prompt_hash").agg(
+        F.min(key).alias("request_id"), *(F.any_value(c).alias(c) for c in [*shown, "prompt"]), F.count("*").alias("records"))
+    served = asked.select(key, "prompt_hash").join(requests.select("prompt_hash", "request_id"), "prompt_hash").select(key, "request_id")
+    return requests.select("request_id", *shown, "records", "prompt").withColumnRenamed("label_id", "label"), served
+
 
-    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            replies = advisor(b["prompt"].tolist()) if len(b) else []
-            yield pd.DataFrame({"prompt_hash": b["prompt_hash"], "reply_text": pd.Series(replies, dtype="object")})
+def call_advisor(advisor: Advisor, prompts: list[str], seconds: float = CALL_SECONDS,
+                 open_calls: int = OPEN_CALLS) -> Iterator[tuple[int, str | None, str | None]]:
+    """Number, reply and error of each prompt, as the calls end.
 
-    prompts.mapInPandas(ask, "prompt_hash string, reply_text string").write.parquet(replies_path)
-    answered = requests.sparkSession.read.parquet(replies_path)
-    return requests.join(answered, "prompt_hash").select(key, "prompt", "reply_text")
+    A call that raises an exception or takes more than ``seconds`` gives an error and disturbs no
+    other. One that is given up cannot be stopped: its thread ends with the call or with the process.
+    """
+    waiting, ends, answers = deque(enumerate(prompts)), {}, SimpleQueue()
+
+    def call(k: int, prompt: str) -> None:
+        try:
+            answers.put((k, advisor(prompt), None))
+        except Exception as failure:
+            answers.put((k, None, f"{type(failure).__name__}: {failure}"))
+
+    while waiting or ends:
+        while waiting and len(ends) < open_calls:
+            k, prompt = waiting.popleft()
+            ends[k] = monotonic() + seconds
+            Thread(target=call, args=(k, prompt), daemon=True).start()
+        first = min(ends, key=ends.get)
+        try:
+            k, reply, error = answers.get(timeout=max(0.0, ends[first] - monotonic()))
+        except Empty:
+            k, reply, error = first, None, f"no reply within {seconds:g} seconds"
+        if ends.pop(k, None) is not None:
+            yield k, reply, error
+
+
+def ask_advisor(requests: DataFrame, advisor: Advisor, store: str, seconds: float = CALL_SECONDS,
+                open_calls: int = OPEN_CALLS, task_prompts: int = TASK_PROMPTS) -> None:
+    """Ask for every distinct prompt in ``requests`` that the table at ``store`` has no reply to yet.
+
+    A null reply is an answer too; failed calls are recorded with their error and asked again next time.
+    Tasks are small and their replies stay once a task has ended, so a job that stops loses at most the
+    prompts then being asked.
+    """
+    spark = requests.sparkSession
+    # Makes the table if it is new.
+    spark.createDataFrame([], REPLY_SCHEMA).write.mode("append").parquet(store)
+    answered = stored_replies(spark, store).where("error is null").select("prompt_hash")
+    prompts = requests.select(F.sha2("prompt", 256).alias("prompt_hash"), "prompt").dropDuplicates(["prompt_hash"])
+    missing = prompts.join(answered, "prompt_hash", "left_anti")
+    count = missing.count()
+    if not count:
+        return
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, texts = (column.to_pylist() for column in batch.columns)
+            rows = [(hashes[k], reply, error) for k, reply, error in call_advisor(advisor, texts, seconds, open_calls)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], names=["prompt_hash", "reply_text", "error"])
+
+    # Dealt by another hash than the join's, whose partitions Spark may merge into few large tasks.
+    replies = missing.repartition(-(-count // task_prompts), F.xxhash64("prompt_hash")).mapInArrow(ask, REPLY_SCHEMA)
+    # Each task moves its file into the table when it ends, instead of all together when the job does.
+    replies.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(store)
+
+
+def stored_replies(spark: SparkSession, store: str) -> DataFrame:
+    """``prompt_hash, reply_text, error, calls`` for every prompt asked so far; ``error`` is null once it was answered."""
+    answered = F.col("error").isNull()
+    replies = spark.read.schema(REPLY_SCHEMA).parquet(store).groupBy("prompt_hash").agg(
+        F.max_by(F.struct("reply_text", "error"), F.struct(answered, "reply_text", "error")).alias("last"), F.count("*").cast("int").alias("calls"))
+    return replies.select("prompt_hash", "last.*", "calls")
+
+
+def advise_fields(requests: DataFrame, advisor: Advisor, store: str, key: str = "record_id", **limits) -> DataFrame:
+    """``key, prompt, reply_text, error, calls``: every record with the reply to its prompt, each distinct prompt asked once.
+
+    Replies are kept in the table at ``store``, so later uses ask only what is new or has failed.
+    ``limits`` go to :func:`ask_advisor`.
+    """
+    ask_advisor(requests, advisor, store, **limits)
+    replies = stored_replies(requests.sparkSession, store)
+    return requests.withColumn("prompt_hash", F.sha2("prompt", 256)).join(replies, "prompt_hash").select(key, "prompt", "reply_text", "error", "calls")
 
 
 def _cut_object(text: Column) -> Column:

@@ -373,15 +373,38 @@ def merge_grades(spark: SparkSession, data_dir: str) -> DataFrame:
                          "matched_rules", "legal_basis", "rule_category_level1", "rule_category_level2", "source")
 
 
+def advisor_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sample-free grading request per distinct prompt, for a model that is asked offline.
+
+    Requests are written as JSON lines, and beside them which request serves each record, so that
+    replies can be joined back.
+    """
+    return _write_requests(analysis.checkpointed(_classified_requests(spark, data_dir)), work_path(spark, "advisor-requests"))
+
+
+def _classified_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    enriched, model = _trained(spark, data_dir)
+    carry = ("table_name", "table_comment", "column_name", "column_comment", "data_type", "evidence", "profile")
+    return classify_op(enriched, model, _policies(spark, data_dir), _detectors(spark, data_dir), carry=carry).withColumnRenamed("label", "label_id")
+
+
+def _write_requests(classified: DataFrame, out: str) -> DataFrame:
+    from fieldgrade.operators.advice import distinct_requests
+    requests, served = distinct_requests(classified)
+    requests.write.option("ignoreNullFields", "false").json(f"{out}/requests")
+    served.write.parquet(f"{out}/records_served")
+    return classified.sparkSession.read.schema(requests.schema).json(f"{out}/requests")
+
+
 def analyze_fields_with_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse every field, then merge recorded advice into each rule grade (the rule level is a floor).
 
-    Sample-free advisor requests and unusable replies are written beside the reports.
+    Sample-free advisor requests, one per distinct prompt, and unusable replies are written beside the reports.
     """
-    from fieldgrade.operators.advice import build_advisor_requests, latest_advice, merge_columns
+    from fieldgrade.operators.advice import latest_advice, merge_columns
     graded = analysis.checkpointed(_analyzed(spark, data_dir))
     out = work_path(spark, "analysis-advice")
-    build_advisor_requests(graded).write.mode("overwrite").parquet(f"{out}/advisor_requests")
+    _write_requests(graded, f"{out}/advisor")
     advice = _advice(spark, data_dir)
     advice.where(~F.col("parse_ok")).select("reply_id", "record_id", "error").write.mode("overwrite").parquet(
         f"{out}/unusable_replies")

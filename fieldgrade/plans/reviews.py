@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,20 +150,27 @@ def rule_catalog_lint(spark: SparkSession, data_dir: str) -> DataFrame:
                          .select("ordinal", "rule_id", F.lit("keyword_inside_word"), "item", "identifiers", "example"))
 
 
-def analyze_with_advisor(spark: SparkSession, data_dir: str, advisor: Callable[[list[str]], list[str | None]]) -> DataFrame:
+def analyze_with_advisor(spark: SparkSession, data_dir: str, advisor: adv.Advisor, store: str | None = None, **limits) -> DataFrame:
     """Analyse every field, ask ``advisor`` about each, and merge its usable replies into the rule grades.
 
-    Prompts hold no samples and each distinct one is asked once; replies are kept below the checkpoint
-    folder. An unusable reply leaves the rule grade, which then needs review, and is returned with its error.
+    Prompts hold no samples and each distinct one is asked once. Replies are kept in the table at
+    ``store`` (by default a new one below the checkpoint folder); with the same table a later run asks
+    only what is new or has failed. An unusable reply or a failed call leaves the rule grade, which then
+    needs review, and is returned with its error.
     """
-    graded = analysis.checkpointed(jobs._analyzed(spark, data_dir))
-    replies = adv.advise_fields(adv.build_advisor_requests(graded), advisor, work_path(spark, "advisor-replies"))
-    read = adv.normalize_advice(replies.select("record_id", F.col("record_id").alias("reply_id"), "reply_text"), carry=("reply_text",))
+    return advised_grades(analysis.checkpointed(jobs._analyzed(spark, data_dir)), advisor, store or work_path(spark, "advisor-replies"), **limits)
+
+
+def advised_grades(graded: DataFrame, advisor: adv.Advisor, store: str, **limits) -> DataFrame:
+    """Rule grades merged with the replies of ``advisor``, as in :func:`analyze_with_advisor`; ``calls`` tells how often a prompt was asked."""
+    replies = adv.advise_fields(adv.build_advisor_requests(graded), advisor, store, **limits).withColumnRenamed("error", "call_error")
+    read = adv.normalize_advice(replies.withColumn("reply_id", F.col("record_id")), carry=("reply_text", "call_error", "calls"))
     grade = F.when(F.col("parse_ok"), F.struct("level", "confidence", "requires_review", "controls", "reason"))
-    read = read.select("record_id", "reply_text", "parse_ok", "error", grade.alias("advice"), F.lit(1).alias("replies"))
+    read = read.select("record_id", "reply_text", "parse_ok", F.coalesce("call_error", "error").alias("error"), "calls",
+                       grade.alias("advice"), F.lit(1).alias("replies"))
     rule = graded.select("record_id", "level", F.col("grading_confidence").alias("confidence"), "requires_review",
                          F.col("grade_controls").alias("controls"))
-    merged = rule.join(read, "record_id").select("record_id", "reply_text", "parse_ok", "error", F.col("advice.level").alias("advisor_level"),
+    merged = rule.join(read, "record_id").select("record_id", "reply_text", "parse_ok", "error", "calls", F.col("advice.level").alias("advisor_level"),
                                                  F.col("advice.confidence").alias("advisor_confidence"), *adv.merge_columns())
     return (merged.drop("advice_lowered").withColumnRenamed("confidence", "grading_confidence")
             .withColumnRenamed("source", "grading_source"))

@@ -124,17 +124,13 @@ def test_advice_never_lowers_the_rule_level(spark):
     assert (m[14]["level"], m[14]["requires_review"], m[14]["source"]) == ("L2", False, "rule")
 
 
-def _stub_advisor(prompts):
+def _stub_advisor(prompt):
     """Made-up advisor: low, high and malformed replies chosen from the prompt text."""
-    out = []
-    for p in prompts:
-        if "secret" in p:
-            out.append('{"level": "L1", "confidence": 0.99, "requires_review": false}')
-        elif "phone" in p:
-            out.append('sure: {"level": "L4", "confidence": 0.7, "controls": "mask"}')
-        else:
-            out.append("{not json")
-    return out
+    if "secret" in prompt:
+        return '{"level": "L1", "confidence": 0.99, "requires_review": false}'
+    if "phone" in prompt:
+        return 'sure: {"level": "L4", "confidence": 0.7, "controls": "mask"}'
+    return "{not json"
 
 
 def test_advisor_payload_is_sample_free_and_floor_holds(spark, catalogs, small_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter, defaultdict
 
@@ -103,15 +104,15 @@ def test_lint_finds_keywords_inside_words(spark, mid_dir):
 def test_each_prompt_is_asked_once_and_an_unusable_reply_needs_review(spark, small_dir, tmp_path):
     log = str(tmp_path)
 
-    def advisor(prompts):  # made-up replies: every field is L4, or nonsense where the prompt's length is odd
-        with open(os.path.join(log, f"{os.getpid()}-{id(prompts)}-{len(os.listdir(log))}"), "w") as f:
-            f.write("\n".join(str(hash(p)) for p in prompts))
-        return ['{"level": "L4", "confidence": 0.9}' if len(p) % 2 else "no idea" for p in prompts]
+    def advisor(prompt):  # made-up replies: every field is L4, or nonsense where the prompt's length is odd
+        with open(os.path.join(log, hashlib.sha256(prompt.encode()).hexdigest()), "a") as f:
+            f.write("x")
+        return '{"level": "L4", "confidence": 0.9}' if len(prompt) % 2 else "no idea"
 
     advised = reviews.analyze_with_advisor(spark, small_dir, advisor)
     rows, again = advised.collect(), advised.count()
-    asked = sum(len(open(os.path.join(log, f)).read().split()) for f in os.listdir(log))
-    assert len(rows) == again == jobs.normalize_fields(spark, small_dir).count() and asked <= len(rows)
+    assert {os.path.getsize(os.path.join(log, f)) for f in os.listdir(log)} == {1}
+    assert len(rows) == again == jobs.normalize_fields(spark, small_dir).count() >= len(os.listdir(log))
     for r in rows:
         assert (r["level"], r["grading_source"]) == ("L4", "rule+llm") if r["parse_ok"] else r["requires_review"] and r["grading_source"] == "rule"
 

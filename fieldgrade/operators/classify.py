@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from functools import lru_cache
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrade.functions.numbers import round_half_even
-
 from fieldgrade.functions.text import metadata_text, name_parts
+from fieldgrade.operators.keywords import KeywordIndex
 from fieldgrade.operators.model import CANDIDATE_TYPE, REVIEW_THRESHOLD, TOP_K, Model, posteriors, top_candidates
 from fieldgrade.sources.catalogs import Detector, Policy
 
@@ -28,38 +33,56 @@ def keyword_weight(keyword: str) -> tuple[str, float]:
     return "text", (1.0 if n <= 2 else 1.3 if n == 3 else 1.6)
 
 
-def boost_terms(policies: list[Policy], detectors: list[Detector], text: Column, tokens: Column,
-                patterns: Column) -> dict[str, list[Column]]:
-    terms: dict[str, list[Column]] = {}
-    for p in policies:
-        for raw in p.keywords:
-            k = raw.strip().lower()
-            if not k:
-                continue
-            how, w = keyword_weight(k)
-            cond = F.array_contains(tokens, k) if how == "token" else text.contains(k)
-            terms.setdefault(p.label_id, []).append(F.when(cond, F.lit(w)).otherwise(F.lit(0.0)))
-    for d in detectors:
-        for label, w in d.boosts:
-            terms.setdefault(label, []).append(
-                F.when(F.array_contains(patterns, d.name), F.lit(float(w))).otherwise(F.lit(0.0)))
-    return terms
+class BoostIndex:
+    """What the keywords and detectors of a catalog add to each label."""
+
+    def __init__(self, keywords: tuple[tuple[str, str], ...], detectors: tuple[tuple[str, str, float], ...]):
+        """``keywords``: pairs of label and keyword; ``detectors``: name, label and weight."""
+        self._terms, entries, self._by_token, self._by_detector = [], [], defaultdict(set), defaultdict(set)
+        for label, keyword in keywords:
+            how, weight = keyword_weight(keyword)
+            if how == "token":
+                self._by_token[keyword].add(len(self._terms))
+            else:
+                entries.append((keyword, len(self._terms), False))
+            self._terms.append((label, weight))
+        for name, label, weight in detectors:
+            self._by_detector[name].add(len(self._terms))
+            self._terms.append((label, weight))
+        self._keywords = KeywordIndex(entries)
+
+    def boosts(self, texts: pa.Array, tokens: pa.Array, patterns: pa.Array) -> pa.Array:
+        out = []
+        for text, words, names in zip(*(column.to_pylist() for column in (texts, tokens, patterns))):
+            found = self._keywords.find(text or "")
+            found = found.union(*(self._by_token.get(w, ()) for w in words or ()), *(self._by_detector.get(n, ()) for n in names or ()))
+            total: dict[str, float] = {}
+            # Always added in catalog order, so that sums are the same bits everywhere.
+            for label, weight in (self._terms[k] for k in sorted(found)):
+                total[label] = total.get(label, 0.0) + weight
+            out.append([{"label_id": label, "boost": boost} for label, boost in total.items()])
+        return pa.array(out, pa.list_(pa.struct([("label_id", pa.string()), ("boost", pa.float64())])))
+
+
+@lru_cache(8)
+def _boost_index(keywords: tuple[tuple[str, str], ...], detectors: tuple[tuple[str, str, float], ...]) -> BoostIndex:
+    """The index, made once in each worker process."""
+    return BoostIndex(keywords, detectors)
 
 
 def boosts_column(policies: list[Policy], detectors: list[Detector]) -> Column:
     """Per record, the (label, boost) pairs with a positive boost; needs ``patterns``."""
-    text = F.lower(metadata_text())
-    tokens = F.concat(name_parts("table_name"), name_parts("column_name"))
-    terms = boost_terms(policies, detectors, text, tokens, F.col("patterns"))
-    if not terms:
+    keywords = tuple((p.label_id, k) for p in policies for k in (raw.strip().lower() for raw in p.keywords) if k)
+    weights = tuple((d.name, label, float(weight)) for d in detectors for label, weight in d.boosts)
+    if not keywords and not weights:
         return F.array().cast(BOOST_TYPE)
-    entries = []
-    for label, parts in terms.items():
-        total = parts[0]
-        for t in parts[1:]:
-            total = total + t
-        entries.append(F.struct(F.lit(label).alias("label_id"), F.bround(total, 10).alias("boost")))
-    return F.filter(F.array(*entries), lambda e: e["boost"] > 0).cast(BOOST_TYPE)
+
+    def add(texts: pa.Array, tokens: pa.Array, patterns: pa.Array) -> pa.Array:
+        return _boost_index(keywords, weights).boosts(texts, tokens, patterns)
+
+    found = F.arrow_udf(add, BOOST_TYPE)(F.lower(metadata_text()), F.concat(name_parts("table_name"), name_parts("column_name")), F.col("patterns"))
+    rounded = F.transform(found, lambda e: F.struct(e["label_id"].alias("label_id"), F.bround(e["boost"], 10).alias("boost")))
+    return F.filter(rounded, lambda e: e["boost"] > 0)
 
 
 def catalog_boosts(fields: DataFrame, policies: list[Policy], detectors: list[Detector],
@@ -70,14 +93,10 @@ def catalog_boosts(fields: DataFrame, policies: list[Policy], detectors: list[De
     return b.select(key, "b.label_id", "b.boost")
 
 
-def category_of(label: Column, policies: list[Policy]) -> Column:
-    """The catalog category of a label, else the label itself."""
-    if not policies:
-        return label
-    pairs = []
-    for p in policies:
-        pairs += [F.lit(p.label_id), F.lit(p.category)]
-    return F.coalesce(F.try_element_at(F.create_map(*pairs), label), label)
+def category_of(label: Column, policies: list[Policy], default: Column | None = None) -> Column:
+    """The catalog category of a label, else ``default``, by default the label itself."""
+    categories = F.from_json(F.lit(json.dumps({p.label_id: p.category for p in policies})), "map<string,string>")
+    return F.coalesce(F.try_element_at(categories, label), label if default is None else default)
 
 
 def classify_fields(features: DataFrame, model: Model, policies: list[Policy], detectors: list[Detector],

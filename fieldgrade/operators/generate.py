@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldgrade.functions.sql import sql_str_array
-from fieldgrade.sources.catalogs import collect_catalog
 
 POOLS = [("table_name", "table_names"), ("table_comment", "table_comments"), ("column_name", "column_names"),
          ("column_comment", "column_comments"), ("data_type", "data_types"),
@@ -72,7 +71,7 @@ def generate_training_fields(templates: DataFrame, rows_per_template: int = 40,
     if rows_per_template <= 0 or samples_per_row <= 0:
         raise ValueError("rows per template and samples per row must be positive")
     spark: SparkSession = templates.sparkSession
-    n_templates = len(collect_catalog(templates.select("template_label"), "field templates"))
+    n_templates = len(templates.select("template_label").collect())
     indexed = templates.withColumn("_t", (F.row_number().over(Window.orderBy("template_label")) - 1).cast("long"))
     n = rows_per_template
     rows = spark.range(0, n_templates * n).select((F.col("id") / n).cast("long").alias("_t"),

@@ -1,22 +1,23 @@
 """Risk rule matching and the fold of matches into findings.
 
-The rule catalog is compiled into literal expressions: each rule becomes a
-``matched_by`` array of keyword and detector triggers evaluated on the
-record's own row. Matching therefore needs neither a join nor a shuffle, and
-the fold of a record's matches runs with higher-order functions on the same
-row.
+The keywords of all rules form one index that each record's text is looked up in, so matching needs
+neither a join nor a shuffle. The fold of a record's matches runs with higher-order functions on the
+same row.
 """
 
 from __future__ import annotations
 
-import re
+from collections import defaultdict
+from functools import lru_cache
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldgrade.functions.levels import highest_level_in
-from fieldgrade.functions.sql import sql_str, sql_str_array
 from fieldgrade.functions.text import rule_haystack
+from fieldgrade.operators.keywords import KeywordIndex
 from fieldgrade.sources.catalogs import Rule
 
 MATCH_TYPE = ("array<struct<rule_ordinal:int,rule_id:string,priority:int,minimum_level:string,"
@@ -25,48 +26,72 @@ MATCH_TYPE = ("array<struct<rule_ordinal:int,rule_id:string,priority:int,minimum
               "category_level2:string,explanation:string>>")
 
 
-def _keyword_sql(hay: str, keyword: str, whole_token: bool) -> str:
-    k = keyword.lower()
-    if whole_token and k.isascii():
-        return f"{hay} RLIKE {sql_str('(^|[^A-Za-z0-9])' + re.escape(k) + '([^A-Za-z0-9]|$)')}"
-    return f"contains({hay}, {sql_str(k)})"
+class RuleIndex:
+    """The rules that a text and its detector hits trigger.
 
-
-def rule_matches_sql(rules: list[Rule], hay: str, hits: str, whole_token: bool = False) -> str:
-    """SQL for the array of rules a row triggers, in priority order (ties by ordinal).
-
-    ``hay`` names the lower-cased haystack column and ``hits`` the lower-cased
-    detector hits. A rule fires when a keyword, lower-cased, is a substring of
-    the haystack (or a whole token of it, for ASCII keywords when
-    ``whole_token``), or when a detector name it lists is among the hits or is
-    a substring of the haystack.
+    A rule fires when a keyword, lower-cased, is a substring of the text (or a whole token of it, for
+    ASCII keywords when ``whole_token``), or when a detector name it lists is among the hits or is a
+    substring of the text. ``rules`` are in match order.
     """
+
+    def __init__(self, rules: tuple[Rule, ...], whole_token: bool):
+        self._triggers, entries, self._by_detector = [], [], defaultdict(set)
+        for place, rule in enumerate(rules):
+            names = [("keyword:", k.lower(), k.lower()) for k in rule.keywords] + [("regex:", x, x.lower()) for x in rule.regex_features]
+            for kind, shown, sought in names:
+                item = place, len(self._triggers)
+                self._triggers.append(kind + shown)
+                entries.append((sought, item, whole_token and kind == "keyword:" and sought.isascii()))
+                if kind == "regex:":
+                    self._by_detector[sought].add(item)
+        self._keywords = KeywordIndex(entries)
+        lists, text = pa.list_(pa.string()), pa.string()
+        self._before = {"rule_ordinal": pa.array([r.ordinal for r in rules], pa.int32()), "rule_id": pa.array([r.rule_id for r in rules], text),
+                        "priority": pa.array([r.priority for r in rules], pa.int32()), "minimum_level": pa.array([r.minimum_level for r in rules], text)}
+        self._after = {c: pa.array([list(getattr(r, c)) for r in rules], lists) for c in ("risk_tags", "legal_basis", "controls")}
+        self._after["review_required"] = pa.array([r.review_required for r in rules], pa.bool_())
+        self._after |= {c: pa.array([getattr(r, c) for r in rules], text) for c in ("category_level1", "category_level2", "explanation")}
+
+    def match(self, texts: pa.Array, hits: pa.Array) -> pa.Array:
+        """For each text the rules it triggers, in order and with what triggered them."""
+        places, ends, triggers, trigger_ends = [], [0], [], [0]
+        for text, names in zip(texts.to_pylist(), hits.to_pylist()):
+            fired = self._keywords.find(text or "")
+            for name in names or ():
+                fired |= self._by_detector.get(name, set())
+            for place, items in groupby(sorted(fired), lambda item: item[0]):
+                places.append(place)
+                triggers += [self._triggers[k] for _, k in items]
+                trigger_ends.append(len(triggers))
+            ends.append(len(places))
+        rows = pa.array(places, pa.int64())
+        matched_by = pa.ListArray.from_arrays(pa.array(trigger_ends, pa.int32()), pa.array(triggers, pa.string()))
+        columns = {c: v.take(rows) for c, v in self._before.items()} | {"matched_by": matched_by} | {c: v.take(rows) for c, v in self._after.items()}
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), names=list(columns)))
+
+
+@lru_cache(8)
+def _rule_index(rules: tuple[Rule, ...], whole_token: bool) -> RuleIndex:
+    """The index, made once in each worker process."""
+    return RuleIndex(rules, whole_token)
+
+
+def rule_matches(rules: list[Rule], text: Column, hits: Column, whole_token: bool = False) -> Column:
+    """The array of rules that a lower-cased text and lower-cased detector hits trigger, in the order of ``rules``."""
     if not rules:
-        return f"cast(array() as {MATCH_TYPE})"
-    structs = []
-    for r in rules:
-        triggers = [f"CASE WHEN {_keyword_sql(hay, k, whole_token)} THEN {sql_str('keyword:' + k)} END"
-                    for k in r.keywords]
-        triggers += [f"CASE WHEN array_contains({hits}, {sql_str(x.lower())}) OR contains({hay}, {sql_str(x.lower())}) "
-                     f"THEN {sql_str('regex:' + x)} END" for x in r.regex_features]
-        matched_by = f"array_compact(array({', '.join(triggers)}))" if triggers else "cast(array() as array<string>)"
-        structs.append(
-            "named_struct('rule_ordinal', cast(%d as int), 'rule_id', %s, 'priority', cast(%d as int), "
-            "'minimum_level', %s, 'matched_by', %s, 'risk_tags', %s, 'legal_basis', %s, 'controls', %s, "
-            "'review_required', %s, 'category_level1', %s, 'category_level2', %s, 'explanation', %s)" % (
-                r.ordinal, sql_str(r.rule_id), r.priority, sql_str(r.minimum_level), matched_by,
-                sql_str_array(r.risk_tags), sql_str_array(r.legal_basis), sql_str_array(r.controls),
-                "true" if r.review_required else "false", sql_str(r.category_level1),
-                sql_str(r.category_level2), sql_str(r.explanation)))
-    return f"filter(array({', '.join(structs)}), m -> size(m.matched_by) > 0)"
+        return F.array().cast(MATCH_TYPE)
+    catalog = tuple(rules)
+
+    def match(texts: pa.Array, names: pa.Array) -> pa.Array:
+        return _rule_index(catalog, whole_token).match(texts, names)
+
+    return F.arrow_udf(match, MATCH_TYPE)(text, hits)
 
 
 def add_rule_matches(fields: DataFrame, rules: list[Rule], whole_token: bool = False,
                      out: str = "matches") -> DataFrame:
     """Add the ``matches`` array; ``fields`` needs the record columns and ``patterns``."""
-    staged = fields.select("*", rule_haystack().alias("_hay"),
-                           F.transform("patterns", lambda x: F.lower(x)).alias("_hits"))
-    return staged.withColumn(out, F.expr(rule_matches_sql(rules, "_hay", "_hits", whole_token))).drop("_hay", "_hits")
+    return fields.withColumn(out, rule_matches(rules, rule_haystack(), F.transform("patterns", lambda x: F.lower(x)), whole_token))
 
 
 def explode_matches(fields: DataFrame, key: str = "record_id") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldgrade.operators import evaluation as ev
 from fieldgrade.operators.classify import category_of, classify_fields
+from fieldgrade.operators.grading import UNKNOWN
 from fieldgrade.operators.model import predict_top_k
 from fieldgrade.plans.analysis import checkpointed, train_on_labelled
 from fieldgrade.sources.catalogs import Detector, Policy
@@ -36,10 +37,12 @@ def holdout(spark: SparkSession, enriched: DataFrame, path: str, policies: list[
 
 
 def evaluation_tables(pred: DataFrame, facts: dict, policies: list[Policy] | None) -> dict[str, DataFrame]:
+    """The evaluation sheets. A label without a policy has the category of the unknown policy, if there is one."""
     cats = policies or []
-    predictions = pred.select("*", category_of(F.col("expected_label"), cats).alias("expected_category"),
+    unknown = next((F.lit(p.category) for p in cats if p.label_id == UNKNOWN), None)
+    predictions = pred.select("*", category_of(F.col("expected_label"), cats, unknown).alias("expected_category"),
                               F.col("label").alias("predicted_label"),
-                              F.col("category").alias("predicted_category"),
+                              category_of(F.col("label"), cats, unknown).alias("predicted_category"),
                               (F.col("expected_label") == F.col("label")).alias("is_correct"))
     # A small table that every sheet derives from; stored so that none counts the predictions again.
     pairs = checkpointed(ev.pair_counts(predictions))

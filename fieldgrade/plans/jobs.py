@@ -22,7 +22,7 @@ from fieldgrade.plans import warehouse as wh
 from fieldgrade.session import work_path
 from fieldgrade.sources import catalogs, harvest, inventory
 from fieldgrade.sources.files import write_report_csv, write_report_json
-from fieldgrade.sources.tables import read_table
+from fieldgrade.sources.tables import read_table, spread
 
 
 # ------------------------------------------------------------------ inputs
@@ -46,7 +46,7 @@ def _policies(spark: SparkSession, data_dir: str):
 
 def normalize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed field records, one per distinct valid inventory observation."""
-    return inventory.normalize_fields(read_table(spark, data_dir, "field_records"))
+    return inventory.normalize_fields(spread(read_table(spark, data_dir, "field_records")))
 
 
 def quarantine_invalid_fields(spark: SparkSession, data_dir: str) -> DataFrame:

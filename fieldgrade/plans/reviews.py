@@ -15,7 +15,6 @@ from fieldgrade.operators.rules import add_rule_matches
 from fieldgrade.plans import analysis, jobs
 from fieldgrade.plans.warehouse import rule_scan
 from fieldgrade.session import work_path
-from fieldgrade.sources.catalogs import collect_catalog
 from fieldgrade.sources.inventory import FIELD_KEY
 from fieldgrade.sources.tables import read_table
 
@@ -35,7 +34,7 @@ def steward_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each spelling trains a class of its own; ``has_policy`` tells which of them the label catalog knows.
     """
-    known = [r["label_id"] for r in collect_catalog(jobs.load_label_catalog(spark, data_dir).select("label_id"), "label catalog")]
+    known = [r["label_id"] for r in jobs.load_label_catalog(spark, data_dir).select("label_id").collect()]
     labels = (jobs._labelled(spark, data_dir).groupBy(*FIELD_KEY, "label")
               .agg(F.count("*").alias("record_count"), F.max("scanned_at").alias("last_scanned_at")))
     several = F.count("*").over(Window.partitionBy(*FIELD_KEY)) > 1
@@ -71,7 +70,7 @@ def implied_levels(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The highest policy level among the labels that each detector speaks for."""
     level = base_level(F.col("default_level"), F.col("is_sensitive_personal_info"), F.col("is_personal_info"), F.col("important_data_hint"))
     policies = jobs.load_label_catalog(spark, data_dir).select("label_id", level.alias("level"), level_rank(level).alias("rank"))
-    of = {r["label_id"]: (r["rank"], r["level"]) for r in collect_catalog(policies, "label catalog")}
+    of = {r["label_id"]: (r["rank"], r["level"]) for r in policies.collect()}
     known = {d.name: [of[label] for label, _ in d.boosts if label in of] for d in jobs._detectors(spark, data_dir)}
     return {name: max(levels, key=lambda x: x[0])[1] for name, levels in known.items() if levels}
 

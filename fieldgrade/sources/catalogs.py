@@ -1,9 +1,7 @@
 """Label policies, risk rules and format detectors.
 
-Catalogs are small configuration tables. They are typed here as DataFrames;
-operators that need them as literal expressions collect them once through
-:func:`collect_catalog`, which refuses a catalog larger than a set bound, so
-nothing that grows with the data is ever pulled to the driver.
+Catalogs are configuration that people keep. They do not grow with the data, so they are read whole and
+sent to every task with the code that uses them.
 """
 
 from __future__ import annotations
@@ -15,17 +13,6 @@ from pyspark.sql import functions as F
 
 from fieldgrade.functions.text import catalog_flag, pipe_list, strip, text_or_empty
 
-# Catalogs are configuration, not data; this bounds what may be collected.
-MAX_CATALOG_ROWS = 100_000
-
-
-def collect_catalog(df: DataFrame, what: str, limit: int = MAX_CATALOG_ROWS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a catalog")
-    return rows
-
-
 def _trimmed(col: str):
     return strip(text_or_empty(col))
 
@@ -97,8 +84,7 @@ class Detector:
 
 def load_detectors(raw: DataFrame) -> list[Detector]:
     """The detectors in output (``line_no``) order, as driver-side configuration."""
-    rows = collect_catalog(raw.select("detector_name", "pattern", "evidence", "weight",
-                                      "boosts", "line_no"), "detectors", 10_000)
+    rows = raw.select("detector_name", "pattern", "evidence", "weight", "boosts", "line_no").collect()
     out = []
     for r in sorted(rows, key=lambda r: (r["line_no"], r["detector_name"])):
         boosts = tuple((b["label_id"], float(b["weight"])) for b in (r["boosts"] or []))
@@ -126,7 +112,7 @@ class Rule:
 
 def collect_rules(rules: DataFrame) -> list[Rule]:
     """Typed rules (from :func:`load_risk_rules`) in match order: priority descending, then ordinal."""
-    rows = collect_catalog(rules, "risk rules")
+    rows = rules.collect()
     out = [Rule(r["ordinal"], r["rule_id"], r["priority"], tuple(r["keywords"]), tuple(r["regex_features"]),
                 r["output_category_level1"], r["output_category_level2"], r["minimum_level"],
                 tuple(r["risk_tags"]), tuple(r["legal_basis"]), r["explanation"], tuple(r["controls"]),
@@ -148,7 +134,7 @@ class Policy:
 
 def collect_policies(policies: DataFrame) -> list[Policy]:
     """Typed policies (from :func:`load_label_catalog`) ordered by label id."""
-    rows = collect_catalog(policies, "label catalog")
+    rows = policies.collect()
     return sorted((Policy(r["label_id"], r["category"], r["default_level"], r["is_personal_info"],
                           r["is_sensitive_personal_info"], r["important_data_hint"],
                           tuple(r["controls"]), tuple(r["keywords"])) for r in rows),

@@ -85,9 +85,25 @@ def invalid_reason(table_name: Column, column_name: Column) -> Column:
             .when(_is_blank(column_name), F.lit("missing_column_name")))
 
 
+#: Bits of the filter that tells repeated ids, half a megabyte.
+FILTER_BITS = 1 << 22
+
+
 def distinct_observations(raw: DataFrame, key: str = "record_id") -> DataFrame:
-    """Rows without redeliveries, which are exact copies: whole rows are compared, by hash and without a sort."""
-    return raw.repartition(key).distinct()
+    """Rows without redeliveries, which are exact copies with the same key.
+
+    Only keys are shuffled to find the repeated ones. These set bits in a filter of fixed size, and only
+    rows whose key meets a set bit are then shuffled and compared as a whole. With very many repeats most
+    bits are set and more rows move; the result stays the same.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    repeated = raw.groupBy(key).count().where("count > 1").select(F.shiftright(place, 6).alias("id"), (place % 64).cast("int").alias("bit"))
+    words = repeated.groupBy("id").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("word"))
+    dense = raw.sparkSession.range(FILTER_BITS // 64).join(words, "id", "left").select("id", F.coalesce("word", F.lit(0)).alias("word"))
+    bits = dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "word"))), lambda w: w["word"])).scalar()
+    word = F.element_at(bits, (F.shiftright(place, 6) + 1).cast("int"))
+    maybe_repeated = F.call_function("getbit", word, (place % 64).cast("int")) == 1
+    return raw.where(~maybe_repeated).union(raw.where(maybe_repeated).repartition(key).distinct())
 
 
 def typed_fields(raw: DataFrame, key: str = "record_id", keep: list[str] | None = None) -> DataFrame:

@@ -5,18 +5,25 @@ from __future__ import annotations
 import pytest
 
 from fieldgrade.plans import jobs
+from fieldgrade.sources import inventory
+from fieldgrade.sources.inventory import normalize_fields
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["warehouse_sensitivity_scan", "match_risk_rules", "aggregate_findings",
-                                  "grade_labelled_fields", "catalog_boosts", "profile_columns",
-                                  "pattern_match_ratios", "normalize_advice", "build_features"])
-def test_no_python_and_no_nested_loop_join(spark, small_dir, name):
+@pytest.mark.parametrize(("name", "lookups"), [
+    ("warehouse_sensitivity_scan", 1), ("match_risk_rules", 2), ("aggregate_findings", 2), ("grade_labelled_fields", 2), ("catalog_boosts", 1),
+    ("profile_columns", 0), ("pattern_match_ratios", 0), ("normalize_advice", 0), ("build_features", 0)])
+def test_python_only_looks_up_keywords_and_no_nested_loop_join(spark, small_dir, name, lookups):
+    """Keywords of a catalog are looked up once for each row, in Arrow batches; everything else stays in the JVM.
+
+    Repeated observations have a branch of their own, so some plans name the lookup twice.
+    """
     plan = _plan(getattr(jobs, name)(spark, small_dir))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+    assert plan.count("ArrowEvalPython") == lookups
+    for bad in ("BatchEvalPython", "MapInArrow", "MapInPandas", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan, (name, bad)
 
 
@@ -39,3 +46,26 @@ def test_policy_lookup_is_broadcast(spark, small_dir):
 @pytest.mark.parametrize("name", ["profile_columns", "approx_profile_columns", "normalize_fields"])
 def test_repeats_are_removed_by_hash(spark, small_dir, name):
     assert "SortAggregate" not in _plan(getattr(jobs, name)(spark, small_dir))
+
+
+def _operators(node) -> list[str]:
+    """The names of a physical operator and all below it, subqueries left out."""
+    children = node.children()
+    return [node.nodeName(), *(name for k in range(children.size()) for name in _operators(children.apply(k)))]
+
+
+def test_only_ids_and_repeated_rows_are_shuffled(spark, small_dir):
+    fields = normalize_fields(spark.read.parquet(f"{small_dir}/field_records.parquet"))
+    union = fields._jdf.queryExecution().sparkPlan()
+    assert union.nodeName() == "Union"
+    once, repeated = (_operators(union.children().apply(k)) for k in (0, 1))
+    assert "Exchange" not in once and "Filter" in once and "Exchange" in repeated
+    assert fields.count() == fields.distinct().count() == fields.select("record_id").distinct().count()
+
+
+def test_repeats_are_found_whatever_the_filter_says(spark, monkeypatch):
+    """With a filter of 64 bits almost every row seems repeated."""
+    monkeypatch.setattr(inventory, "FILTER_BITS", 64)
+    rows = [(k, f"row {k}") for k in range(500)] + [(k, f"row {k}") for k in range(0, 500, 3)] + [(None, "x"), (None, "x")]
+    kept = inventory.distinct_observations(spark.createDataFrame(rows, "record_id long, text string"))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, set(rows)))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,13 +79,10 @@ def test_strict_split_fails_on_small_parts(spark):
 
 
 def test_changed_detectors_change_the_result(spark, small_dir, tmp_path):
-    folder = tmp_path / "data"
-    shutil.copytree(small_dir, folder)
-    before = jobs.pattern_match_ratios(spark, str(folder)).select("detector_name").distinct().count()
-    one = spark.read.parquet(f"{small_dir}/detectors.parquet").limit(1)
-    (folder / "detectors.parquet").unlink()
-    one.write.parquet(str(folder / "detectors.parquet"))
-    assert before > 1 and jobs.pattern_match_ratios(spark, str(folder)).select("detector_name").distinct().count() == 1
+    before = jobs.pattern_match_ratios(spark, small_dir).select("detector_name").distinct().count()
+    spark.read.parquet(f"{small_dir}/cell_values.parquet").write.parquet(str(tmp_path / "cell_values.parquet"))
+    spark.read.parquet(f"{small_dir}/detectors.parquet").limit(1).write.parquet(str(tmp_path / "detectors.parquet"))
+    assert before > 1 and jobs.pattern_match_ratios(spark, str(tmp_path)).select("detector_name").distinct().count() == 1
 
 
 def test_report_scores_by_hand(spark):
@@ -101,6 +97,11 @@ def test_holdout_sheet_and_accuracy(spark, mid_dir):
     sheet = jobs.holdout_predictions(spark, mid_dir).cache()
     right = sheet.where("is_correct").count() / sheet.count()
     assert right >= 0.70
+    of = {r.label_id: r.category for r in jobs.load_label_catalog(spark, mid_dir).collect()}
+    rows = sheet.collect()
+    assert any(r.expected_label not in of for r in rows)
+    for r in rows:
+        assert (r.expected_category, r.predicted_category) == tuple(of.get(x, of["unknown"]) for x in (r.expected_label, r.predicted_label))
     assert all(sheet.where(F.col(c) != "").count() for c in ("top_candidates", "evidence_features", "predicted_category", "expected_category"))
     pairs = {(r.expected_label, r.predicted_label): r["count"] for r in sheet.groupBy("expected_label", "predicted_label").count().collect()}
     matrix = {(r.expected_label, r.predicted_label): r.pair_count for r in jobs.confusion_matrix(spark, mid_dir).where("pair_count > 0").collect()}

@@ -21,7 +21,7 @@ from fieldgrade.llm.corpus import documents, prefix_hash, rows_of, sliding_least
 
 LENGTH = 200
 #: Bytes that are hashed at once; every byte takes some hundred bytes of memory meanwhile.
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 19
 
 
 def half_hashes(texts: pa.Array, half: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

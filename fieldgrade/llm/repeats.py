@@ -106,17 +106,21 @@ def repeated(docs: DataFrame, hash_steps: Callable[[Iterator[pa.RecordBatch]], I
                                                  names=["bucket", "once", "ids", "counts", "places", "more"])
 
     def settle(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        once = np.concatenate([from_low_bytes(r["once"], width) for r in rows])
-        every = np.sort(np.concatenate([once, *(from_low_bytes(r["more"], width) for r in rows)]))
-        again, at, kept = among(once, np.unique(every[1:][every[1:] == every[:-1]])), 0, []
-        for r in rows:
-            places = unpack(r["places"])
+        # One packed column after another is read, and none is held longer than needed.
+        column = lambda name: table[name].to_pylist()
+        sizes = [len(x) // width for x in column("once")]
+        once = from_low_bytes(b"".join(column("once")), width)
+        every = np.concatenate((once, from_low_bytes(b"".join(column("more")), width)))
+        every.sort()
+        again = among(once, np.unique(every[1:][every[1:] == every[:-1]]))
+        del once, every
+        at, kept = 0, []
+        for n, packed_ids, counts, packed_places in zip(sizes, column("ids"), column("counts"), column("places"), strict=True):
+            places = unpack(packed_places)
             if len(places):
-                n = len(r["once"]) // width
                 keep = again[at:at + n] if n else np.ones(len(places), bool)
                 at += n
-                kept.append((np.repeat(unpack(r["ids"]), unpack(r["counts"]))[keep], places[keep]))
+                kept.append((np.repeat(unpack(packed_ids), unpack(counts))[keep], places[keep]))
         ids, places = (np.concatenate([k[j] for k in kept] or [np.zeros(0, np.int64)]) for j in (0, 1))
         part = mixed(ids.view(np.uint64)) % np.uint64(parts)
         order = np.lexsort((ids, part))

@@ -34,17 +34,6 @@ def test_count_for(n: int, test_share: float | int, labels: int | None) -> int:
     return t
 
 
-def largest_remainder(counts: dict[str, int], total: int) -> dict[str, int]:
-    """Per-label quotas ⌊q⌋ or ⌈q⌉ with q = total·n_c/n, summing to ``total``; ties to the smaller label."""
-    n = sum(counts.values())
-    base = {k: (total * c) // n for k, c in counts.items()}
-    rest = total - sum(base.values())
-    order = sorted(counts, key=lambda k: (-((total * counts[k]) % n), k))
-    for k in order[:rest]:
-        base[k] += 1
-    return base
-
-
 def _seeded(key: str, seed: int):
     """A portable seeded hash in [0, 2^60): the first 15 hex digits of md5("<seed>:<key>")."""
     text = F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))
@@ -59,38 +48,56 @@ def split(labelled: DataFrame, key: str = "record_id", label: str = "label", tes
     back to a plain seeded split otherwise; ``True`` requires stratification, and a
     part that would be smaller than the number of labels is then an error.
     """
-    counts = {r[label]: int(r["count"]) for r in labelled.groupBy(label).count().toLocalIterator()}
-    n = sum(counts.values())
-    n_labels = len(counts)
-    can_stratify = n_labels > 0 and min(counts.values()) >= 2
+    counts = labelled.groupBy(F.col(label).alias("_g")).agg(F.count("*").alias("_c"))
+    n, n_labels, least = counts.agg(F.coalesce(F.sum("_c"), F.lit(0)), F.count("*"), F.min("_c")).first()
+    can_stratify = n_labels > 0 and least >= 2
     if stratify is True and not can_stratify:
         raise ValueError("every label needs at least 2 rows for a stratified split")
     strat = can_stratify if stratify is None else stratify
     t = test_count_for(n, test_share, n_labels if strat and stratify is None else None)
     if strat and (t < n_labels or n - t < n_labels):
         raise ValueError("each part needs at least one row per label")
-    quotas = largest_remainder(counts, t) if strat else {"__all__": t}
-    group = F.col(label) if strat else F.lit("__all__")
-    spark = labelled.sparkSession
-    quota_df = spark.createDataFrame(list(quotas.items()), "_g string, _quota long")
+    everything = labelled.sparkSession.createDataFrame([("__all__", t)], "_g string, _quota long")
     h = _seeded(key, seed)
-    rows = labelled.select(key, label, group.alias("_g"), h.alias("_h"),
+    rows = labelled.select(key, label, (F.col(label) if strat else F.lit("__all__")).alias("_g"), h.alias("_h"),
                            F.shiftright(h, HASH_BITS - HASH_BUCKET_BITS).alias("_b"))
-    hist = rows.groupBy("_g", "_b").agg(F.count("*").alias("_n"))
-    cum_w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_n").over(cum_w)).join(quota_df, "_g")
-    boundary = hist.where((F.col("_quota") > 0) & (F.col("_cum") >= F.col("_quota"))).groupBy("_g").agg(
-        F.min_by(F.struct("_b", (F.col("_quota") - (F.col("_cum") - F.col("_n"))).alias("_need")), "_b").alias("x"))
-    boundary = boundary.select("_g", F.col("x._b").alias("_bb"), F.col("x._need").alias("_need"))
-    tagged = rows.join(boundary, "_g", "left")
-    settled = tagged.where(F.col("_bb").isNull() | (F.col("_b") != F.col("_bb"))).select(
-        key, label, F.coalesce(F.col("_b") < F.col("_bb"), F.lit(False)).alias("is_test"))
-    edge = tagged.where(F.col("_b") == F.col("_bb"))
-    rank = F.row_number().over(Window.partitionBy("_g").orderBy("_h", key))
-    edge = edge.withColumn("_r", rank).select(key, label, (F.col("_r") <= F.col("_need")).alias("is_test"))
+    parts = first_of_each(rows, largest_remainder(counts, n, t) if strat else everything, "_h", key)
     facts = {"sample_count": n, "test_count": t, "train_count": n - t, "label_count": n_labels,
-             "stratified": strat, "test_size": float(test_share), "random_state": seed, "labels": sorted(counts)}
-    return settled.unionByName(edge), facts
+             "stratified": strat, "test_size": float(test_share), "random_state": seed, "labels": counts.select(F.col("_g").alias("label"))}
+    return parts.select(key, label, F.col("_first").alias("is_test")), facts
+
+
+def first_of_each(rows: DataFrame, quotas: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with ``_first``: whether a row is among the first ``_quota`` of its group ``_g``.
+
+    ``_b`` is a bucket that rises with ``order``. Rows are counted by bucket, and only the bucket in
+    which a group's quota ends is ranked, so no task ranks a whole group.
+    """
+    so_far = F.sum("_n").over(Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    filled = rows.groupBy("_g", "_b").agg(F.count("*").alias("_n")).withColumn("_cum", so_far).join(quotas, "_g")
+    last = filled.where((F.col("_quota") > 0) & (F.col("_cum") >= F.col("_quota"))).groupBy("_g").agg(
+        F.min_by(F.struct(F.col("_b").alias("_last"), (F.col("_quota") - F.col("_cum") + F.col("_n")).alias("_need")), "_b").alias("_x"))
+    tagged = rows.join(last.select("_g", "_x.*"), "_g", "left")
+    ranked = F.row_number().over(Window.partitionBy("_g").orderBy(*order)) <= F.col("_need")
+    return (tagged.where(~F.col("_b").eqNullSafe(F.col("_last"))).withColumn("_first", F.coalesce(F.col("_b") < F.col("_last"), F.lit(False)))
+            .unionByName(tagged.where(F.col("_b") == F.col("_last")).withColumn("_first", ranked)))
+
+
+def largest_remainder(counts: DataFrame, n: int, total: int) -> DataFrame:
+    """``_g, _quota``: shares of ``total`` in proportion to each label's count ``_c`` out of ``n``.
+
+    Shares are rounded down, and what is left goes to the labels with the largest remainders, ties to
+    the smaller label.
+    """
+    product = F.col("_c").cast("decimal(19,0)") * F.lit(total).cast("decimal(19,0)")
+    shares = counts.select("_g", (product % n).cast("long").alias("_r"), F.col("_c")).withColumn(
+        "_whole", ((product - F.col("_r")) / n).cast("long"))
+    rest = total - shares.agg(F.sum("_whole")).first()[0]
+    late = (F.lit(n) - F.col("_r")).alias("_late")
+    ranked = shares.select(F.lit("").alias("_g"), F.col("_g").alias("_label"), "_whole", late,
+                           F.floor((F.lit(n) - F.col("_r")) / n * (1 << HASH_BUCKET_BITS)).alias("_b"))
+    one = counts.sparkSession.createDataFrame([("", rest)], "_g string, _quota long")
+    return first_of_each(ranked, one, "_late", "_label").select(F.col("_label").alias("_g"), (F.col("_whole") + F.col("_first").cast("long")).alias("_quota"))
 
 
 def pair_counts(predictions: DataFrame) -> DataFrame:
@@ -98,12 +105,10 @@ def pair_counts(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("expected_label", "predicted_label").agg(F.count("*").alias("pair_count"))
 
 
-def confusion_matrix(pairs: DataFrame, labels: list[str]) -> DataFrame:
-    """All L² (expected, predicted) pairs of ``labels`` with counts, zero-filled."""
-    spark = pairs.sparkSession
-    lab = spark.createDataFrame([(x,) for x in labels], "expected_label string")
-    grid = lab.select("expected_label", F.explode(F.array(*[F.lit(x) for x in labels])).alias("predicted_label")) \
-        if labels else lab.withColumn("predicted_label", F.lit(None).cast("string"))
+def confusion_matrix(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All L² (expected, predicted) pairs of ``labels`` (label) with counts, zero-filled."""
+    every = labels.agg(F.collect_list("label")).scalar()
+    grid = labels.select(F.col("label").alias("expected_label"), F.explode(every).alias("predicted_label"))
     return grid.join(pairs, ["expected_label", "predicted_label"], "left").select(
         "expected_label", "predicted_label", F.coalesce("pair_count", F.lit(0)).cast("long").alias("pair_count"))
 

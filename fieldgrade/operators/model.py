@@ -127,7 +127,9 @@ def train(spark: SparkSession, training: DataFrame, path: str, key: str = "recor
     n_rows = int(check["n"])
     if n_rows == 0:
         raise ValueError("no training rows")
-    tf = term_counts(training, key, ("label",))
+    # Read three times: for the vocabulary, the norms and the weights.
+    term_counts(training, key, ("label",)).write.mode("overwrite").parquet(f"{path}/_terms")
+    tf = spark.read.parquet(f"{path}/_terms")
     fit_vocabulary(tf, key, n_rows).write.mode("overwrite").parquet(f"{path}/vocab")
     vocab = spark.read.parquet(f"{path}/vocab")
     v_size = vocab.count()

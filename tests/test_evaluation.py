@@ -39,7 +39,7 @@ def test_split_is_seeded_and_quotas_are_exact(spark):
     p1, facts = ev.split(df)
     p2, _ = ev.split(df)
     assert sorted(p1.collect()) == sorted(p2.collect())
-    quotas = ev.largest_remainder({"a": 37, "b": 101, "c": 2, "d": 60}, facts["test_count"])
+    quotas = shares({"a": 37, "b": 101, "c": 2, "d": 60}, facts["test_count"])
     got = {r["label"]: r["c"] for r in p1.where("is_test").groupBy("label").agg(F.count("*").alias("c")).collect()}
     assert got == {k: v for k, v in quotas.items() if v}
     assert sum(quotas.values()) == facts["test_count"] == 80
@@ -47,6 +47,23 @@ def test_split_is_seeded_and_quotas_are_exact(spark):
     assert sorted(p3.collect()) != sorted(p1.collect())
 
 
+def shares(counts: dict[str, int], total: int) -> dict[str, int]:
+    """Largest-remainder shares of ``total``, one label after another."""
+    n = sum(counts.values())
+    quota = {k: total * c // n for k, c in counts.items()}
+    for k in sorted(counts, key=lambda k: (-(total * counts[k] % n), k))[:total - sum(quota.values())]:
+        quota[k] += 1
+    return quota
+
+
+def test_quotas_of_many_labels_with_equal_remainders(spark):
+    counts = {f"l{k:04d}": 2 + k % 7 * (k % 3) for k in range(3000)}
+    table = spark.createDataFrame(list(counts.items()), "_g string, _c long")
+    n = sum(counts.values())
+    for total in (n * 2 // 5, 3000, 3001, n - 3000):
+        assert dict(ev.largest_remainder(table, n, total).collect()) == shares(counts, total)
+
+
 def test_catalog_split_needs_two_rows_per_label(spark):
     with pytest.raises(ValueError):
         ev.split(_labelled(spark, {"a": 3, "b": 1}), stratify=True)
@@ -55,7 +72,7 @@ def test_catalog_split_needs_two_rows_per_label(spark):
 def test_metrics_from_confusion(spark):
     preds = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b"), ("c", "b")],
                                   "expected_label string, predicted_label string")
-    conf = ev.confusion_matrix(ev.pair_counts(preds), ["a", "b", "c"])
+    conf = ev.confusion_matrix(ev.pair_counts(preds), spark.createDataFrame([("a",), ("b",), ("c",)], "label string"))
     assert conf.count() == 9 and conf.agg(F.sum("pair_count")).first()[0] == 4
     rep = {r["label"]: r for r in ev.classification_report(conf).collect()}
     assert rep["a"]["precision"] == 1.0 and rep["a"]["recall"] == 0.5

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrade.functions.levels import level_rank
 from fieldgrade.operators.patterns import detect_patterns
 from fieldgrade.operators.rules import add_rule_matches, findings_columns
 from fieldgrade.sources.catalogs import Detector, Rule
+from fieldgrade.sources.harvest import harvest_database
 
 
 def rule_scan(fields: DataFrame, detectors: list[Detector], rules: list[Rule],
@@ -26,6 +27,12 @@ def warehouse_sensitivity(fields: DataFrame, detectors: list[Detector], rules: l
                           "review_required", "patterns")
 
 
+def database_sensitivity(spark: SparkSession, database: str, detectors: list[Detector], rules: list[Rule]) -> DataFrame:
+    """Grade every column of a catalog database by rules, from its names, types, comments and three smallest cell texts."""
+    return rule_scan(harvest_database(spark, database), detectors, rules).select(
+        "table_name", "table_comment", "column_name", "column_comment", "data_type", F.col("rule_level").alias("level"), "matched_rules", "review_required")
+
+
 def sensitivity_by_table(scan: DataFrame) -> DataFrame:
     """Per (database, table): column counts by level, unmatched and review columns, highest level."""
     lvl = F.col("level")

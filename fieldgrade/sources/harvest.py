@@ -1,10 +1,11 @@
 """Field records harvested from real tables instead of a hand-written inventory.
 
-Two harvesters build the same record shape:
+Three harvesters build the same record shape:
 
 * :func:`harvest_fields` from an information-schema catalog and a long table
   of harvested cells (``column_uid, row_no, cell_value``);
-* :func:`harvest_table_fields` from the schema and cells of DataFrames.
+* :func:`harvest_table_fields` from the schema and cells of DataFrames;
+* :func:`harvest_database` from the tables, columns and comments that Spark's catalog lists for a database.
 
 Samples are bounded (k per column). The k smallest per column are found with a
 ranking window that Spark plans as a partial group limit before the shuffle,
@@ -13,7 +14,7 @@ so a column holding a large share of all cells sends at most k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,20 +83,42 @@ def cell_text(col: Column, dtype: T.DataType) -> Column | None:
     return col.cast("string")
 
 
-def harvest_table_fields(tables: dict[str, DataFrame], k: int = DEFAULT_SAMPLES) -> DataFrame:
+def harvest_database(spark: SparkSession, database: str, k: int = DEFAULT_SAMPLES) -> DataFrame:
+    """One field per column of every table and view of a catalog database, with the comments that the catalog holds.
+
+    Tables without rows are included. Temporary views, which belong to no database, are not. A database
+    without any column is an error.
+    """
+    quoted = lambda name: f"`{name.replace('`', '``')}`"
+    tables, comments = {}, {}
+    for table in spark.catalog.listTables(quoted(database)):
+        if not table.isTemporary:
+            name = f"{quoted(database)}.{quoted(table.name)}"
+            tables[table.name] = spark.table(name)
+            comments |= {(table.name, column.name): column.description for column in spark.catalog.listColumns(name)}
+            comments[table.name, None] = table.description
+    if not any(df.columns for df in tables.values()):
+        raise ValueError(f"database {database} has no columns to harvest")
+    return harvest_table_fields(tables, k, comments)
+
+
+def harvest_table_fields(tables: dict[str, DataFrame], k: int = DEFAULT_SAMPLES,
+                         comments: dict[tuple[str, str | None], str | None] | None = None) -> DataFrame:
     """One field per column of each DataFrame, with the k smallest non-empty cell
     texts (code-point order, repeats kept) as samples.
 
+    ``comments`` are those of columns, by table and column, and of tables, by table and None.
+
     All tables are unpivoted into one long ``(table, column, text)`` table so a
     single job ranks the cells of every column.
     """
-    meta_rows, longs = [], []
+    meta_rows, longs, comments = [], [], comments or {}
     for tname, df in tables.items():
         texts = []
         for pos, f in enumerate(df.schema.fields):
             # Spark's name for the SQL type timestamp without a time zone.
             dtype = f.dataType.simpleString().lower().replace("timestamp_ntz", "timestamp")
-            meta_rows.append((tname, f.name, pos + 1, dtype))
+            meta_rows.append((tname, comments.get((tname, None)) or "", f.name, comments.get((tname, f.name)) or "", pos + 1, dtype))
             t = cell_text(F.col(f"`{f.name}`"), f.dataType)
             if t is not None:
                 texts.append(F.struct(F.lit(f.name).alias("column_name"), t.alias("cell_text")))
@@ -103,7 +126,8 @@ def harvest_table_fields(tables: dict[str, DataFrame], k: int = DEFAULT_SAMPLES)
             longs.append(df.select(F.lit(tname).alias("table_name"),
                                    F.explode(F.array(*texts)).alias("c")).select("table_name", "c.*"))
     spark = next(iter(tables.values())).sparkSession
-    meta = spark.createDataFrame(meta_rows, "table_name string, column_name string, ordinal_position int, engine_type string")
+    meta = spark.createDataFrame(meta_rows, "table_name string, table_comment string, column_name string, column_comment string, "
+                                            "ordinal_position int, engine_type string")
     samples = None
     if longs:
         cells = longs[0]
@@ -121,8 +145,7 @@ def harvest_table_fields(tables: dict[str, DataFrame], k: int = DEFAULT_SAMPLES)
     s = F.coalesce(F.col("samples"), F.array().cast("array<string>"))
     return joined.select(
         F.concat_ws(".", "table_name", "column_name").alias("field_id"), "table_name",
-        F.lit("").alias("table_comment"), "column_name", F.lit("").alias("column_comment"),
-        reported_type(F.col("engine_type")).alias("data_type"),
+        "table_comment", "column_name", "column_comment", reported_type(F.col("engine_type")).alias("data_type"),
         F.coalesce(F.try_element_at(s, F.lit(1)), F.lit("")).alias("sample_value"), s.alias("samples"),
         F.lit("").alias("business_context"), F.lit(None).cast("boolean").alias("nullable"),
         F.lit(None).cast("boolean").alias("is_primary_key"), F.lit(None).cast("boolean").alias("is_unique"))

@@ -109,14 +109,13 @@ def classify_fields(features: DataFrame, model: Model, policies: list[Policy], d
     """
     with_boosts = features.withColumn("_boosts", F.map_from_entries(boosts_column(policies, detectors)))
     carry_all = tuple(dict.fromkeys((*carry, "patterns", "_boosts")))
-    p, labels = posteriors(with_boosts, model, key, carry_all)
-    lab = F.array(*[F.lit(x) for x in labels])
-    boosted = F.zip_with(lab, F.col("probs"), lambda l, pr: pr + F.coalesce(
+    p = posteriors(with_boosts, model, key, carry_all)
+    boosted = F.zip_with("labels", F.col("probs"), lambda l, pr: pr + F.coalesce(
         F.try_element_at(F.col("_boosts"), l), F.lit(0.0)))
     p = p.withColumn("_s", boosted)
     total = F.aggregate(F.col("_s"), F.lit(0.0), lambda a, v: a + v)
     p = p.withColumn("_score", F.when(total > 0, F.transform(F.col("_s"), lambda v: v / total)).otherwise(F.col("_s")))
-    entries = F.sort_array(F.zip_with(lab, F.col("_score"), lambda l, v: F.struct(
+    entries = F.sort_array(F.zip_with("labels", F.col("_score"), lambda l, v: F.struct(
         (-F.bround(v, 10)).alias("neg"), l.alias("label"), v.alias("value"))))
     p = p.withColumn("_r", entries)
     top = F.col("_r")[0]

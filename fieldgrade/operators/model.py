@@ -14,10 +14,10 @@ The model is four tables — ``vocab``, ``classes``, ``weights``, ``params`` —
 written as Parquet. Scoring never builds the dense classes × vocabulary
 matrix: ``Σ x·θ(c,·) = unseen(c)·Σx + Σ x·(θ(c,t) − unseen(c))``, and the
 second sum runs over the sparse (class, term) pairs, which are packed per term
-into one array aligned with the class list. A record's terms are joined to
+into blocks of neighbouring classes, only those that know the term. A record's terms are joined to
 that per-term table (broadcast when its checked size allows, else a shuffle
-join with adaptive skew handling) and folded with one partial aggregation
-keyed by the record, so rows grow with records × terms, not × classes. Training sums are
+join with adaptive skew handling) and folded with partial aggregations by record and block, whose
+width does not grow with the number of classes. Classes are a table throughout. Training sums are
 exact decimals and scoring sums fixed-point longs, so a model and its scores
 do not depend on partitioning or row order.
 """
@@ -39,9 +39,8 @@ REVIEW_THRESHOLD = 0.6
 TOP_K = 3
 # Largest per-term scoring table (rows × classes) that is broadcast to every task (~32 MB of doubles).
 MAX_BROADCAST_CELLS = 4_000_000
-# Up to this many classes the per-class sums are separate aggregate columns; beyond it they are
-# summed as (record, class) rows so the aggregation's width stays fixed.
-WIDE_SCORING_CLASSES = 256
+# Classes that are scored together; more sums in one aggregation would be too wide for generated code.
+CLASS_BLOCK = 32
 
 
 def terms(text: Column) -> Column:
@@ -93,9 +92,10 @@ class Model:
     def param(self, key: str) -> str:
         return {r["key"]: r["value"] for r in self.params.collect()}[key]
 
-    def labels(self) -> list[str]:
-        rows = self.classes.select("class_index", "label").collect()
-        return [r["label"] for r in sorted(rows, key=lambda r: r["class_index"])]
+    def class_list(self) -> Column:
+        """All classes in the order of their index, as one array that Spark reads from the table."""
+        order = F.sort_array(F.collect_list(F.struct("class_index", "label", "log_prior", "unseen_log_prob")))
+        return self.classes.agg(order).scalar()
 
 
 def fit_vocabulary(tf: DataFrame, key: str, n_rows: int) -> DataFrame:
@@ -166,56 +166,55 @@ def _by_label():
     return Window.orderBy("label")
 
 
-def scoring_table(model: Model, n_classes: int) -> DataFrame:
-    """``term, idf, deltas``: per term, θ(c,t) − unseen(c) for every class index (0 when absent)."""
-    w = model.weights.join(F.broadcast(model.classes.select("label", "class_index", "unseen_log_prob")), "label")
+def scoring_table(model: Model, slots: int = CLASS_BLOCK) -> DataFrame:
+    """``term, idf, blocks``: per term, θ(c,t) − unseen(c) for the classes of every block that knows the term (0 when absent)."""
+    w = model.weights.join(model.classes.select("label", "class_index", "unseen_log_prob"), "label")
     packed = w.groupBy("term").agg(F.map_from_entries(F.collect_list(
         F.struct("class_index", (F.col("log_prob") - F.col("unseen_log_prob")).alias("d")))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)),
-                        lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)))
-    return packed.join(model.vocab.select("term", "idf"), "term").select("term", "idf", dense.alias("deltas"))
+    known = F.array_distinct(F.transform(F.map_keys("m"), lambda c: F.floor(c / CLASS_BLOCK).cast("int")))
+    deltas = lambda b: F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda i: F.coalesce(F.try_element_at("m", b * CLASS_BLOCK + i), F.lit(0.0)))
+    blocks = F.transform(known, lambda b: F.struct(b.alias("block"), deltas(b).alias("deltas")))
+    return packed.join(model.vocab.select("term", "idf"), "term").select("term", "idf", blocks.alias("blocks"))
+
+
+def class_sums(weighted: DataFrame, key: str, classes: int) -> DataFrame:
+    """``key, ss, sr, sums``: per record the sums of its squared and plain raw weights, and of weight × delta for every class.
+
+    ``weighted`` holds ``key, raw, blocks`` for each term of a record.
+    """
+    raw, slots = F.col("raw"), min(classes, CLASS_BLOCK)
+    norms = [fixed_sum(raw * raw).alias("ss"), fixed_sum(raw).alias("sr")]
+    folded = lambda deltas: [fixed_sum(raw * deltas[i]).alias(f"d{i}") for i in range(slots)]
+    sums = F.array(*(F.col(f"d{i}") for i in range(slots)))
+    if classes <= CLASS_BLOCK:
+        return weighted.groupBy(key).agg(*norms, *folded(F.col("blocks")[0]["deltas"])).select(key, "ss", "sr", sums.alias("sums"))
+    # Every term counts once for the norms, in a block of its own.
+    none = F.struct(F.lit(-1).alias("block"), F.array_repeat(F.lit(0.0), slots).alias("deltas"))
+    rows = weighted.select(key, "raw", F.explode(F.concat(F.array(none), "blocks")).alias("b"))
+    blocks = rows.groupBy(key, F.col("b.block").alias("block")).agg(*norms, *folded(F.col("b.deltas"))).select(key, "block", "ss", "sr", sums.alias("sums"))
+    own = F.col("block") == -1
+    found = blocks.groupBy(key).agg(F.max(F.when(own, F.col("ss"))).alias("ss"), F.max(F.when(own, F.col("sr"))).alias("sr"),
+                                    F.map_from_entries(F.collect_list(F.struct("block", "sums"))).alias("by_block"))
+    every = F.transform(F.sequence(F.lit(0), F.lit((classes - 1) // CLASS_BLOCK)),
+                        lambda b: F.coalesce(F.try_element_at("by_block", b), F.array_repeat(F.lit(0.0), slots)))
+    return found.select(key, "ss", "sr", F.slice(F.flatten(every), 1, classes).alias("sums"))
 
 
 def class_scores(features: DataFrame, model: Model, key: str = "record_id",
-                 carry: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
-    """``key, *carry, scores``: joint log-likelihood per class (aligned with the returned labels).
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """``key, *carry, labels, scores``: the classes and the joint log-likelihood of each.
 
     Records without any vocabulary term keep the class priors.
     """
-    labels = model.labels()
-    k = len(labels)
-    cls = model.classes.select("class_index", "log_prior", "unseen_log_prob").collect()
-    cls = sorted(cls, key=lambda r: r["class_index"])
-    priors = [float(r["log_prior"]) for r in cls]
-    unseen = [float(r["unseen_log_prob"]) for r in cls]
-    v_size = int(model.param("vocab_size"))
-    table = _maybe_broadcast(scoring_table(model, k), v_size, k + 2)
-    tf = term_counts(features, key)
-    j = tf.join(table, "term")
+    classes = model.classes.count()
+    table = _maybe_broadcast(scoring_table(model, min(classes, CLASS_BLOCK)), int(model.param("vocab_size")), classes + 2)
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
-    j = j.select(key, raw.alias("raw"), "deltas")
-    aggs = [fixed_sum(F.col("raw") * F.col("raw")).alias("ss"), fixed_sum(F.col("raw")).alias("sr")]
-    if k <= WIDE_SCORING_CLASSES:
-        aggs += [fixed_sum(F.col("raw") * F.col("deltas")[i]).alias(f"d{i}") for i in range(k)]
-        sums = j.groupBy(key).agg(*aggs)
-        dsum = [F.col(f"d{i}") for i in range(k)]
-    else:
-        per_class = (j.select(key, "raw", F.posexplode("deltas").alias("c", "d"))
-                     .groupBy(key, "c").agg(fixed_sum(F.col("raw") * F.col("d")).alias("v")))
-        packed = per_class.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("c", "v"))).alias("_dv"))
-        sums = j.groupBy(key).agg(*aggs).join(packed, key)
-        dsum = [F.col("_dv")[i]["v"] for i in range(k)]
-    base = features.select(key, *carry).join(sums, key, "left")
-    norm = F.sqrt(F.col("ss"))
-    pri = F.array(*[F.lit(p) for p in priors])
-    uns = F.array(*[F.lit(u) for u in unseen])
-    if k <= WIDE_SCORING_CLASSES:
-        scores = F.array(*[F.lit(priors[i]) + F.coalesce(
-            (F.lit(unseen[i]) * F.col("sr") + dsum[i]) / norm, F.lit(0.0)) for i in range(k)])
-    else:
-        scores = F.transform(pri, lambda p, i: p + F.coalesce(
-            (uns[i] * F.col("sr") + F.col("_dv")[i]["v"]) / norm, F.lit(0.0)))
-    return base.select(key, *carry, scores.alias("scores")), labels
+    weighted = term_counts(features, key).join(table, "term").select(key, raw.alias("raw"), "blocks")
+    base = features.select(key, *carry).join(class_sums(weighted, key, classes), key, "left")
+    score = lambda c, d: c["log_prior"] + F.coalesce((c["unseen_log_prob"] * F.col("sr") + d) / F.sqrt("ss"), F.lit(0.0))
+    scored = base.withColumn("_classes", model.class_list()).withColumn(
+        "scores", F.zip_with("_classes", F.coalesce("sums", F.array().cast("array<double>")), score))
+    return scored.select(key, *carry, F.col("_classes.label").alias("labels"), "scores")
 
 
 def softmax6(scores: Column) -> Column:
@@ -226,19 +225,15 @@ def softmax6(scores: Column) -> Column:
     return F.transform(e, lambda v: round_half_even(v / z, 6))
 
 
-def posteriors(features: DataFrame, model: Model, key: str = "record_id",
-               carry: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
-    """``key, *carry, probs`` (6 places, aligned with the returned labels)."""
-    s, labels = class_scores(features, model, key, carry)
-    return s.select(key, *carry, softmax6(F.col("scores")).alias("probs")), labels
+def posteriors(features: DataFrame, model: Model, key: str = "record_id", carry: tuple[str, ...] = ()) -> DataFrame:
+    """``key, *carry, labels, probs``: the classes and the probability of each (6 places)."""
+    return class_scores(features, model, key, carry).select(key, *carry, "labels", softmax6(F.col("scores")).alias("probs"))
 
 
 def predict_proba(features: DataFrame, model: Model, key: str = "record_id") -> DataFrame:
     """One row per (record, class): ``key, label, probability``."""
-    p, labels = posteriors(features, model, key)
-    lab = F.array(*[F.lit(x) for x in labels])
-    return p.select(key, F.explode(F.arrays_zip(lab.alias("label"), F.col("probs").alias("probability")))
-                    .alias("e")).select(key, "e.label", "e.probability")
+    pairs = F.zip_with("labels", "probs", lambda label, p: F.struct(label.alias("label"), p.alias("probability")))
+    return posteriors(features, model, key).select(key, F.explode(pairs).alias("e")).select(key, "e.label", "e.probability")
 
 
 def ranked(labels: Column, values: Column) -> Column:
@@ -258,9 +253,7 @@ def top_candidates(sorted_entries: Column, k: int = TOP_K) -> Column:
 def predict_top_k(features: DataFrame, model: Model, key: str = "record_id", k: int = TOP_K,
                   review_threshold: float = REVIEW_THRESHOLD, carry: tuple[str, ...] = ()) -> DataFrame:
     """Best label, its confidence (4 places), the top-k candidates and the review flag."""
-    p, labels = posteriors(features, model, key, carry)
-    lab = F.array(*[F.lit(x) for x in labels])
-    r = p.select(key, *carry, ranked(lab, F.col("probs")).alias("_r"))
+    r = posteriors(features, model, key, carry).select(key, *carry, ranked(F.col("labels"), F.col("probs")).alias("_r"))
     top = F.col("_r")[0]
     return r.select(key, *carry, top["label"].alias("label"), round_half_even(top["value"], 4).alias("confidence"),
                     top_candidates(F.col("_r"), k).alias("candidates"),

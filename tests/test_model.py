@@ -148,3 +148,21 @@ def test_model_does_not_depend_on_partitioning(trained, spark, tmp_path):
     for r in nb.predict_proba(twice, model).collect():
         p[(r["record_id"] % 1000, r["label"])].append(r["probability"])
     assert all(len(set(v)) == 1 for v in p.values())
+
+
+@pytest.mark.parametrize("classes", [32, 33, 330])
+def test_many_classes_match_numpy(spark, tmp_path, classes):
+    """Classes in one block, just beyond it, and in many; invented words."""
+    words = [f"w{k}" for k in range(40)]
+    rows = [(f"l{k % classes:03d}", " ".join(words[(k * j) % 40] for j in range(1, 4 + k % 5))) for k in range(classes + 50)]
+    training = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)], "record_id long, label string, feature_text string")
+    model = nb.train(spark, training, str(tmp_path / "m"))
+    texts = ["w1 w2 w3", "w7", "", "w39 w38 w0 w0 w12"]
+    tests = spark.createDataFrame(list(enumerate(texts)), "record_id long, feature_text string")
+    want = numpy_posteriors([(text, label) for label, text in rows], texts)
+    got = {(r.record_id, r.label): r.probability for r in nb.predict_proba(tests, model).collect()}
+    assert got.keys() == {(k, label) for k in range(4) for label in want[0]}
+    assert all(abs(p - want[k][label]) < 2e-6 for (k, label), p in got.items())
+    for r in nb.predict_top_k(tests, model).collect():
+        best = sorted((-got[r.record_id, label], label) for label in want[0])[:3]
+        assert [c.label for c in r.candidates] == [label for _, label in best]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldgrade.functions.text import field_flag, strip, text_or_empty
+from fieldgrade.sources.tables import in_few_parts
 
 TEXT_COLUMNS = ["table_name", "table_comment", "column_name", "column_comment", "data_type",
                 "sample_value", "business_context"]
@@ -89,13 +90,16 @@ def invalid_reason(table_name: Column, column_name: Column) -> Column:
 FILTER_BITS = 1 << 22
 
 
-def distinct_observations(raw: DataFrame, key: str = "record_id") -> DataFrame:
+def distinct_observations(raw: DataFrame, key: str = "record_id", few_parts: bool = False) -> DataFrame:
     """Rows without redeliveries, which are exact copies with the same key.
 
-    Only keys are shuffled to find the repeated ones. These set bits in a filter of fixed size, and only
+    A table in ``few_parts`` has to be dealt to all cores anyway; its rows are compared on the way.
+    Otherwise only keys are shuffled to find the repeated ones. These set bits in a filter of fixed size, and only
     rows whose key meets a set bit are then shuffled and compared as a whole. With very many repeats most
     bits are set and more rows move; the result stays the same.
     """
+    if few_parts:
+        return raw.repartition(key).distinct()
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
     repeated = raw.groupBy(key).count().where("count > 1").select(F.shiftright(place, 6).alias("id"), (place % 64).cast("int").alias("bit"))
     words = repeated.groupBy("id").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("word"))
@@ -142,7 +146,7 @@ def normalize_fields(raw: DataFrame, key: str = "record_id",
     if "database_name" in out.columns:
         order = [key, "database_name"] + [c for c in order if c not in (key, "database_name")]
     out = out.select(*order)
-    return distinct_observations(out, key) if dedupe else out
+    return distinct_observations(out, key, in_few_parts(raw)) if dedupe else out
 
 
 def quarantine_invalid_fields(raw: DataFrame, key: str = "record_id",
@@ -153,7 +157,7 @@ def quarantine_invalid_fields(raw: DataFrame, key: str = "record_id",
     kept = [c for c in keep if c in raw.columns]
     out = (raw.select(key, *kept, "table_name", "column_name", reason.alias("reason"))
            .where(F.col("reason").isNotNull()))
-    return distinct_observations(out, key) if dedupe else out
+    return distinct_observations(out, key, in_few_parts(raw)) if dedupe else out
 
 
 def labelled_fields(fields: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` dealt to all cores if it comes in far fewer parts, as a small table in one file does; otherwise as it is."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() < cores else df
+def in_few_parts(df: DataFrame) -> bool:
+    """Whether ``df`` comes in far fewer parts than there are cores, as a small table in one file does."""
+    return 2 * df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism

@@ -14,13 +14,10 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize(("name", "lookups"), [
-    ("warehouse_sensitivity_scan", 1), ("match_risk_rules", 2), ("aggregate_findings", 2), ("grade_labelled_fields", 2), ("catalog_boosts", 1),
+    ("warehouse_sensitivity_scan", 1), ("match_risk_rules", 1), ("aggregate_findings", 1), ("grade_labelled_fields", 1), ("catalog_boosts", 1),
     ("profile_columns", 0), ("pattern_match_ratios", 0), ("normalize_advice", 0), ("build_features", 0)])
 def test_python_only_looks_up_keywords_and_no_nested_loop_join(spark, small_dir, name, lookups):
-    """Keywords of a catalog are looked up once for each row, in Arrow batches; everything else stays in the JVM.
-
-    Repeated observations have a branch of their own, so some plans name the lookup twice.
-    """
+    """Keywords of a catalog are looked up once, in Arrow batches; everything else stays in the JVM."""
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert plan.count("ArrowEvalPython") == lookups
     for bad in ("BatchEvalPython", "MapInArrow", "MapInPandas", "BroadcastNestedLoopJoin", "CartesianProduct"):
@@ -54,8 +51,9 @@ def _operators(node) -> list[str]:
     return [node.nodeName(), *(name for k in range(children.size()) for name in _operators(children.apply(k)))]
 
 
-def test_only_ids_and_repeated_rows_are_shuffled(spark, small_dir):
-    fields = normalize_fields(spark.read.parquet(f"{small_dir}/field_records.parquet"))
+def test_only_ids_and_repeated_rows_are_shuffled(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/field_records.parquet").repartition(8).write.parquet(str(tmp_path / "parts"))
+    fields = normalize_fields(spark.read.parquet(str(tmp_path / "parts")))
     union = fields._jdf.queryExecution().sparkPlan()
     assert union.nodeName() == "Union"
     once, repeated = (_operators(union.children().apply(k)) for k in (0, 1))

@@ -180,14 +180,14 @@ def scoring_table(model: Model, slots: int = CLASS_BLOCK) -> DataFrame:
 def class_sums(weighted: DataFrame, key: str, classes: int) -> DataFrame:
     """``key, ss, sr, sums``: per record the sums of its squared and plain raw weights, and of weight × delta for every class.
 
-    ``weighted`` holds ``key, raw, blocks`` for each term of a record.
+    ``weighted`` holds ``key, raw, blocks`` for each term of a record; if there is one block only, its ``deltas`` instead.
     """
     raw, slots = F.col("raw"), min(classes, CLASS_BLOCK)
     norms = [fixed_sum(raw * raw).alias("ss"), fixed_sum(raw).alias("sr")]
     folded = lambda deltas: [fixed_sum(raw * deltas[i]).alias(f"d{i}") for i in range(slots)]
     sums = F.array(*(F.col(f"d{i}") for i in range(slots)))
     if classes <= CLASS_BLOCK:
-        return weighted.groupBy(key).agg(*norms, *folded(F.col("blocks")[0]["deltas"])).select(key, "ss", "sr", sums.alias("sums"))
+        return weighted.groupBy(key).agg(*norms, *folded(F.col("deltas"))).select(key, "ss", "sr", sums.alias("sums"))
     # Every term counts once for the norms, in a block of its own.
     none = F.struct(F.lit(-1).alias("block"), F.array_repeat(F.lit(0.0), slots).alias("deltas"))
     rows = weighted.select(key, "raw", F.explode(F.concat(F.array(none), "blocks")).alias("b"))
@@ -207,9 +207,12 @@ def class_scores(features: DataFrame, model: Model, key: str = "record_id",
     Records without any vocabulary term keep the class priors.
     """
     classes = model.classes.count()
-    table = _maybe_broadcast(scoring_table(model, min(classes, CLASS_BLOCK)), int(model.param("vocab_size")), classes + 2)
+    table = scoring_table(model, min(classes, CLASS_BLOCK))
+    if classes <= CLASS_BLOCK:
+        table = table.select("term", "idf", F.col("blocks")[0]["deltas"].alias("deltas"))
+    table = _maybe_broadcast(table, int(model.param("vocab_size")), classes + 2)
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
-    weighted = term_counts(features, key).join(table, "term").select(key, raw.alias("raw"), "blocks")
+    weighted = term_counts(features, key).join(table, "term").select(key, raw.alias("raw"), table.columns[-1])
     base = features.select(key, *carry).join(class_sums(weighted, key, classes), key, "left")
     score = lambda c, d: c["log_prior"] + F.coalesce((c["unseen_log_prob"] * F.col("sr") + d) / F.sqrt("ss"), F.lit(0.0))
     scored = base.withColumn("_classes", model.class_list()).withColumn(

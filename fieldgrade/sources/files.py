@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,27 +49,85 @@ JSON_RECORD = T.StructType([
 ])
 
 
+#: A string, closed or cut off at the end of the text, or a bracket.
+_JSON_MARK = re.compile(r'"(?:[^"\\]++|\\.)*+("?)|[\[\]{}]', re.DOTALL)
+
+
+class RecordScanner:
+    """Finds the records of one JSON document whose text is fed piece by piece.
+
+    Only the record that is being read is held. Every piece ends with a closing brace, be it in a string or not.
+    """
+
+    def __init__(self) -> None:
+        self.depth = 0
+        self.in_string = False
+        #: The last string beside the top-level keys: the name of the value that follows.
+        self.key = ""
+        #: "array", "records" or "data" while inside such an array, and the depth of its items.
+        self.shape, self.item_depth = "", 0
+        self.record: list[str] | None = None
+
+    def feed(self, piece: str) -> Iterator[tuple[str, str | None]]:
+        """(shape, record text) of every record that ends in ``piece``; (shape, None) where an array begins."""
+        text = '"' + piece if self.in_string else piece
+        start = 1 if self.in_string else 0
+        for mark in _JSON_MARK.finditer(text):
+            sign = mark[0]
+            if sign[0] == '"':
+                if self.depth == 1:
+                    self.key = "" if self.in_string or not mark[1] else sign[1:-1]
+                self.in_string = not mark[1]
+            elif sign in "[{":
+                if sign == "[" and (self.depth == 0 or self.depth == 1 and not self.shape and self.key in ("records", "data")):
+                    self.shape, self.item_depth = self.key if self.depth else "array", self.depth + 1
+                    yield self.shape, None
+                elif sign == "{" and self.shape and self.depth == self.item_depth:
+                    self.record, start = [], mark.start()
+                self.depth += 1
+            else:
+                self.depth -= 1
+                if self.record is not None and self.depth == self.item_depth:
+                    yield self.shape, "".join([*self.record, text[start:mark.end()]])
+                    self.record = None
+                elif self.depth < self.item_depth:
+                    self.shape, self.item_depth = "", 0
+        if self.record is not None:
+            self.record.append(text[start:])
+
+
+def _json_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of documents whose pieces, cut at closing braces, arrive in order."""
+    document, scanner = None, RecordScanner()
+    for batch in batches:
+        found = []
+        for path, piece in zip(batch.column("path").to_pylist(), batch.column("piece").to_pylist(), strict=True):
+            if path != document:
+                document, scanner = path, RecordScanner()
+            found += [(path, *record) for record in scanner.feed(piece + "}")]
+        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.string()) for k in range(3)],
+                                         names=["path", "source_shape", "record"])
+
+
 def read_fields_json(spark: SparkSession, path: str, record: T.StructType = JSON_RECORD) -> DataFrame:
     """Read JSON inventory documents: a bare array of records, or an object holding it
     under ``records`` (preferred) or else ``data``. A byte-order mark is allowed.
 
-    Each file is one document parsed in one task; files are read in parallel, from
-    sub-folders too.
-    Missing text keys read as empty, missing flags as null, extra keys are ignored.
+    Documents may be larger than memory: their text is cut at closing braces, brought
+    into order by file, and read record after record. Files are read in parallel, from
+    sub-folders too. Missing text keys read as empty, missing flags as null, extra keys
+    are ignored, and so are array items that are no objects. Of a document that breaks
+    off, the records up to there are read.
     """
-    docs = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
-    text = F.trim(F.regexp_replace(F.col("value"), "^" + BOM, ""))
-    docs = docs.select(text.alias("doc"))
-    arr = T.ArrayType(record)
-    obj = T.StructType([T.StructField("records", arr), T.StructField("data", arr)])
-    staged = docs.select(
-        F.when(F.col("doc").startswith("["), F.from_json("doc", arr)).alias("_a"),
-        F.when(F.col("doc").startswith("{"), F.from_json("doc", obj)).alias("_o"))
-    shaped = staged.select(
-        F.when(F.col("_a").isNotNull(), F.lit("array")).when(F.col("_o.records").isNotNull(), F.lit("records"))
-        .when(F.col("_o.data").isNotNull(), F.lit("data")).alias("source_shape"),
-        F.coalesce(F.col("_a"), F.col("_o.records"), F.col("_o.data")).alias("_rows"))
-    rows = shaped.select("source_shape", F.explode_outer("_rows").alias("r")).where(F.col("r").isNotNull())
+    pieces = (spark.read.option("lineSep", "}").option("recursiveFileLookup", True).text(path)
+              .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                      F.monotonically_increasing_id().alias("at"), F.col("value").alias("piece")))
+    found = (pieces.repartition("path").sortWithinPartitions("path", "block", "at").select("path", "piece")
+             .mapInArrow(_json_records, "path string, source_shape string, record string"))
+    preferred = found.where("source_shape = 'records' and record is null").select(F.col("path").alias("_path")).distinct()
+    rows = (found.where("record is not null")
+            .join(preferred, (F.col("path") == F.col("_path")) & (F.col("source_shape") == "data"), "left_anti")
+            .select("source_shape", F.from_json("record", record).alias("r")))
     text_cols = ["table_name", "table_comment", "column_name", "column_comment", "data_type", "sample_value",
                  "business_context"]
     return rows.select(

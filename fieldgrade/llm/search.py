@@ -3,7 +3,8 @@
 Documents of a shard are ordered so that similar vocabularies stand together, and cut into blocks. The
 index keeps, for every word and block, the largest score the word can give there. A query sums these
 bounds, opens the most promising blocks first, and stops when no other block can reach its k-th best
-hit. All shards use the same corpus-wide statistics, so their best hits merge exactly.
+hit. All shards use the same corpus-wide statistics, so their best hits merge exactly. A task holds one
+shard at a time, cut by its number of words, and each shard starts from the hits of those before it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from fieldgrade.llm.corpus import Words, documents, stored, text_steps
 
 K1, B = 1.2, 0.75
 BLOCK_DOCS = 64
-SHARD_DOCS = 20_000
+#: Different words of all its documents after which a shard is searched; each takes about 100 bytes meanwhile.
+SHARD_WORDS = 1_500_000
+SHARD_STEP_BYTES = 1 << 20
+#: Documents that one task searches, shard after shard.
+TASK_DOCS = 20_000
 #: Queries that every task holds at once.
 QUERY_BLOCK = 8_000
 
@@ -50,14 +55,17 @@ class Shard:
         self.most = np.maximum.reduceat(self.gain, self.start) if len(word) else self.gain
         self.block, self.word = block[self.start], word[self.start]
 
-    def search(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents with a word of the query; of equal scores the smallest ids."""
+    def search(self, words: np.ndarray, weights: np.ndarray, k: int, found: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best documents with a word of the query; of equal scores the smallest ids.
+
+        ``found`` and ``scores`` are the best of earlier shards, best first, which new hits must reach.
+        """
         a, b = np.searchsorted(self.word, words), np.searchsorted(self.word, words, "right")
         runs, weight = spread(a, b), np.repeat(weights, b - a)
         bound = np.bincount(self.block[runs], weights=weight * self.most[runs], minlength=-(-len(self.ids) // BLOCK_DOCS))
         queue = np.argsort(-bound, kind="stable")
-        found, scores, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
-        least = 0.0
+        at, step = 0, 8
+        least = scores[-1] if len(found) == k else 0.0
         # The slack covers rounding: bounds and scores are summed in different orders.
         while at < len(queue) and bound[queue[at]] > 0 and bound[queue[at]] * (1 + 1e-9) >= least:
             some = np.zeros(len(bound), bool)
@@ -67,13 +75,12 @@ class Shard:
             hits = spread(self.start[r], self.end[r])
             total = np.bincount(self.doc[hits], weights=np.repeat(w, self.end[r] - self.start[r]) * self.gain[hits], minlength=len(self.ids))
             new = np.flatnonzero(total)
-            found, scores = np.append(found, new), np.append(scores, total[new])
-            if len(found) > k:
-                best = np.lexsort((self.ids[found], -scores))[:k]
-                found, scores = found[best], scores[best]
-                least = scores[-1]
+            found, scores = np.append(found, self.ids[new]), np.append(scores, total[new])
+            best = np.lexsort((found, -scores))[:k]
+            found, scores = found[best], scores[best]
+            least = scores[-1] if len(found) == k else 0.0
             at, step = at + step, step * 2
-        return self.ids[found], scores
+        return found, scores
 
 
 def spread(start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -111,7 +118,7 @@ def search_all(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     asked = stored(queries.mapInArrow(ask, "query_id long, word long").join(counts, "word").withColumn("weight", weight)
                    .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("words")), "queries")
     blocks = -(-asked.count() // QUERY_BLOCK)
-    shards = docs.coalesce(-(-n_docs // SHARD_DOCS))
+    shards = docs.coalesce(-(-n_docs // TASK_DOCS))
     hits = None
     for block in range(blocks):
         some = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).select("query_id", "words.word", "words.weight").toArrow()
@@ -127,16 +134,27 @@ _HITS = "query_id long, place int, doc_id long, score double"
 
 
 def search_shard(queries: pa.Table, mean_length: float, k: int):
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, at = [], 0
-        for ids, texts in text_steps(batches):
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+        parts, docs, size = [], 0, 0
+        for ids, texts in text_steps(batches, SHARD_STEP_BYTES):
             row, word, count, length = word_counts(texts)
-            parts.append((ids, row + at, word, count.astype(np.int32), length))
-            at += len(ids)
+            if parts and size + len(word) > SHARD_WORDS:
+                yield Shard(*(np.concatenate(p) for p in zip(*parts, strict=True)), mean_length)
+                parts, docs, size = [], 0, 0
+            parts.append((ids, (row + docs).astype(np.int32), word, count.astype(np.int32), length))
+            docs, size = docs + len(ids), size + len(word)
         if parts:
-            shard = Shard(*(np.concatenate(p) for p in zip(*parts, strict=True)), mean_length)
-            for batch in queries.to_batches():
-                for query_id, words, weights in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                    ids, scores = shard.search(words.values.to_numpy(), weights.values.to_numpy(), k)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), query_id)), pa.array(ids), pa.array(scores)], names=["query_id", "doc_id", "score"])
+            yield Shard(*(np.concatenate(p) for p in zip(*parts, strict=True)), mean_length)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, words, weights = (c.combine_chunks() for c in queries.columns)
+        limits, words, weights = words.offsets.to_numpy(), words.values.to_numpy(), weights.values.to_numpy()
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(ids)
+        for shard in shards(batches):
+            for q, hits in enumerate(best):
+                mine = slice(limits[q], limits[q + 1])
+                best[q] = shard.search(words[mine], weights[mine], k, *hits)
+        if best:
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids.to_numpy(), [len(found) for found, _ in best])),
+                                              *(pa.array(np.concatenate(c)) for c in zip(*best, strict=True))], names=["query_id", "doc_id", "score"])
     return search

@@ -13,7 +13,9 @@ SCHEMA = "doc_id long, text string, word long, score double"
 
 
 def test_best_hits_match_all_scores(spark, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_DOCS", 150)
+    monkeypatch.setattr(search, "TASK_DOCS", 150)
+    monkeypatch.setattr(search, "SHARD_WORDS", 300)
+    monkeypatch.setattr(search, "SHARD_STEP_BYTES", 500)
     monkeypatch.setattr(search, "QUERY_BLOCK", 9)
     draw = random.Random(8)
     word = lambda: "w" + str(int(draw.paretovariate(0.7)))

@@ -9,13 +9,23 @@ itself rounds onto an exact tie.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bound(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of ``value``, which is computed once; inside a lambda over an array it would be for every item."""
+    return F.transform(F.array(value), then)[0]
+
+
 def round_half_even(col: Column, places: int) -> Column:
+    """``col`` rounded to ``places``; ``rint`` stays in binary, where ``bround`` makes a decimal of every value."""
     scale = float(10 ** places)
-    return F.bround(col.cast("double") * F.lit(scale), 0) / F.lit(scale)
+    # Adding zero turns a negative zero into a plain one.
+    return (F.rint(col.cast("double") * F.lit(scale)) + F.lit(0.0)) / F.lit(scale)
 
 
 def exact_sum(col: Column) -> Column:
@@ -39,6 +49,16 @@ def fixed_sum(col: Column) -> Column:
     """
     x = col.cast("double")
     whole = F.floor(x)
-    frac = F.round((x - whole) * F.lit(float(FIXED_POINT_SCALE))).cast("long")
+    frac = F.floor((x - whole) * F.lit(float(FIXED_POINT_SCALE)) + F.lit(0.5)).cast("long")
     return (F.sum(whole.cast("long")).cast("double")
             + F.sum(frac).cast("double") / F.lit(float(FIXED_POINT_SCALE)))
+
+
+def fixed_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """:func:`fixed_sum` of neighbouring ``values`` in groups that begin at ``starts``."""
+    if not len(starts):
+        return np.zeros(0)
+    whole = np.floor(values)
+    frac = np.floor((values - whole) * FIXED_POINT_SCALE + 0.5)
+    whole, frac = (np.add.reduceat(x.astype(np.int64), starts) for x in (whole, frac))
+    return whole + frac / FIXED_POINT_SCALE

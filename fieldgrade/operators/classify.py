@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldgrade.functions.numbers import round_half_even
+from fieldgrade.functions.numbers import bound, round_half_even
 from fieldgrade.functions.text import metadata_text, name_parts
 from fieldgrade.operators.keywords import KeywordIndex
 from fieldgrade.operators.model import CANDIDATE_TYPE, REVIEW_THRESHOLD, TOP_K, Model, posteriors, top_candidates
@@ -114,9 +114,9 @@ def classify_fields(features: DataFrame, model: Model, policies: list[Policy], d
         F.try_element_at(F.col("_boosts"), l), F.lit(0.0)))
     p = p.withColumn("_s", boosted)
     total = F.aggregate(F.col("_s"), F.lit(0.0), lambda a, v: a + v)
-    p = p.withColumn("_score", F.when(total > 0, F.transform(F.col("_s"), lambda v: v / total)).otherwise(F.col("_s")))
+    p = p.withColumn("_score", bound(total, lambda z: F.when(z > 0, F.transform(F.col("_s"), lambda v: v / z)).otherwise(F.col("_s"))))
     entries = F.sort_array(F.zip_with("labels", F.col("_score"), lambda l, v: F.struct(
-        (-F.bround(v, 10)).alias("neg"), l.alias("label"), v.alias("value"))))
+        (-round_half_even(v, 10)).alias("neg"), l.alias("label"), v.alias("value"))))
     p = p.withColumn("_r", entries)
     top = F.col("_r")[0]
     return p.select(key, *carry, top["label"].alias("label"), category_of(top["label"], policies).alias("category"),

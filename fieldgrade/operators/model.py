@@ -12,11 +12,11 @@ Model (exact formulas):
 
 The model is four tables — ``vocab``, ``classes``, ``weights``, ``params`` —
 written as Parquet. Scoring never builds the dense classes × vocabulary
-matrix: ``Σ x·θ(c,·) = unseen(c)·Σx + Σ x·(θ(c,t) − unseen(c))``, and the
-second sum runs over the sparse (class, term) pairs, which are packed per term
-into blocks of neighbouring classes, only those that know the term. A record's terms are joined to
-that per-term table (broadcast when its checked size allows, else a shuffle
-join with adaptive skew handling) and folded with partial aggregations by record and block, whose
+matrix for a large model: ``Σ x·θ(c,·) = unseen(c)·Σx + Σ x·(θ(c,t) − unseen(c))``, and the
+second sum runs over the sparse (class, term) pairs. A small model is sent to the records, which are
+scored in Arrow batches without a shuffle. The pairs of a large one are packed per term
+into blocks of neighbouring classes, only those that know the term; a record's terms are joined to
+that table (a shuffle join with adaptive skew handling) and folded with partial aggregations by record and block, whose
 width does not grow with the number of classes. Classes are a table throughout. Training sums are
 exact decimals and scoring sums fixed-point longs, so a model and its scores
 do not depend on partitioning or row order.
@@ -26,10 +26,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldgrade.functions.numbers import exact_sum, fixed_sum, round_half_even
+from fieldgrade.functions.numbers import bound, exact_sum, fixed_sum, fixed_sums, round_half_even
 
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -37,10 +40,12 @@ TOKENIZER = "regex-word-runs-2plus+bigrams;metadata-han-runs"
 ALPHA = 0.05
 REVIEW_THRESHOLD = 0.6
 TOP_K = 3
-# Largest per-term scoring table (rows × classes) that is broadcast to every task (~32 MB of doubles).
+# Largest per-term scoring table (rows × classes) that is sent to every task (~32 MB of doubles).
 MAX_BROADCAST_CELLS = 4_000_000
 # Classes that are scored together; more sums in one aggregation would be too wide for generated code.
 CLASS_BLOCK = 32
+# Records whose terms one task weighs together, at about 25 KB each.
+TASK_RECORDS = 10_000
 
 
 def terms(text: Column) -> Column:
@@ -104,12 +109,15 @@ def fit_vocabulary(tf: DataFrame, key: str, n_rows: int) -> DataFrame:
         "term", "df", (F.log((1.0 + n_rows) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
 
 
-def tfidf(tf: DataFrame, vocab: DataFrame, key: str, vocab_rows: int,
+def tfidf(tf: DataFrame, vocab: DataFrame, key: str, vocab_rows: int, records: int,
           extra: tuple[str, ...] = ()) -> DataFrame:
-    """``key, *extra, term, tf, weight``: sublinear, L2-normalised TF-IDF over in-vocabulary terms."""
+    """``key, *extra, term, tf, weight``: sublinear, L2-normalised TF-IDF over in-vocabulary terms.
+
+    The number of tasks follows the number of ``records``, so that what one holds does not grow.
+    """
     j = tf.join(_maybe_broadcast(vocab.select("term", "idf"), vocab_rows), "term")
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
-    j = j.withColumn("_raw", raw)
+    j = j.withColumn("_raw", raw).repartition(max(tf.sparkSession.sparkContext.defaultParallelism, -(-records // TASK_RECORDS)), key)
     norms = j.groupBy(key).agg(F.sqrt(exact_sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
     return j.join(norms, key).select(key, *extra, "term", "tf",
                                      (F.col("_raw") / F.col("_norm")).alias("weight"))
@@ -133,7 +141,7 @@ def train(spark: SparkSession, training: DataFrame, path: str, key: str = "recor
     fit_vocabulary(tf, key, n_rows).write.mode("overwrite").parquet(f"{path}/vocab")
     vocab = spark.read.parquet(f"{path}/vocab")
     v_size = vocab.count()
-    x = tfidf(tf, vocab, key, v_size, ("label",))
+    x = tfidf(tf, vocab, key, v_size, n_rows, ("label",))
     class_counts = training.groupBy("label").agg(F.count("*").alias("train_rows"))
     sums = x.groupBy("label", "term").agg(exact_sum(F.col("weight")).alias("term_sum"))
     sums.write.mode("overwrite").parquet(f"{path}/_sums")
@@ -200,6 +208,69 @@ def class_sums(weighted: DataFrame, key: str, classes: int) -> DataFrame:
     return found.select(key, "ss", "sr", F.slice(F.flatten(every), 1, classes).alias("sums"))
 
 
+class TermTable:
+    """idf and θ(c,t) − unseen(c) of every term, held in memory to score whole batches of records where they are."""
+
+    def __init__(self, model: Model, classes: int):
+        vocab = model.vocab.select("term", "idf").toArrow().combine_chunks()
+        known = model.weights.join(model.classes.select("label", "class_index", "unseen_log_prob"), "label").select(
+            "term", "class_index", (F.col("log_prob") - F.col("unseen_log_prob")).alias("delta")).toArrow().combine_chunks()
+        self._terms, self._idf = vocab["term"].combine_chunks(), vocab["idf"].to_numpy()
+        self._deltas = np.zeros((classes, len(vocab)))
+        self._deltas[known["class_index"].to_numpy(), pc.index_in(known["term"], value_set=self._terms).to_numpy()] = known["delta"].to_numpy()
+
+    def sums(self, texts: pa.Array) -> pa.Array:
+        """For each list of terms what :func:`class_sums` gives; null if no term is known."""
+        parts = [self._sums(texts.slice(k, BATCH_RECORDS)) for k in range(0, len(texts), BATCH_RECORDS)]
+        return pa.concat_arrays(parts) if parts else pa.array([], SUMS_TYPE)
+
+    def _sums(self, texts: pa.Array) -> pa.Array:
+        size = max(len(self._terms), 1)
+        term = pc.index_in(texts.flatten(), value_set=self._terms)
+        record = pc.list_parent_indices(texts).to_numpy()
+        found = term.is_valid().to_numpy(zero_copy_only=False)
+        pairs, tf = np.unique(record[found].astype(np.int64) * size + term.drop_null().to_numpy(), return_counts=True)
+        record, term = np.divmod(pairs, size)
+        starts = np.flatnonzero(np.diff(record, prepend=-1))
+        raw = (1.0 + np.log(tf)) * self._idf[term]
+        columns = [fixed_sums(x, starts) for x in (raw * raw, raw)]
+        sums = np.empty((len(starts), len(self._deltas)))
+        for c, deltas in enumerate(self._deltas):
+            sums[:, c] = fixed_sums(raw * deltas[term], starts)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(starts) + 1, dtype=np.int32) * len(self._deltas)), pa.array(sums.ravel()))
+        place = np.full(len(texts), -1)
+        place[record[starts]] = np.arange(len(starts))
+        rows = pa.StructArray.from_arrays([*map(pa.array, columns), lists], fields=list(SUMS_TYPE))
+        return rows.take(pa.array(place, mask=place < 0))
+
+
+#: Records that are scored together, which bounds the memory of a batch.
+BATCH_RECORDS = 2_000
+SUMS_TYPE = pa.struct([("ss", pa.float64()), ("sr", pa.float64()), ("sums", pa.list_(pa.float64()))])
+
+
+def record_sums(features: DataFrame, model: Model, key: str, carry: tuple[str, ...], classes: int) -> DataFrame:
+    """``key, *carry, ss, sr, sums`` as :func:`class_sums` has them, null for records without a known term.
+
+    A model of up to MAX_BROADCAST_CELLS goes to the records, which are not shuffled. A larger one meets their terms in a join.
+    """
+    vocab_size = int(model.param("vocab_size"))
+    if vocab_size * (classes + 2) <= MAX_BROADCAST_CELLS:
+        table = TermTable(model, classes)
+
+        def sums(texts: pa.Array) -> pa.Array:
+            return table.sums(texts)
+
+        found = F.arrow_udf(sums, "struct<ss:double,sr:double,sums:array<double>>")(terms(F.col("feature_text")))
+        return features.select(key, *carry, found.alias("_found")).select(key, *carry, "_found.*")
+    table = scoring_table(model, min(classes, CLASS_BLOCK))
+    if classes <= CLASS_BLOCK:
+        table = table.select("term", "idf", F.col("blocks")[0]["deltas"].alias("deltas"))
+    raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
+    weighted = term_counts(features, key).join(table, "term").select(key, raw.alias("raw"), table.columns[-1])
+    return features.select(key, *carry).join(class_sums(weighted, key, classes), key, "left")
+
+
 def class_scores(features: DataFrame, model: Model, key: str = "record_id",
                  carry: tuple[str, ...] = ()) -> DataFrame:
     """``key, *carry, labels, scores``: the classes and the joint log-likelihood of each.
@@ -207,13 +278,7 @@ def class_scores(features: DataFrame, model: Model, key: str = "record_id",
     Records without any vocabulary term keep the class priors.
     """
     classes = model.classes.count()
-    table = scoring_table(model, min(classes, CLASS_BLOCK))
-    if classes <= CLASS_BLOCK:
-        table = table.select("term", "idf", F.col("blocks")[0]["deltas"].alias("deltas"))
-    table = _maybe_broadcast(table, int(model.param("vocab_size")), classes + 2)
-    raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
-    weighted = term_counts(features, key).join(table, "term").select(key, raw.alias("raw"), table.columns[-1])
-    base = features.select(key, *carry).join(class_sums(weighted, key, classes), key, "left")
+    base = record_sums(features, model, key, carry, classes)
     score = lambda c, d: c["log_prior"] + F.coalesce((c["unseen_log_prob"] * F.col("sr") + d) / F.sqrt("ss"), F.lit(0.0))
     scored = base.withColumn("_classes", model.class_list()).withColumn(
         "scores", F.zip_with("_classes", F.coalesce("sums", F.array().cast("array<double>")), score))
@@ -222,10 +287,9 @@ def class_scores(features: DataFrame, model: Model, key: str = "record_id",
 
 def softmax6(scores: Column) -> Column:
     """Softmax with the maximum subtracted before ``exp``, rounded to 6 places."""
-    m = F.array_max(scores)
-    e = F.transform(scores, lambda s: F.exp(s - m))
-    z = F.aggregate(e, F.lit(0.0), lambda a, v: a + v)
-    return F.transform(e, lambda v: round_half_even(v / z, 6))
+    exp = bound(F.array_max(scores), lambda m: F.transform(scores, lambda s: F.exp(s - m)))
+    total = lambda e: F.aggregate(e, F.lit(0.0), lambda a, v: a + v)
+    return bound(exp, lambda e: bound(total(e), lambda z: F.transform(e, lambda v: round_half_even(v / z, 6))))
 
 
 def posteriors(features: DataFrame, model: Model, key: str = "record_id", carry: tuple[str, ...] = ()) -> DataFrame:

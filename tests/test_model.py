@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +167,39 @@ def test_many_classes_match_numpy(spark, tmp_path, classes):
     for r in nb.predict_top_k(tests, model).collect():
         best = sorted((-got[r.record_id, label], label) for label in want[0])[:3]
         assert [c.label for c in r.candidates] == [label for _, label in best]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_are_scored_where_they_are(trained, spark):
+    """Sums of all classes are wide, so a task must not hold those of records that other tasks have as well."""
+    _, _, model, _ = trained
+    records = spark.createDataFrame([(1, "column_phone")], "record_id long, feature_text string")
+    assert "hashpartitioning" not in plan_of(nb.posteriors(records, model))
+
+
+def test_large_models_score_alike(trained, monkeypatch):
+    _, test_df, model, _ = trained
+    small = sorted(nb.predict_proba(test_df, model).collect())
+    monkeypatch.setattr(nb, "MAX_BROADCAST_CELLS", 0)
+    assert sorted(nb.predict_proba(test_df, model).collect()) == small
+
+
+def test_weighing_tasks_follow_the_records(trained, monkeypatch):
+    train_df, _, model, _ = trained
+    monkeypatch.setattr(nb, "TASK_RECORDS", 1)
+    plan = plan_of(nb.tfidf(nb.term_counts(train_df, "record_id"), model.vocab, "record_id", 0, 977))
+    assert ", 977), REPARTITION_BY_NUM" in plan
+
+
+def test_batches_do_not_change_sums(trained, monkeypatch):
+    _, _, model, _ = trained
+    known = [r["term"] for r in model.vocab.orderBy("term").limit(6).collect()]
+    texts = pa.array([known[:2], [], known[1:5] * 2, ["unheard"], known[:1], known, None], pa.list_(pa.string()))
+    table = nb.TermTable(model, model.classes.count())
+    whole = table.sums(texts).to_pylist()
+    assert [s is None for s in whole] == [False, True, False, True, False, False, True]
+    monkeypatch.setattr(nb, "BATCH_RECORDS", 2)
+    assert table.sums(texts).to_pylist() == whole

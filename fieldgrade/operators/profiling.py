@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fieldgrade.functions.numbers import round_half_even
 
-from fieldgrade.functions.text import HAN
+from fieldgrade.functions.text import HAN, search_pattern
 from fieldgrade.sources.catalogs import Detector
 
 DIGITS_ONLY = r"^\p{Nd}+\z"
@@ -56,7 +56,7 @@ def sample_profile_columns(detectors: list[Detector], samples: str = "samples")
     total = F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x)
     avg = _avg(total, n)
     unique = _ratio(F.size(F.array_distinct(values)), n)
-    entries = [F.struct(F.lit(d.name).alias("k"), F.size(F.filter(values, _matches(d.pattern))).alias("c"))
+    entries = [F.struct(F.lit(d.name).alias("k"), F.size(F.filter(values, _matches(search_pattern(d.pattern)))).alias("c"))
                for d in detectors]
     ratios = (F.map_from_entries(F.transform(F.filter(F.array(*entries), lambda e: e["c"] > 0),
                                              lambda e: F.struct(e["k"], round_half_even(e["c"] / n, 4))))
@@ -169,7 +169,7 @@ def pattern_match_ratios(values: DataFrame, detectors: list[Detector]) -> DataFr
     """
     totals = values.groupBy("column_uid").agg(F.sum("cells").alias("value_count"))
     v = F.col("value")
-    hits = F.array_compact(F.array(*[F.when(v.rlike(d.pattern), F.lit(d.name)) for d in detectors])) \
+    hits = F.array_compact(F.array(*[F.when(v.rlike(search_pattern(d.pattern)), F.lit(d.name)) for d in detectors])) \
         if detectors else F.array().cast("array<string>")
     matched = (values.select("column_uid", "cells", F.explode_outer(hits).alias("detector_name"))
                .where(F.col("detector_name").isNotNull())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
+from fieldgrade.functions.text import search_pattern
 from fieldgrade.operators import features as feat
 from fieldgrade.operators.patterns import detect_patterns
 from fieldgrade.operators.profiling import profile_samples
@@ -25,6 +28,17 @@ def test_masked_phone_fires(spark, detectors):
     assert "mobile_phone" in one(f, "patterns")
 
 
+def test_borders_are_looked_at_and_found_in_the_same_texts(spark):
+    patterns = ["(^|[^0-9])1[0-9]?([^0-9]|$)", "(^|[^0-9A-Za-z_])[a-c]*([^0-9A-Za-z_]|$)", "(^|[^0-9])a|b([^0-9]|$)",
+                r"(^|[^a])(b)\2", "(^|[^0-9])*1", r"1\([^0-9]|$)"]
+    quick = [search_pattern(p) for p in patterns]
+    assert quick[:3] == ["(?<![0-9])1[0-9]?(?![0-9])", "(?<![0-9A-Za-z_])[a-c]*(?![0-9A-Za-z_])", "(?<![0-9])a|b(?![0-9])"] and quick[3:] == patterns[3:]
+    texts = ["".join(t) for n in range(5) for t in product("1ab \n", repeat=n)] + ["😀1😀", "1年", "年a", "11\r\n"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for slow, fast in zip(patterns[:3], quick[:3], strict=True):
+        assert rows.where(F.col("text").rlike(slow) != F.col("text").rlike(fast)).count() == 0
+
+
 def test_amount_never_fires_on_joined_text(spark, detectors):
     f = fields(spark, [{"table_name": "t", "column_name": "c", "sample_value": "12.50"}])
     assert one(detect_patterns(f, detectors), "patterns") == []

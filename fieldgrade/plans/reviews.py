@@ -11,7 +11,8 @@ from fieldgrade.functions.levels import level_rank
 from fieldgrade.operators import advice as adv
 from fieldgrade.operators import profiling
 from fieldgrade.operators.grading import base_level
-from fieldgrade.operators.rules import add_rule_matches
+from fieldgrade.operators.patterns import detect_patterns
+from fieldgrade.operators.rules import add_rule_matches, findings_columns
 from fieldgrade.plans import analysis, jobs
 from fieldgrade.plans.warehouse import rule_scan
 from fieldgrade.session import work_path
@@ -119,7 +120,10 @@ def pattern_alias_impact(spark: SparkSession, data_dir: str, aliases: dict[str,
     rules = jobs._rules(spark, data_dir)
     hits = F.array_compact(F.array(*(F.when(F.array_contains("patterns", detector), F.lit(alias)) for alias, detector in names.items()),
                                    F.lit(None).cast("string")))
-    plain = rule_levels(spark, data_dir).withColumn("aliases", hits).where(F.size("aliases") > 0)
+    # Stored first: Spark would move the condition to the raw rows and search their texts again for every detector it names.
+    detected = analysis.checkpointed(detect_patterns(jobs.normalize_fields(spark, data_dir), jobs._detectors(spark, data_dir)))
+    named = add_rule_matches(detected.withColumn("aliases", hits).where(F.size("aliases") > 0), rules)
+    plain = named.select("*", *findings_columns(F.col("matches")))
     aliased = add_rule_matches(plain.withColumn("patterns", F.concat("patterns", "aliases")), rules, out="aliased_matches")
     before = F.transform("matches", lambda m: m.rule_ordinal)
     added = F.filter("aliased_matches", lambda m: ~F.array_contains(before, m.rule_ordinal))

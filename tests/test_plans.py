@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fieldgrade.plans import jobs
+from fieldgrade.plans import jobs, reviews
 from fieldgrade.sources import inventory
 from fieldgrade.sources.inventory import normalize_fields
 
@@ -67,3 +67,8 @@ def test_repeats_are_found_whatever_the_filter_says(spark, monkeypatch):
     rows = [(k, f"row {k}") for k in range(500)] + [(k, f"row {k}") for k in range(0, 500, 3)] + [(None, "x"), (None, "x")]
     kept = inventory.distinct_observations(spark.createDataFrame(rows, "record_id long, text string"))
     assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, set(rows)))
+
+
+def test_alias_review_searches_texts_once(spark, small_dir):
+    """The condition on detector hits reads stored hits instead of searching every text again."""
+    assert "RLIKE" not in reviews.pattern_alias_impact(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()

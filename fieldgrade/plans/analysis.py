@@ -73,9 +73,10 @@ def classify_and_grade(enriched: DataFrame, model: Model, policies: list[Policy]
     keep = tuple(dict.fromkeys((*carry, "table_name", "table_comment", "column_name", "column_comment",
                                 "data_type", "sample_value", "samples", "business_context", "nullable",
                                 "is_primary_key", "is_unique", "profile", "evidence")))
-    cls = classify_fields(enriched, model, policies, detectors, key, keep)
-    matched = add_rule_matches(cls, rules)
-    found = matched.select("*", *findings_columns(F.col("matches")))
+    # Rules are matched first: above the class scores, Spark would compute these again for every column made of them.
+    matched = add_rule_matches(enriched, rules)
+    cls = classify_fields(matched, model, policies, detectors, key, (*keep, "matches"))
+    found = cls.select("*", *findings_columns(F.col("matches")))
     pol = apply_label_policy(found.withColumnRenamed("label", "label_id"), policy_df, label="label_id")
     return pol.select("*", *grade_columns(F.col("label_id"), F.col("confidence"), review_threshold),
                       F.lit("rule").alias("grading_source"))

@@ -14,6 +14,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 
 def bound(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -28,13 +29,14 @@ def round_half_even(col: Column, places: int) -> Column:
     return (F.rint(col.cast("double") * F.lit(scale)) + F.lit(0.0)) / F.lit(scale)
 
 
-def exact_sum(col: Column) -> Column:
-    """Sum of doubles that does not depend on the order rows arrive in.
+def exact_sum(col: Column, over: WindowSpec | None = None) -> Column:
+    """Sum of doubles that does not depend on the order rows arrive in; of all rows of a group, or of the window ``over``.
 
     Summing as DECIMAL(38, 18) is exact, so the same rows give the same bits on
     every run and for every partitioning; the result is returned as a double.
     """
-    return F.sum(col.cast("decimal(38,18)")).cast("double")
+    total = F.sum(col.cast("decimal(38,18)"))
+    return (total.over(over) if over is not None else total).cast("double")
 
 
 FIXED_POINT_SCALE = 10 ** 12

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldgrade.functions.numbers import bound, exact_sum, fixed_sum, fixed_sums, round_half_even
@@ -44,8 +44,8 @@ TOP_K = 3
 MAX_BROADCAST_CELLS = 4_000_000
 # Classes that are scored together; more sums in one aggregation would be too wide for generated code.
 CLASS_BLOCK = 32
-# Records whose terms one task weighs together, at about 25 KB each.
-TASK_RECORDS = 10_000
+# Records whose terms one task weighs together, at up to 70 KB each.
+TASK_RECORDS = 2_500
 
 
 def terms(text: Column) -> Column:
@@ -115,12 +115,11 @@ def tfidf(tf: DataFrame, vocab: DataFrame, key: str, vocab_rows: int, records: i
 
     The number of tasks follows the number of ``records``, so that what one holds does not grow.
     """
-    j = tf.join(_maybe_broadcast(vocab.select("term", "idf"), vocab_rows), "term")
+    j = tf.join(_maybe_broadcast(vocab.select("term", "idf"), vocab_rows), "term").where(F.col(key).isNotNull())
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
     j = j.withColumn("_raw", raw).repartition(max(tf.sparkSession.sparkContext.defaultParallelism, -(-records // TASK_RECORDS)), key)
-    norms = j.groupBy(key).agg(F.sqrt(exact_sum(F.col("_raw") * F.col("_raw"))).alias("_norm"))
-    return j.join(norms, key).select(key, *extra, "term", "tf",
-                                     (F.col("_raw") / F.col("_norm")).alias("weight"))
+    norm = F.sqrt(exact_sum(F.col("_raw") * F.col("_raw"), Window.partitionBy(key)))
+    return j.select(key, *extra, "term", "tf", (F.col("_raw") / norm).alias("weight"))
 
 
 def train(spark: SparkSession, training: DataFrame, path: str, key: str = "record_id") -> Model:
@@ -135,7 +134,7 @@ def train(spark: SparkSession, training: DataFrame, path: str, key: str = "recor
     n_rows = int(check["n"])
     if n_rows == 0:
         raise ValueError("no training rows")
-    # Read three times: for the vocabulary, the norms and the weights.
+    # Read twice: for the vocabulary and for the weights.
     term_counts(training, key, ("label",)).write.mode("overwrite").parquet(f"{path}/_terms")
     tf = spark.read.parquet(f"{path}/_terms")
     fit_vocabulary(tf, key, n_rows).write.mode("overwrite").parquet(f"{path}/vocab")
@@ -170,7 +169,6 @@ def train(spark: SparkSession, training: DataFrame, path: str, key: str = "recor
 
 
 def _by_label():
-    from pyspark.sql import Window
     return Window.orderBy("label")
 
 

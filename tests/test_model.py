@@ -194,6 +194,16 @@ def test_weighing_tasks_follow_the_records(trained, monkeypatch):
     assert ", 977), REPARTITION_BY_NUM" in plan
 
 
+def test_terms_are_weighed_in_one_pass(trained):
+    train_df, _, model, _ = trained
+    counts = nb.term_counts(train_df, "record_id").localCheckpoint()
+    weighed = nb.tfidf(counts, model.vocab, "record_id", 0, 50_000)
+    # Terms are shuffled and held once, not again for the norms, and by a few thousand records at most.
+    assert plan_of(weighed).count("REPARTITION_BY_NUM") == plan_of(weighed).count(", 20), REPARTITION_BY_NUM") == 1
+    squares = weighed.groupBy("record_id").agg(F.sum(F.col("weight") * F.col("weight")).alias("s")).collect()
+    assert len(squares) == train_df.count() and all(r.s == pytest.approx(1) for r in squares)
+
+
 def test_batches_do_not_change_sums(trained, monkeypatch):
     _, _, model, _ = trained
     known = [r["term"] for r in model.vocab.orderBy("term").limit(6).collect()]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldgrade.functions.levels import LEVEL_NAMES, highest_level, level_rank
+from fieldgrade.functions.numbers import bound
 from fieldgrade.functions.text import strip
 
 # Instructions sent with each payload (the payload never holds raw samples).
@@ -162,9 +163,10 @@ def normalize_advice(replies: DataFrame, carry: tuple[str, ...] = ("replied_at",
     text = strip(F.coalesce(F.col("reply_text"), F.lit("")))
     staged = replies.select("reply_id", "record_id", *carry, text.alias("_t"))
     # The parser stops after the first value; the item behind it shows that the reply was read to its end.
-    staged = staged.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), _cut_object(F.col("_t")), F.lit(",1]"))))
-    staged = staged.withColumn("_v", F.expr("if(try_variant_get(_pair, '$[1]', 'int') = 1 and try_variant_get(_pair, '$[2]', 'variant') is null, "
-                                            "try_variant_get(_pair, '$[0]', 'variant'), null)"))
+    pair = F.try_parse_json(F.concat(F.lit("["), bound(F.col("_t"), _cut_object), F.lit(",1]")))
+    item = lambda p, k, kind: F.try_variant_get(p, f"$[{k}]", kind)
+    # Bound, so that a filter on the results, which repeats their expressions, does not parse a reply many times over.
+    staged = staged.withColumn("_v", bound(pair, lambda p: F.when((item(p, 1, "int") == 1) & item(p, 2, "variant").isNull(), item(p, 0, "variant"))))
     staged = staged.withColumn("_kind", F.expr("schema_of_variant(_v)"))
     is_obj = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     err = (F.when(F.col("_t") == "", F.lit("empty reply"))

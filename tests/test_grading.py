@@ -166,3 +166,11 @@ def test_advisor_payload_is_sample_free_and_floor_holds(spark, catalogs, small_d
     assert merged[1]["requires_review"] and merged[1]["level"] == before[1]["level"]   # low advice
     assert merged[2]["level"] == "L4" and merged[2]["source"] == "rule+llm"            # high advice
     assert merged[4]["requires_review"] and merged[4]["source"] == "rule"              # malformed reply
+
+
+def test_unusable_replies_are_found_without_parsing_over_and_over(spark):
+    replies = spark.createDataFrame([(1, 7, "not JSON"), (2, 7, '{"level": "L3"}'), (3, 8, "[1]")], "reply_id long, record_id long, reply_text string")
+    unusable = normalize_advice(replies.repartition(2)).where("not parse_ok").select("reply_id", "error")
+    plan = unusable._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") <= 3 and plan.count("reply_text") <= 15
+    assert sorted(map(tuple, unusable.collect())) == [(1, "reply is not valid JSON"), (3, "reply is not a JSON object")]

@@ -112,12 +112,12 @@ def classify_fields(features: DataFrame, model: Model, policies: list[Policy], d
     p = posteriors(with_boosts, model, key, carry_all)
     boosted = F.zip_with("labels", F.col("probs"), lambda l, pr: pr + F.coalesce(
         F.try_element_at(F.col("_boosts"), l), F.lit(0.0)))
-    p = p.withColumn("_s", boosted)
-    total = F.aggregate(F.col("_s"), F.lit(0.0), lambda a, v: a + v)
-    p = p.withColumn("_score", bound(total, lambda z: F.when(z > 0, F.transform(F.col("_s"), lambda v: v / z)).otherwise(F.col("_s"))))
-    entries = F.sort_array(F.zip_with("labels", F.col("_score"), lambda l, v: F.struct(
+    total = lambda s: F.aggregate(s, F.lit(0.0), lambda a, v: a + v)
+    score = bound(boosted, lambda s: bound(total(s), lambda z: F.when(z > 0, F.transform(s, lambda v: v / z)).otherwise(s)))
+    entries = F.sort_array(F.zip_with("labels", score, lambda l, v: F.struct(
         (-round_half_even(v, 10)).alias("neg"), l.alias("label"), v.alias("value"))))
-    p = p.withColumn("_r", entries)
+    # Exploding the one ranking keeps Spark from computing the scores again for every column made of it.
+    p = p.select(key, *carry_all, F.explode_outer(F.array(entries)).alias("_r"))
     top = F.col("_r")[0]
     return p.select(key, *carry, top["label"].alias("label"), category_of(top["label"], policies).alias("category"),
                     round_half_even(top["value"], 4).alias("confidence"),

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldgrade.operators import model as nb
-from fieldgrade.plans.analysis import enrich
-from fieldgrade.sources.catalogs import load_detectors
+from fieldgrade.plans.analysis import classify_and_grade, enrich
+from fieldgrade.sources.catalogs import collect_policies, collect_rules, load_detectors, load_label_catalog, load_risk_rules
 from fieldgrade.sources.tables import read_table
 from tests.helpers import fields
 
@@ -204,6 +204,15 @@ def test_terms_are_weighed_in_one_pass(trained):
     assert len(squares) == train_df.count() and all(r.s == pytest.approx(1) for r in squares)
 
 
+def test_grades_compute_class_scores_once(trained, spark, small_dir):
+    _, test_df, model, _ = trained
+    detectors = load_detectors(read_table(spark, small_dir, "detectors"))
+    policy_df = load_label_catalog(read_table(spark, small_dir, "label_policies"))
+    rules = collect_rules(load_risk_rules(read_table(spark, small_dir, "risk_rules")))
+    graded = classify_and_grade(test_df, model, collect_policies(policy_df), policy_df, rules, detectors)
+    assert plan_of(graded).count("EXP(") == 1
+
+
 def test_batches_do_not_change_sums(trained, monkeypatch):
     _, _, model, _ = trained
     known = [r["term"] for r in model.vocab.orderBy("term").limit(6).collect()]

@@ -209,7 +209,7 @@ def test_grades_compute_class_scores_once(trained, spark, small_dir):
     detectors = load_detectors(read_table(spark, small_dir, "detectors"))
     policy_df = load_label_catalog(read_table(spark, small_dir, "label_policies"))
     rules = collect_rules(load_risk_rules(read_table(spark, small_dir, "risk_rules")))
-    graded = classify_and_grade(test_df, model, collect_policies(policy_df), policy_df, rules, detectors)
+    graded = classify_and_grade(test_df.localCheckpoint(), model, collect_policies(policy_df), policy_df, rules, detectors)
     assert plan_of(graded).count("EXP(") == 1
 
 

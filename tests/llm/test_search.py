@@ -39,3 +39,18 @@ def test_best_hits_match_all_scores(spark, monkeypatch):
         assert [(p, d) for p, d, _ in mine] == [(k + 1, d) for k, (_, d) in enumerate(best)]
         assert [s for *_, s in mine] == pytest.approx([-s for s, _ in best])
     assert search.search_all(docs.limit(0), docs).count() == 0 and search.search_all(docs, docs.limit(0)).count() == 0
+
+
+def test_equal_scores_are_ordered_by_id_whatever_else_the_texts_hold(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_WORDS", 4_000)
+    monkeypatch.setattr(search, "SHARD_STEP_BYTES", 5_000)
+    monkeypatch.setattr(search, "SCORES", 300)
+    draw = random.Random(3)
+    asked = [f"asked{k}" for k in range(60)]
+    # All have 20 words of the query and 100 of their own in a random order, so their scores are equal.
+    rows = [(k, " ".join(draw.sample(asked[:20] + [f"own{k}x{n}" for n in range(100)], 120))) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    queries = spark.createDataFrame([(k, " ".join(asked)) for k in range(7)], "doc_id long, text string")
+    found = search.search_all(docs.repartition(3), queries).collect()
+    assert {(r.query_id, r.place, r.doc_id) for r in found} == {(q, n + 1, n) for q in range(7) for n in range(10)}
+    assert len({r.score for r in found}) == 1

@@ -56,14 +56,18 @@ def terms(text: Column) -> Column:
     return F.concat(uni, bi)
 
 
-def term_counts(features: DataFrame, key: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def by_record(df: DataFrame, key: str, records: int) -> DataFrame:
+    """Deal rows by ``key`` to tasks of about TASK_RECORDS records, so that what a task holds does not grow with their number."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-records // TASK_RECORDS)), key)
+
+
+def term_counts(features: DataFrame, key: str, extra: tuple[str, ...] = (), records: int | None = None) -> DataFrame:
     """``key, *extra, term, tf`` — term frequencies per record.
 
-    When ``features`` is already hash-partitioned by ``key`` the grouping needs
-    no shuffle.
+    Texts are shuffled and not their terms; the tasks follow the number of ``records``, counted if not given.
     """
-    exploded = features.select(key, *extra, F.explode_outer(terms(F.col("feature_text"))).alias("term")).where(
-        F.col("term").isNotNull())
+    exploded = by_record(features.select(key, *extra, "feature_text"), key, features.count() if records is None else records).select(
+        key, *extra, F.explode_outer(terms(F.col("feature_text"))).alias("term")).where(F.col("term").isNotNull())
     return exploded.groupBy(key, *extra, "term").agg(F.count("*").cast("int").alias("tf"))
 
 
@@ -117,7 +121,7 @@ def tfidf(tf: DataFrame, vocab: DataFrame, key: str, vocab_rows: int, records: i
     """
     j = tf.join(_maybe_broadcast(vocab.select("term", "idf"), vocab_rows), "term").where(F.col(key).isNotNull())
     raw = (1.0 + F.log(F.col("tf"))) * F.col("idf")
-    j = j.withColumn("_raw", raw).repartition(max(tf.sparkSession.sparkContext.defaultParallelism, -(-records // TASK_RECORDS)), key)
+    j = by_record(j.withColumn("_raw", raw), key, records)
     norm = F.sqrt(exact_sum(F.col("_raw") * F.col("_raw"), Window.partitionBy(key)))
     return j.select(key, *extra, "term", "tf", (F.col("_raw") / norm).alias("weight"))
 
@@ -135,7 +139,7 @@ def train(spark: SparkSession, training: DataFrame, path: str, key: str = "recor
     if n_rows == 0:
         raise ValueError("no training rows")
     # Read twice: for the vocabulary and for the weights.
-    term_counts(training, key, ("label",)).write.mode("overwrite").parquet(f"{path}/_terms")
+    term_counts(training, key, ("label",), n_rows).write.mode("overwrite").parquet(f"{path}/_terms")
     tf = spark.read.parquet(f"{path}/_terms")
     fit_vocabulary(tf, key, n_rows).write.mode("overwrite").parquet(f"{path}/vocab")
     vocab = spark.read.parquet(f"{path}/vocab")

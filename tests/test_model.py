@@ -194,6 +194,17 @@ def test_weighing_tasks_follow_the_records(trained, monkeypatch):
     assert ", 977), REPARTITION_BY_NUM" in plan
 
 
+def test_terms_are_counted_where_their_records_are(spark, monkeypatch):
+    monkeypatch.setattr(nb, "TASK_RECORDS", 1)
+    rows = [(k, f"name{k % 3} name{k % 3} code") for k in range(70)] + [(70, None), (0, "code")]
+    counts = nb.term_counts(spark.createDataFrame(rows, "record_id long, feature_text string"), "record_id")
+    # One shuffle, and as many tasks as there are groups of records.
+    assert plan_of(counts).count("hashpartitioning") == 1 and ", 72), REPARTITION_BY_NUM" in plan_of(counts)
+    got = {(r.record_id, r.term): r.tf for r in counts.collect()}
+    want = {(k, t): n for k in range(70) for t, n in ((f"name{k % 3}", 2), (f"name{k % 3} name{k % 3}", 1), (f"name{k % 3} code", 1), ("code", 1 + (k == 0)))}
+    assert got == want
+
+
 def test_terms_are_weighed_in_one_pass(trained):
     train_df, _, model, _ = trained
     counts = nb.term_counts(train_df, "record_id").localCheckpoint()
